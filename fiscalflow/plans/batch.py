@@ -20,7 +20,7 @@ from fiscalflow.operators.conform import amount_failures, conform, quarantine
 from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten, stamp
 from fiscalflow.plans import params, sqlparts
-from fiscalflow.session import checkpoint_dir, fresh_dir, read_table, table_path
+from fiscalflow.session import fresh_dir, read_table, table_path
 from fiscalflow.sources.staged import read_index, read_staged, scan_staged_leaves
 
 
@@ -70,14 +70,10 @@ FLATTEN_TAX_TOTALS_SQL = f"SELECT * FROM {sqlparts.FLAT}"
 def conform_tax_totals(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Flattened totals with target types; rows that cannot be typed are written aside.
 
-    The quarantine goes to ``quarantine_path``, or to a fresh folder of the session's shared
-    checkpoint folder when one is configured.
+    The quarantine goes to ``quarantine_path``, or to a fresh folder of the shared work folder.
     """
     flat = flatten(staged(spark, root))
-    if quarantine_path is None and checkpoint_dir(spark):
-        quarantine_path = fresh_dir(spark, "quarantine")
-    if quarantine_path is not None:
-        quarantine(flat).write.mode("append").parquet(quarantine_path)
+    quarantine(flat).write.mode("append").parquet(quarantine_path or fresh_dir(spark, "quarantine"))
     return conform(flat)
 
 

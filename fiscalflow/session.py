@@ -9,9 +9,9 @@ takes materialized data with it. The helpers only read the setting; callers that
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,13 +34,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for the files jobs write; it is the session's checkpoint folder."""
+    """Shared folder for the files jobs write; it is the session's checkpoint folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``). A session running in
+    local mode without one gets a fresh scratch folder, set as its checkpoint folder.
+    """
     base = checkpoint_dir(spark)
-    if not base:
+    if base:
+        return base
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write staged data need a shared folder"
         )
-    return base
+    scratch = tempfile.mkdtemp(prefix="fiscalflow-")
+    spark.sparkContext.setCheckpointDir(scratch)
+    return spark.sparkContext.getCheckpointDir() or scratch
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -51,16 +60,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there as Parquet and read back, so later
-    actions and lost executors never recompute the upstream plan. Without one the rows are
-    persisted (memory, then disk), which keeps the lineage for recovery.
+    The rows are written as Parquet to a fresh folder of the shared work folder and read back,
+    so later actions and lost executors never recompute the upstream plan.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        path = fresh_dir(spark, label)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(uri: str) -> str:
