@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from fiscalflow.fieldmap import AMOUNTS, KEY_COLUMN, KEY_SOURCE, LOAD_TIME
 
 
-def flatten(staged: DataFrame) -> DataFrame:
+def flatten(staged: DataFrame, **extra: str) -> DataFrame:
     """One row per staged row: ``ID_NF3E`` and the 24 amounts as text, unchanged.
 
-    A leaf below a null group is null. This is a single projection, so Catalyst prunes the scan
-    to the key and the 24 leaves.
+    ``extra`` adds more columns by name from dotted source paths (e.g. the issuer id). A leaf
+    below a null group is null. This is a single projection, so Catalyst prunes the scan to
+    the key and the selected leaves.
     """
     return staged.select(
         F.col(KEY_SOURCE).alias(KEY_COLUMN),
         *[F.col(a.full_path).alias(a.column) for a in AMOUNTS],
+        *[F.col(path).alias(name) for name, path in extra.items()],
     )
 
 
