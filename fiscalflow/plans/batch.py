@@ -166,3 +166,32 @@ SELECT ID_NF3E, DAT_RECEBIMENTO_ES AS ts,
   DAT_RECEBIMENTO_ES AS back
 FROM tax_totals WHERE DAT_RECEBIMENTO_ES IS NOT NULL
 """
+
+
+def _field_type(schema, path: str):
+    """Type of a dotted path in a schema, or None when a segment is missing."""
+    from pyspark.sql import types as T
+
+    current = schema
+    for part in path.split("."):
+        if not isinstance(current, T.StructType) or part not in current.fieldNames():
+            return None
+        current = current[part].dataType
+    return current
+
+
+def staged_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the staged data carries every path of the field map, and each leaf's type.
+
+    Checked from the Parquet footers before a load, so a missing path is reported up front
+    instead of failing the projection mid-run.
+    """
+    from fiscalflow.fieldmap import KEY_SOURCE
+
+    schema = spark.read.parquet(table_path(root, "staged_invoices")).schema
+    entries = [(KEY_COLUMN, KEY_SOURCE)] + [(a.column, a.full_path) for a in AMOUNTS]
+    rows = []
+    for column, path in entries:
+        dtype = _field_type(schema, path)
+        rows.append((column, path, dtype is not None, dtype.simpleString() if dtype else None))
+    return spark.createDataFrame(rows, "column string, path string, present boolean, leaf_type string")
