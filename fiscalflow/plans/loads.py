@@ -446,3 +446,34 @@ LOAD_KEY_LIST_SQL = f"SELECT * FROM {load_sql(params.LIST_MODE)}"
 LOAD_UNKNOWN_MODE_APPEND_SQL = f"SELECT * FROM {load_sql(0)}"
 LOAD_RUN_REPORT_SQL = run_report_sql()
 SCHEDULED_LOADS_IN_SEQUENCE_SQL = sequence_sql()
+
+
+# --- restart ---------------------------------------------------------------------------------
+
+
+def restart_load(spark: SparkSession, root: str, target: DataFrame, ledger: DataFrame, mode: int,
+                 as_of=params.AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Finish a load that stopped between its delete and its append.
+
+    The restart mark is the mode's latest ledger row with status 3 (restart). The same batch is
+    recomputed from the staged tables and the same scope is replaced again in the stopped
+    target, so the result is what one uninterrupted load leaves (batch rows outside the scope
+    that were already appended stay beside the new copies). A succeeded ledger row is appended.
+    """
+    staged = read_staged(spark, table_path(root, "staged_invoices"))
+    index = read_index(spark, table_path(root, "receipt_index"))
+    inputs = LoadInputs.build(
+        spark,
+        target=target,
+        batch=typed_batch(staged, index, as_of),
+        removal_keys=read_table(spark, root, "removal_keys").select(KEY_COLUMN),
+        ledger=ledger.select(*ledger_ops.LEDGER_COLUMNS),
+        archives=read_table(spark, root, "archive_blobs").select("path"),
+    )
+    mark = ledger_ops.latest_runs(
+        ledger.where((F.col("cod_rotina") == params.ROUTINE) & (F.col("tip_execucao") == mode))
+    ).collect()
+    if not mark or mark[0]["sts_rotina"] != ledger_ops.RESTART:
+        raise ValueError(f"no restart mark for mode {mode} in the ledger")
+    outcome = run_load(inputs, mode)
+    return write_outcome(spark, outcome, as_of, out_dir, run_id=next_run_id(inputs))
