@@ -17,6 +17,10 @@ from fiscalflow.fieldmap import MONEY
 _SURROUNDING_SPACE = r"^\s+|\s+$"
 # An optional minus, ASCII digits, and optionally a dot followed by ASCII digits.
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# The same shape with surrounding white space allowed, or white space only (an empty amount).
+AMOUNT_OR_BLANK = r"^\s*(-?[0-9]+(\.[0-9]+)?)?\s*$"
+# Shortest text that can exceed decimal(16,2) once rounded: 15 integer digits.
+OVERFLOW_MIN_LENGTH = 15
 
 
 def clean_amount(raw: Column) -> Column:

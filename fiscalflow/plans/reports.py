@@ -22,9 +22,8 @@ from fiscalflow.fieldmap import (
     TARGET_COLUMNS,
 )
 from fiscalflow.functions.dates import emitted_utc
-from fiscalflow.functions.money import to_money
 from fiscalflow.functions.text import month_text
-from fiscalflow.operators.conform import conform, typable
+from fiscalflow.operators.conform import conform, keep_where, with_typing
 from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten
 from fiscalflow.plans import params, sqlparts
@@ -203,10 +202,10 @@ DH_EMI_PATH = "NF3eProc.NF3e.infNF3e.ide.dhEmi"
 
 
 def _issuer_totals(spark: SparkSession, root: str) -> DataFrame:
-    ok = flatten(staged(spark, root), cnpj=CNPJ_PATH).where(typable())
-    return ok.groupBy("cnpj").agg(
-        _money_sum_of(to_money(F.col("VLR_TOT_NFE"))).alias("total_nfe"),
-        _money_sum_of(to_money(F.col("VLR_TOT_ICMS"))).alias("total_icms"),
+    typed = keep_where(with_typing(flatten(staged(spark, root), cnpj=CNPJ_PATH)), "_typable")
+    return typed.groupBy("cnpj").agg(
+        _money_sum_of(F.col("_money_VLR_TOT_NFE")).alias("total_nfe"),
+        _money_sum_of(F.col("_money_VLR_TOT_ICMS")).alias("total_icms"),
         F.count(F.lit(1)).alias("invoices"),
     ).select("cnpj", "invoices", "total_nfe", "total_icms")
 

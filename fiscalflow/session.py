@@ -81,3 +81,16 @@ def local_path(uri: str) -> str:
 def ensure_dir(uri: str) -> None:
     """Create a local folder for driver-side files such as per-failure log texts."""
     os.makedirs(local_path(uri), exist_ok=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one task per core.
+
+    A scan of a few large row groups yields fewer partitions than the cluster has cores; such
+    input is spread round-robin over ``defaultParallelism`` partitions. Large inputs already
+    have far more scan partitions than cores and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

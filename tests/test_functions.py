@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fiscalflow.functions import amount_is_valid, error_text, is_key_bound, timestamp_text, to_money
 from fiscalflow.functions.dates import emitted_utc
+from fiscalflow.operators.conform import with_typing
 from fiscalflow.sources import jdbc
 
 
@@ -20,14 +21,20 @@ def test_money_rules(spark):
         ("99999999999999.99", True, Decimal("99999999999999.99")),
         ("100000000000000.00", False, None), ("99999999999999.995", False, None),
         ("1,50", False, None), ("abc", False, None), ("1e3", False, None), ("NaN", False, None),
-        ("+1.00", False, None), (".5", False, None), ("1.", False, None), ("007", True, Decimal("7.00")),
+        ("+1.00", False, None), ("\t7.10\n", True, Decimal("7.10")), ("\t \n", True, None),
+        ("١٢", False, None), ("1 5", False, None), ("--1", False, None), ("1.2.3", False, None),
+        ("               ", True, None), ("123456789012345", False, None), (".5", False, None), ("1.", False, None), ("007", True, Decimal("7.00")),
     ]
-    df = spark.createDataFrame([(c[0],) for c in cases], "raw string")
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "ID_NF3E long, raw string")
     got = df.select("raw", amount_is_valid(F.col("raw")).alias("ok"), to_money(F.col("raw")).alias("m")).collect()
     for (raw, ok, money), row in zip(cases, got):
         assert row["raw"] == raw
         assert row["ok"] is ok, raw
         assert row["m"] == money, raw
+    typed = with_typing(df, columns=("raw",)).orderBy("ID_NF3E").collect()
+    for (raw, ok, money), row in zip(cases, typed):
+        assert row["_typable"] is ok, raw
+        assert row["_money_raw"] == (money if ok else row["_money_raw"]), raw
 
 
 def test_key_bound_rule(spark):
