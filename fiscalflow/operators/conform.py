@@ -100,7 +100,7 @@ def amount_failures(flat: DataFrame) -> DataFrame:
     rule, so only failing cells leave the scan's stage.
     """
     pairs = ", ".join(f"'{c}', `{c}`" for c in AMOUNT_COLUMNS)
-    cells = flat.select(
+    cells = spread(flat).select(
         F.col(KEY_COLUMN),
         F.expr(f"stack({len(AMOUNT_COLUMNS)}, {pairs}) AS (`column`, raw)"),
     )

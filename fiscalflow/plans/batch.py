@@ -16,11 +16,11 @@ from fiscalflow.fieldmap import (
 )
 from fiscalflow.functions.text import timestamp_text
 from fiscalflow.operators.bounds import bounds_frame
-from fiscalflow.operators.conform import amount_failures, conform, quarantine
+from fiscalflow.operators.conform import OK, amount_failures, conform, with_typing
 from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten, stamp
 from fiscalflow.plans import params, sqlparts
-from fiscalflow.session import fresh_dir, read_table, table_path
+from fiscalflow.session import fresh_dir, materialize, read_table, table_path
 from fiscalflow.sources.staged import read_index, read_staged, scan_staged_leaves
 
 
@@ -73,8 +73,12 @@ def conform_tax_totals(spark: SparkSession, root: str, quarantine_path: str | No
     The quarantine goes to ``quarantine_path``, or to a fresh folder of the shared work folder.
     """
     flat = flatten(staged(spark, root))
-    quarantine(flat).write.mode("append").parquet(quarantine_path or fresh_dir(spark, "quarantine"))
-    return conform(flat)
+    typed = materialize(with_typing(flat), "typed")
+    bad = typed.where(~F.col(OK)).select(*flat.columns)
+    bad.write.mode("append").parquet(quarantine_path or fresh_dir(spark, "quarantine"))
+    return typed.where(F.col(OK)).select(
+        *[F.col(f"_money_{c}").alias(c) if c in AMOUNT_COLUMNS else F.col(c) for c in flat.columns]
+    )
 
 
 CONFORM_TAX_TOTALS_SQL = f"SELECT * FROM {sqlparts.TYPED}"

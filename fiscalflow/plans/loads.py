@@ -202,36 +202,53 @@ def new_content(decision: Decision, target: DataFrame, batch: DataFrame,
     return kept.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS)), deleted
 
 
-def count_scope(target: DataFrame, decision: Decision, removal_keys: DataFrame) -> tuple[int, int]:
-    """``(target rows, rows in scope)`` with one action over the target."""
-    if decision.route == KEY_LIST:
+def count_scopes(target: DataFrame, decisions: list[Decision],
+                 removal_keys: DataFrame) -> tuple[int, list[int]]:
+    """``(target rows, rows in scope per decision)`` with one aggregate over the target.
+
+    The removal list is joined (as distinct keys, flagging each target row once) only when a
+    decision needs it.
+    """
+    needs_list = any(d.route == KEY_LIST for d in decisions)
+    rows = target.select(KEY_COLUMN, RECEIPT_TIME)
+    if needs_list:
         listed = (
             removal_keys.where(F.col(KEY_COLUMN).isNotNull())
             .select(F.col(KEY_COLUMN).alias("_listed"))
             .distinct()
             .withColumn("_hit", F.lit(True))
         )
-        flagged = target.select(KEY_COLUMN).join(listed, F.col(KEY_COLUMN) == F.col("_listed"), "left")
-        row = flagged.agg(F.count(F.lit(1)), F.count_if(F.col("_hit").isNotNull())).collect()[0]
-        return int(row[0]), int(row[1])
-    pred = scope_predicate(decision) if decision.appends else None
-    hit = F.count_if(F.coalesce(pred, F.lit(False))) if pred is not None else F.lit(0)
-    row = target.agg(F.count(F.lit(1)), hit).collect()[0]
-    return int(row[0]), int(row[1])
+        rows = rows.join(listed, F.col(KEY_COLUMN) == F.col("_listed"), "left")
+    counts = [F.count(F.lit(1))]
+    for d in decisions:
+        if d.route == KEY_LIST:
+            counts.append(F.count_if(F.col("_hit").isNotNull()))
+        else:
+            pred = scope_predicate(d) if d.appends else None
+            counts.append(F.count_if(F.coalesce(pred, F.lit(False))) if pred is not None else F.lit(0))
+    row = rows.agg(*counts).collect()[0]
+    return int(row[0]), [int(v) for v in row[1:]]
 
 
-def run_load(inputs: LoadInputs, mode: int, target: DataFrame | None = None) -> Outcome:
-    """Decide and compute one mode's load against ``target`` (default: the inputs' target)."""
-    target = inputs.target if target is None else target
-    decision = decide(mode, inputs.runs.get(mode), inputs.stats)
-    before, deleted = count_scope(target, decision, inputs.removal_keys)
+def outcome_of(decision: Decision, inputs: LoadInputs, target: DataFrame, before: int,
+               deleted: int) -> Outcome:
+    """Counts and new content of a decided load."""
     if not decision.appends:
-        return Outcome(decision, inputs.stats.rows if decision.gate_open else 0, 0, 0, before, target)
+        rows = inputs.stats.rows if decision.gate_open else 0
+        return Outcome(decision, rows, 0, 0, before, target)
     content, _ = new_content(decision, target, inputs.batch, inputs.removal_keys)
     inserted = inputs.stats.rows
     return Outcome(decision, inserted, deleted, inserted, before - deleted + inserted, content)
 
 
+def run_load(inputs: LoadInputs, mode: int, target: DataFrame | None = None) -> Outcome:
+    """Decide and compute one mode's load against ``target`` (default: the inputs' target)."""
+    target = inputs.target if target is None else target
+    decision = decide(mode, inputs.runs.get(mode), inputs.stats)
+    before, (deleted,) = count_scopes(target, [decision], inputs.removal_keys)
+    return outcome_of(decision, inputs, target, before, deleted)
+
+
 def ledger_record(spark: SparkSession, outcome: Outcome, as_of, routine: int = params.ROUTINE,
                   run_id: int | None = None) -> DataFrame:
     """One ledger row recording a load's outcome (status 1 succeeded, 2 failed)."""
@@ -333,7 +350,9 @@ def load_run_report(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataF
     The batch and its statistics are computed once and shared by all six modes.
     """
     inputs = LoadInputs.from_tables(spark, root, as_of)
-    outcomes = [run_load(inputs, m) for m in params.ALL_MODES]
+    decisions = [decide(m, inputs.runs.get(m), inputs.stats) for m in params.ALL_MODES]
+    before, deleted = count_scopes(inputs.target, decisions, inputs.removal_keys)
+    outcomes = [outcome_of(d, inputs, inputs.target, before, n) for d, n in zip(decisions, deleted)]
     return report_frame(spark, outcomes)
 
 

@@ -95,31 +95,41 @@ def replay_runs(ledger: DataFrame, routine: int = params.ROUTINE):
                         r["cod_chave_final"])
 
 
-def _scopes(chunk: list[ReplayRun], batch: DataFrame) -> list[Column | None]:
-    """Scope predicate of each run (None: deletes nothing), from one aggregate over the batch."""
-    aggs = []
-    for i, run in enumerate(chunk):
-        member = F.coalesce(run.slice_predicate(), F.lit(False))
-        aggs += [
-            F.count_if(member).alias(f"n{i}"),
-            F.min(F.when(member, F.col(RECEIPT_TIME))).alias(f"lo{i}"),
-            F.max(F.when(member, F.col(RECEIPT_TIME))).alias(f"hi{i}"),
-        ]
-    stats = batch.agg(*aggs).collect()[0]
+def _memberships(chunk: list[ReplayRun]) -> Column:
+    """Generations (1-based run positions) whose slice holds the row, as a compact array."""
+    return F.array_compact(F.array(*[
+        F.when(F.coalesce(run.slice_predicate(), F.lit(False)), F.lit(i + 1))
+        for i, run in enumerate(chunk)
+    ]))
+
+
+def _scopes(chunk: list[ReplayRun], slices: DataFrame) -> list[Column | None]:
+    """Scope predicate of each run (None: deletes nothing).
+
+    The slice statistics come from one grouped aggregate over the exploded slices (one row per
+    run reaches the driver), so a run with a huge slice is pre-aggregated in every task.
+    """
+    stats = {
+        int(r["_g"]): r
+        for r in slices.groupBy("_g").agg(
+            F.count(F.lit(1)).alias("n"), F.min(RECEIPT_TIME).alias("lo"),
+            F.max(RECEIPT_TIME).alias("hi"),
+        ).collect()
+    }
     out: list[Column | None] = []
     for i, run in enumerate(chunk):
-        n, lo, hi = stats[f"n{i}"], stats[f"lo{i}"], stats[f"hi{i}"]
-        if not n:
+        row = stats.get(i + 1)
+        if row is None:
             out.append(None)
         elif run.mode in params.KEY_RANGE_MODES:
             if loads.is_key_text(run.initial) and loads.is_key_text(run.final):
                 out.append(scopes.key_range(F.col(KEY_COLUMN), loads.bound_value(run.initial),
                                             loads.bound_value(run.final)))
-            elif lo is None:
+            elif row["lo"] is None:
                 out.append(None)
             else:
-                out.append(scopes.time_window(F.col(RECEIPT_TIME), lo.isoformat(sep=" "),
-                                              hi.isoformat(sep=" ")))
+                out.append(scopes.time_window(F.col(RECEIPT_TIME), row["lo"].isoformat(sep=" "),
+                                              row["hi"].isoformat(sep=" ")))
         elif run.mode == params.LIST_MODE:
             out.append(F.col("_listed"))
         else:
@@ -137,12 +147,10 @@ def replay_chunk(target: DataFrame, batch: DataFrame, listed: DataFrame,
                  chunk: list[ReplayRun]) -> DataFrame:
     """The target after applying ``chunk`` in order, as one projection and filter."""
     batch_f = _flag_listed(batch, listed)
-    scope = _scopes(chunk, batch_f)
-    gens = F.array(*[
-        F.when(F.coalesce(run.slice_predicate(), F.lit(False)), F.lit(i + 1))
-        for i, run in enumerate(chunk)
-    ])
-    slices = batch_f.select("*", F.explode(gens).alias("_g")).where(F.col("_g").isNotNull())
+    slices = materialize(
+        batch_f.select("*", F.explode(_memberships(chunk)).alias("_g")), "replay_slices"
+    )
+    scope = _scopes(chunk, slices)
     candidates = _flag_listed(target, listed).withColumn("_g", F.lit(0)).unionByName(slices)
     deleting = [
         (F.col("_g") < F.lit(j + 1)) & F.coalesce(pred, F.lit(False))
