@@ -108,3 +108,82 @@ def test_orphan_receipts(spark, root):
         if key not in known:
             want[(key, n, first)] += 1
     assert rows_of_spark(documents.orphan_receipts(spark, root)) == want
+
+
+def _staged_from_reference(spark, docs, out):
+    """Write reference-parsed documents in the staged nested layout."""
+    from fiscalflow.fieldmap import AMOUNTS, HEADER_LEAVES, staged_schema
+
+    rows = []
+    for text in docs:
+        reason, nsu, leaves = ref.parse(text)
+        if reason is not None:
+            continue
+        header = list(leaves[:5])
+        amounts = dict(zip([a.path for a in AMOUNTS], leaves[5:]))
+
+        def group(prefix):
+            return {p[len(prefix) + 1:]: v for p, v in amounts.items() if p.startswith(prefix + ".")}
+
+        ibs = group("IBSCBSTot")
+        gibs = {k[len("gIBS."):]: v for k, v in ibs.items() if k.startswith("gIBS.")}
+        total = {
+            "ICMSTot": group("ICMSTot"),
+            "vRetTribTot": group("vRetTribTot"),
+            **{p: v for p, v in amounts.items() if "." not in p},
+            "IBSCBSTot": {
+                "gIBS": {"gIBSUF": {k[len("gIBSUF."):]: v for k, v in gibs.items()
+                                    if k.startswith("gIBSUF.")},
+                         **{k: v for k, v in gibs.items() if "." not in k}},
+                "vBCIBSCBS": ibs.get("vBCIBSCBS"),
+            },
+        }
+        ide = dict(zip(HEADER_LEAVES[0][1], header[:4]))
+        rows.append({"_NSU": nsu, "NF3eProc": {"NF3e": {"infNF3e": {
+            "ide": ide, "emit": {"CNPJ": header[4]}, "total": total}}}})
+    spark.createDataFrame(rows, staged_schema()).write.parquet(out)
+    return rows
+
+
+def _replace_sql(lo, hi):
+    from fiscalflow.plans import sqlparts
+
+    return f"""
+    SELECT * FROM tax_totals WHERE NOT (ID_NF3E > {lo} AND ID_NF3E <= {hi})
+       OR (SELECT count(*) FROM {sqlparts.batch('2026-08-01 00:00:00')}) = 0
+    UNION ALL SELECT * FROM {sqlparts.batch('2026-08-01 00:00:00')}
+    """
+
+
+def _expect_with_staged(root, staged_path, sql):
+    con = duckdb.connect()
+    for t in ("receipt_index", "tax_totals"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    con.execute(f"CREATE VIEW staged_invoices AS SELECT * FROM read_parquet('{staged_path}/*.parquet')")
+    from tests.compare import _norm
+    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+
+
+def test_migrate_archived_batch(spark, root, tmp_path):
+    docs = [text for _, _, text in _expected_members(root)]
+    rows = _staged_from_reference(spark, docs, str(tmp_path / "staged"))
+    keys = [r["_NSU"] for r in rows]
+    lo, hi = min(keys) - 1, max(keys)
+    want = _expect_with_staged(root, str(tmp_path / "staged"), _replace_sql(lo, hi))
+    got = rows_of_spark(documents.migrate_archived_batch(spark, root))
+    assert got == want
+
+
+def test_migrate_source_slice(spark, root, tmp_path):
+    path = os.path.join(root, "source_xml.parquet")
+    src = duckdb.sql(f"SELECT nsu, xml, updated_at FROM read_parquet('{path}')").fetchall()
+    latest = {}
+    for nsu, text, ts in src:
+        key = (ts, text is not None, text or "")
+        if nsu not in latest or key > latest[nsu][0]:
+            latest[nsu] = (key, text)
+    _staged_from_reference(spark, [t for _, t in latest.values()], str(tmp_path / "staged"))
+    lo, hi = min(latest) - 1, max(latest)
+    want = _expect_with_staged(root, str(tmp_path / "staged"), _replace_sql(lo, hi))
+    got = rows_of_spark(documents.migrate_source_slice(spark, root))
+    assert got == want
