@@ -105,13 +105,9 @@ GROUP BY t.ID_NF3E
 """
 
 
-def load_validation_report(spark: SparkSession, root: str, mode: int = 1,
-                           as_of=params.AS_OF) -> DataFrame:
-    """Counts of every condition under which a careful load of ``mode`` refuses to write.
-
-    Quarantined rows and unmatched invoices are reported but do not refuse the load.
-    """
-    inputs = _inputs(spark, root, as_of)
+def validation_rows(spark: SparkSession, root: str, inputs: loads.LoadInputs,
+                    mode: int) -> list[tuple[str, int, bool]]:
+    """``(check, violations, refuse)`` for every pre-load check of ``mode``."""
     decision = loads.decide(mode, inputs.runs.get(mode), inputs.stats)
     quarantined = quarantine(flatten(staged(spark, root))).count()
     unmatched = reports.unmatched_invoices(spark, root).count()
@@ -129,6 +125,21 @@ def load_validation_report(spark: SparkSession, root: str, mode: int = 1,
         ("moved_receipt_conflicts", moved, moved > 0),
         ("null_receipt_time_batch_rows", null_times, null_times > 0),
     ]
+    return rows
+
+
+def refusals(spark: SparkSession, root: str, inputs: loads.LoadInputs, mode: int) -> dict[str, int]:
+    """The refusing checks that fail for ``mode``, with their violation counts."""
+    return {c: n for c, n, refuse in validation_rows(spark, root, inputs, mode) if refuse}
+
+
+def load_validation_report(spark: SparkSession, root: str, mode: int = 1,
+                           as_of=params.AS_OF) -> DataFrame:
+    """Counts of every condition under which a careful load of ``mode`` refuses to write.
+
+    Quarantined rows and unmatched invoices are reported but do not refuse the load.
+    """
+    rows = validation_rows(spark, root, _inputs(spark, root, as_of), mode)
     return spark.createDataFrame(rows, "check string, violations bigint, refuse boolean")
 
 

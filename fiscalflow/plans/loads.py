@@ -313,10 +313,27 @@ def next_run_id(inputs: LoadInputs) -> int:
     return (int(top) if top is not None else 0) + 1
 
 
-def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF) -> DataFrame:
-    """Run the load for one mode against the tables under ``root``; return the new target."""
+def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF,
+              strict: bool = False) -> DataFrame:
+    """Run the load for one mode against the tables under ``root``; return the new target.
+
+    With ``strict`` the pre-load checks run first; if any refusing check fails, the target is
+    left unchanged and a failed ledger row names the refused checks.
+    """
     inputs = LoadInputs.from_tables(spark, root, as_of)
-    return write_outcome(spark, run_load(inputs, mode), as_of, run_id=next_run_id(inputs))
+    run_id = next_run_id(inputs)
+    if strict:
+        from fiscalflow.plans.checks import refusals
+
+        refused = refusals(spark, root, inputs, mode)
+        if refused:
+            decision = replace(
+                decide(mode, inputs.runs.get(mode), inputs.stats), route=FAILED,
+                error="load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()),
+            )
+            outcome = Outcome(decision, inputs.stats.rows, 0, 0, 0, inputs.target)
+            return write_outcome(spark, outcome, as_of, run_id=run_id)
+    return write_outcome(spark, run_load(inputs, mode), as_of, run_id=run_id)
 
 
 def load_key_range(spark: SparkSession, root: str, mode: int = 2, as_of=params.AS_OF) -> DataFrame:

@@ -26,3 +26,37 @@ def test_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_strict_load_refuses_and_records(spark, sf001, tmp_path):
+    import os
+
+    from fiscalflow.plans import checks
+    from tests.compare import rows_of_spark
+
+    report = {r["check"]: r for r in checks.load_validation_report(spark, sf001, 1).collect()}
+    assert report["duplicate_receipt_keys"]["refuse"]
+    got = loads.load_mode(spark, sf001, 1, strict=True)
+    original = spark.read.parquet(os.path.join(sf001, "tax_totals.parquet"))
+    assert rows_of_spark(got) == rows_of_spark(original)
+
+
+def test_load_decision_routes():
+    from fiscalflow.operators.bounds import BatchStats
+    import datetime as dt
+
+    stats = BatchStats(3, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 31))
+    empty = BatchStats(0, 0, None, None)
+    all_null = BatchStats(2, 2, None, None)
+    run = loads.Run
+    assert loads.decide(1, None, stats).route == loads.NONE
+    assert loads.decide(1, run(1, "10", "20"), empty).route == loads.NONE
+    assert loads.decide(2, run(1, "007", "20"), stats).key_lo == 7
+    assert loads.decide(2, run(1, "10", "2024-01-01"), stats).route == loads.FAILED
+    assert loads.decide(3, run(1, "2024-01-01", "x"), stats).route == loads.TIME_WINDOW
+    assert loads.decide(3, run(1, " 42", "4200"), stats).route == loads.TIME_WINDOW
+    assert loads.decide(3, run(1, "１２３", "999"), all_null).route == loads.APPEND
+    assert loads.decide(4, run(1, None, None), stats).route == loads.KEY_LIST
+    assert loads.decide(0, run(1, "1", "2"), stats).route == loads.APPEND
+    assert loads.decide(5, run(1, "1", "2"), stats).route == loads.APPEND
+    assert loads.decide(1, run(1, "9" * 30, "9" * 31), stats).key_lo == 2**63 - 1
