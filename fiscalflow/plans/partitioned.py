@@ -81,6 +81,11 @@ def load_into_partitioned(spark: SparkSession, path: str, inputs: loads.LoadInpu
     table = read_partitioned(spark, path)
     current = table.select(*TARGET_COLUMNS)
     _, deleted = loads.new_content(decision, current, inputs.batch, inputs.removal_keys)
+    if deleted is not None and decision.route == loads.TIME_WINDOW:
+        # The window's months bound the partitions that can hold rows in scope.
+        deleted = table.where(
+            F.col(PARTITION).between(decision.time_lo[:7], decision.time_hi[:7])
+        ).select(*TARGET_COLUMNS).where(loads.scope_predicate(decision))
     touched = with_month(inputs.batch).select(PARTITION)
     if deleted is not None:
         touched = touched.unionByName(with_month(deleted).select(PARTITION))

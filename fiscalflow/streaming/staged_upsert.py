@@ -1,55 +1,52 @@
 """Continuously merge newly staged invoices into the target by key.
 
 Each micro-batch of staged files is typed and joined to the (static) receipt index, reduced to
-one winning row per key, and merged into the current target version:
+one winning row per key, and merged into the target:
 
 * a key seen for the first time replaces all of its original target rows;
 * a key already merged by an earlier micro-batch keeps its current row unless the new row wins
   the merge order (later receipt, then greater amounts).
 
 The result after all files have streamed equals a single merge of all of them, whatever the
-split into micro-batches. Every micro-batch writes a new target version folder named by its
-batch id and then a commit marker; a replayed micro-batch overwrites its own folder, and readers
-only trust committed versions.
+split into micro-batches.
+
+The target is stored partitioned by a hash bucket of the key. A micro-batch reads only the
+buckets its keys fall in (partition pruning), stages their merged content in the work folder,
+and overwrites just those buckets. Merging is idempotent (merging the same micro-batch twice
+gives the same rows), so a micro-batch replayed after a failure, even one that stopped halfway
+through its overwrite, leaves the same target.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fiscalflow.fieldmap import KEY_COLUMN, TARGET_COLUMNS
+from fiscalflow.fieldmap import KEY_COLUMN, TARGET_COLUMNS, target_schema
 from fiscalflow.plans.batch import typed_batch
 from fiscalflow.plans.merge import pick_per_key
 from fiscalflow.streaming import run_available
 
 FROM_STREAM = "_merged"
+BUCKET = "_bucket"
+BUCKETS = 64
 
 
-def _versions(out_dir: str) -> str:
-    return f"{out_dir}/versions"
+def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def committed_versions(spark: SparkSession, out_dir: str) -> list[int]:
-    """Batch ids whose target version was fully written, oldest first."""
-    try:
-        markers = spark.read.text(f"{out_dir}/commits").collect()
-    except AnalysisException:
-        return []
-    return sorted({int(r[0]) for r in markers})
+def _schema() -> T.StructType:
+    return target_schema().add(FROM_STREAM, T.BooleanType()).add(BUCKET, T.IntegerType())
 
 
-def current_target(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """The latest committed target version (optionally older than batch ``before``)."""
-    ids = [i for i in committed_versions(spark, out_dir) if before is None or i < before]
-    if not ids:
-        return spark.read.parquet(f"{out_dir}/initial")
-    return spark.read.parquet(f"{_versions(out_dir)}/batch_id={ids[-1]}")
+def read_target(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(_schema()).parquet(f"{out_dir}/target")
 
 
 def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch's typed rows into the current target (with the stream marker)."""
+    """Merge one micro-batch's typed rows into the current rows (with the stream marker)."""
     winners = pick_per_key(batch.select(*TARGET_COLUMNS))
     keys = winners.select(F.col(KEY_COLUMN).alias("_k"))
     untouched = current.join(keys, current[KEY_COLUMN] == keys["_k"], "left_anti")
@@ -63,35 +60,44 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into(out_dir: str, receipts: DataFrame, as_of):
+def _merge_into(out_dir: str, receipts: DataFrame, as_of, buckets: int):
     def write(staged_rows: DataFrame, batch_id: int) -> None:
         spark = staged_rows.sparkSession
-        if batch_id in committed_versions(spark, out_dir):
-            return
-        batch = typed_batch(staged_rows, receipts, as_of)
-        current = current_target(spark, out_dir, before=batch_id)
-        merge_batch(current, batch).write.mode("overwrite").parquet(
-            f"{_versions(out_dir)}/batch_id={batch_id}"
-        )
-        spark.createDataFrame([(str(batch_id),)], "value string").write.mode("append").text(
-            f"{out_dir}/commits"
-        )
+        batch = typed_batch(staged_rows, receipts, as_of).persist()
+        try:
+            touched = [
+                r[0] for r in batch.select(bucket_of(F.col(KEY_COLUMN), buckets)).distinct().collect()
+            ]
+            if not touched:
+                return
+            current = read_target(spark, out_dir).where(F.col(BUCKET).isin(touched))
+            merged = merge_batch(current.drop(BUCKET), batch).withColumn(
+                BUCKET, bucket_of(F.col(KEY_COLUMN), buckets)
+            )
+            stage = f"{out_dir}/_staging/batch_id={batch_id}"
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            spark.read.schema(_schema()).parquet(stage).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(BUCKET).parquet(f"{out_dir}/target")
+        finally:
+            batch.unpersist()
 
     return write
 
 
-def start_target(target: DataFrame, out_dir: str) -> None:
-    """Write the starting target once; rows from it are not yet merged by the stream."""
-    target.select(*TARGET_COLUMNS).withColumn(FROM_STREAM, F.lit(False)).write.mode(
-        "ignore"
-    ).parquet(f"{out_dir}/initial")
+def start_target(target: DataFrame, out_dir: str, buckets: int = BUCKETS) -> None:
+    """Write the starting target once, bucketed; its rows are not yet merged by the stream."""
+    rows = target.select(*TARGET_COLUMNS).withColumn(FROM_STREAM, F.lit(False))
+    rows.withColumn(BUCKET, bucket_of(F.col(KEY_COLUMN), buckets)).write.mode("ignore").partitionBy(
+        BUCKET
+    ).parquet(f"{out_dir}/target")
 
 
 def merge_staged_stream(staged_stream: DataFrame, receipts: DataFrame, out_dir: str,
-                        as_of) -> DataFrame:
+                        as_of, buckets: int = BUCKETS) -> DataFrame:
     """Run the merge stream over every staged file available now; return the merged target."""
     run_available(
         staged_stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/merge")
-        .foreachBatch(_merge_into(out_dir, receipts, as_of))
+        .foreachBatch(_merge_into(out_dir, receipts, as_of, buckets))
     )
-    return current_target(staged_stream.sparkSession, out_dir).select(*TARGET_COLUMNS)
+    return read_target(staged_stream.sparkSession, out_dir).select(*TARGET_COLUMNS)

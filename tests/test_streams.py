@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fiscalflow.fieldmap import staged_schema
 from fiscalflow.plans import documents, merge, streams
 from fiscalflow.streaming import file_stream
@@ -69,3 +71,16 @@ def test_staged_upsert_stream_split_and_restarted(spark, sf001):
                                             out, "2026-08-01 00:00:00")
     assert_same(got, sf001, merge.UPSERT_TAX_TOTALS_SQL)
     assert rows_of_spark(got) == rows_of_spark(merge.upsert_tax_totals(spark, sf001))
+
+
+def test_staged_merge_is_idempotent(spark, sf001):
+    from fiscalflow.plans.batch import staged, typed_batch
+    from fiscalflow.plans.merge import pick_per_key
+
+    target = spark.read.parquet(os.path.join(sf001, "tax_totals.parquet"))
+    current = target.withColumn(staged_upsert.FROM_STREAM, F.lit(False))
+    batch = typed_batch(staged(spark, sf001), receipts(spark, sf001))
+    once = staged_upsert.merge_batch(current, batch)
+    twice = staged_upsert.merge_batch(once, batch)
+    assert rows_of_spark(once) == rows_of_spark(twice)
+    assert pick_per_key(batch).count() == once.where(staged_upsert.FROM_STREAM).count()
