@@ -27,7 +27,7 @@ from fiscalflow.operators.conform import conform, keep_where, with_typing
 from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten
 from fiscalflow.plans import params, sqlparts
-from fiscalflow.plans.batch import receipts, staged, typed_tax_totals
+from fiscalflow.plans.batch import AMOUNT_PARSE_FAILURES_SQL, receipts, staged
 from fiscalflow.session import read_table
 
 SUM_TYPE = "decimal(26,2)"
@@ -353,3 +353,57 @@ FROM (SELECT t.ID_NF3E, {_EMITTED_SQL} AS emitted, r.DAT_RECEBIMENTO_ES AS recei
       FROM {_TYPABLE_STAGED} t JOIN receipt_index r ON t.ID_NF3E = r.COD_NSU)
 WHERE emitted IS NOT NULL AND received > emitted + INTERVAL 30 DAYS
 """
+
+
+def amount_failures_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Per amount column: invalid staged cells and distinct invalid texts.
+
+    Built on the same cell test as the row quarantine; cells are unpivoted inside the scan's
+    stage and only failing ones are aggregated (two-level, so a column with many failures is
+    pre-aggregated per task).
+    """
+    from fiscalflow.operators.conform import amount_failures
+
+    cells = amount_failures(flatten(staged(spark, root)))
+    per_text = cells.groupBy("column", "raw").agg(F.count(F.lit(1)).alias("n"))
+    return per_text.groupBy("column").agg(
+        F.sum("n").cast("bigint").alias("invalid_cells"),
+        F.count(F.lit(1)).alias("distinct_texts"),
+    )
+
+
+AMOUNT_FAILURES_BY_COLUMN_SQL = f"""
+SELECT "column", count(*) AS invalid_cells, count(DISTINCT raw) AS distinct_texts
+FROM ({AMOUNT_PARSE_FAILURES_SQL}) GROUP BY 1
+"""
+
+
+def receipt_lag_by_emission_month(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
+    """Per emission month of the received batch: days from emission (UTC) to receipt."""
+    flat = flatten(staged(spark, root), _dh=DH_EMI_PATH)
+    pairs = enrich(conform(flat), receipts(spark, root))
+    lag = pairs.select(
+        F.substring(F.col("_dh"), 1, 7).alias("emission_month"),
+        emitted_utc(F.col("_dh")).alias("emitted"),
+        F.col(RECEIPT_TIME).alias("received"),
+    ).where(F.col("emitted").isNotNull() & F.col("received").isNotNull())
+    days = F.expr("timestampdiff(MICROSECOND, emitted, received)") / F.lit(86400e6)
+    return lag.groupBy("emission_month").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.round(F.min(days), 6).alias("min_days"),
+        F.round(F.avg(days), 6).alias("avg_days"),
+        F.round(F.max(days), 6).alias("max_days"),
+        F.count_if(F.col("received") > F.col("emitted") + F.expr("INTERVAL 30 DAYS")).alias("late"),
+    )
+
+
+RECEIPT_LAG_BY_EMISSION_MONTH_SQL = f"""
+SELECT substr(dhEmi, 1, 7) AS emission_month, count(*) AS receipts,
+       round(min(d), 6) AS min_days, round(avg(d), 6) AS avg_days, round(max(d), 6) AS max_days,
+       count(*) FILTER (WHERE received > emitted + INTERVAL 30 DAYS) AS late
+FROM (SELECT dhEmi, emitted, received, epoch(received - emitted) / 86400.0 AS d
+      FROM (SELECT t.dhEmi, {_EMITTED_SQL} AS emitted, r.DAT_RECEBIMENTO_ES AS received
+            FROM {_TYPABLE_STAGED} t JOIN receipt_index r ON t.ID_NF3E = r.COD_NSU)
+      WHERE emitted IS NOT NULL AND received IS NOT NULL)
+GROUP BY 1
+"""

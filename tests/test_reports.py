@@ -20,6 +20,8 @@ CASES = [
     (reports.duplicate_staged_keys, reports.DUPLICATE_STAGED_KEYS_SQL),
     (reports.unmatched_invoices, reports.UNMATCHED_INVOICES_SQL),
     (reports.late_receipts, reports.LATE_RECEIPTS_SQL),
+    (reports.amount_failures_by_column, reports.AMOUNT_FAILURES_BY_COLUMN_SQL),
+    (reports.receipt_lag_by_emission_month, reports.RECEIPT_LAG_BY_EMISSION_MONTH_SQL),
     (checks.null_receipt_time_batch_rows, checks.NULL_RECEIPT_TIME_BATCH_ROWS_SQL),
     (checks.out_of_scope_batch_rows, checks.OUT_OF_SCOPE_BATCH_ROWS_SQL),
     (checks.moved_receipt_conflicts, checks.MOVED_RECEIPT_CONFLICTS_SQL),
