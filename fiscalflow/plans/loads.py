@@ -393,7 +393,7 @@ def scheduled_loads_in_sequence(spark: SparkSession, root: str, as_of=params.AS_
     return current
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- the same loads in SQL -------------------------------------------------------------------------
 
 
 def _route_sql(mode: int, as_of: str) -> str:

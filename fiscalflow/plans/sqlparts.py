@@ -1,4 +1,4 @@
-"""SQL text shared by the reference queries (DuckDB dialect), generated from the field map."""
+"""SQL text shared by the SQL statements of job results (DuckDB dialect), built from the field map."""
 
 from __future__ import annotations
 

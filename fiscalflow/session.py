@@ -8,7 +8,6 @@ takes materialized data with it. The helpers only read the setting; callers that
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,20 +68,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python code on the driver can use the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    return uri
-
-
-def ensure_dir(uri: str) -> None:
-    """Create a local folder for driver-side files such as per-failure log texts."""
-    os.makedirs(local_path(uri), exist_ok=True)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy row work at least one task per core.
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from fiscalflow.plans import documents
-from tests import xml_reference as ref
+from tests import xml_plain as ref
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -110,8 +110,8 @@ def test_orphan_receipts(spark, root):
     assert rows_of_spark(documents.orphan_receipts(spark, root)) == want
 
 
-def _staged_from_reference(spark, docs, out):
-    """Write reference-parsed documents in the staged nested layout."""
+def _staged_from_plain_parse(spark, docs, out):
+    """Write documents parsed in plain Python in the staged nested layout."""
     from fiscalflow.fieldmap import AMOUNTS, HEADER_LEAVES, staged_schema
 
     rows = []
@@ -166,7 +166,7 @@ def _expect_with_staged(root, staged_path, sql):
 
 def test_migrate_archived_batch(spark, root, tmp_path):
     docs = [text for _, _, text in _expected_members(root)]
-    rows = _staged_from_reference(spark, docs, str(tmp_path / "staged"))
+    rows = _staged_from_plain_parse(spark, docs, str(tmp_path / "staged"))
     keys = [r["_NSU"] for r in rows]
     lo, hi = min(keys) - 1, max(keys)
     want = _expect_with_staged(root, str(tmp_path / "staged"), _replace_sql(lo, hi))
@@ -182,7 +182,7 @@ def test_migrate_source_slice(spark, root, tmp_path):
         key = (ts, text is not None, text or "")
         if nsu not in latest or key > latest[nsu][0]:
             latest[nsu] = (key, text)
-    _staged_from_reference(spark, [t for _, t in latest.values()], str(tmp_path / "staged"))
+    _staged_from_plain_parse(spark, [t for _, t in latest.values()], str(tmp_path / "staged"))
     lo, hi = min(latest) - 1, max(latest)
     want = _expect_with_staged(root, str(tmp_path / "staged"), _replace_sql(lo, hi))
     got = rows_of_spark(documents.migrate_source_slice(spark, root))
