@@ -82,6 +82,21 @@ def conform(flat: DataFrame) -> DataFrame:
     )
 
 
+def conform_and_quarantine(flat: DataFrame, quarantine_path: str) -> DataFrame:
+    """:func:`conform`, with the rows it leaves out appended to ``quarantine_path``.
+
+    The typing runs once: its result is written to the work folder, and both the quarantine
+    and the returned rows are read from that copy.
+    """
+    from fiscalflow.session import materialize
+
+    checked = materialize(with_typing(flat), "typed")
+    checked.where(~F.col(OK)).select(*flat.columns).write.mode("append").parquet(quarantine_path)
+    return checked.where(F.col(OK)).select(
+        *[F.col(_money(c)).alias(c) if c in AMOUNT_COLUMNS else F.col(c) for c in flat.columns]
+    )
+
+
 def quarantine(flat: DataFrame) -> DataFrame:
     """Rows of ``flat`` that :func:`conform` leaves out, as they were."""
     typed = with_typing(flat).withColumn("_bad", ~F.col(OK))

@@ -16,11 +16,11 @@ from fiscalflow.fieldmap import (
 )
 from fiscalflow.functions.text import timestamp_text
 from fiscalflow.operators.bounds import bounds_frame
-from fiscalflow.operators.conform import OK, amount_failures, conform, with_typing
+from fiscalflow.operators.conform import amount_failures, conform, conform_and_quarantine
 from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten, stamp
 from fiscalflow.plans import params, sqlparts
-from fiscalflow.session import fresh_dir, materialize, read_table, table_path
+from fiscalflow.session import fresh_dir, read_table, table_path
 from fiscalflow.sources.staged import read_index, read_staged, scan_staged_leaves
 
 
@@ -32,9 +32,17 @@ def receipts(spark: SparkSession, root: str) -> DataFrame:
     return read_index(spark, table_path(root, "receipt_index"))
 
 
-def typed_batch(staged_rows: DataFrame, index: DataFrame, as_of=params.AS_OF) -> DataFrame:
-    """Typed, stamped batch in target column order from any staged rows and receipt index."""
-    joined = enrich(conform(flatten(staged_rows)), index)
+def typed_batch(staged_rows: DataFrame, index: DataFrame, as_of=params.AS_OF,
+                quarantine_path: str | None = None) -> DataFrame:
+    """Typed, stamped batch in target column order from any staged rows and receipt index.
+
+    With ``quarantine_path`` the staged rows that cannot be typed (null key or an invalid
+    amount) are appended there as flattened text; the typing then runs once and is shared by
+    the quarantine and the batch.
+    """
+    flat = flatten(staged_rows)
+    typed = conform(flat) if quarantine_path is None else conform_and_quarantine(flat, quarantine_path)
+    joined = enrich(typed, index)
     return stamp(joined, as_of).select(*TARGET_COLUMNS)
 
 
@@ -73,12 +81,7 @@ def conform_tax_totals(spark: SparkSession, root: str, quarantine_path: str | No
     The quarantine goes to ``quarantine_path``, or to a fresh folder of the shared work folder.
     """
     flat = flatten(staged(spark, root))
-    typed = materialize(with_typing(flat), "typed")
-    bad = typed.where(~F.col(OK)).select(*flat.columns)
-    bad.write.mode("append").parquet(quarantine_path or fresh_dir(spark, "quarantine"))
-    return typed.where(F.col(OK)).select(
-        *[F.col(f"_money_{c}").alias(c) if c in AMOUNT_COLUMNS else F.col(c) for c in flat.columns]
-    )
+    return conform_and_quarantine(flat, quarantine_path or fresh_dir(spark, "quarantine"))
 
 
 CONFORM_TAX_TOTALS_SQL = f"SELECT * FROM {sqlparts.TYPED}"

@@ -132,13 +132,15 @@ class LoadInputs:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, as_of=params.AS_OF,
-                    routine: int = params.ROUTINE) -> LoadInputs:
+                    routine: int = params.ROUTINE, quarantine_path: str | None = None) -> LoadInputs:
+        """Inputs of a load over the named tables; untypable staged rows go to the quarantine."""
         staged = read_staged(spark, table_path(root, "staged_invoices"))
         index = read_index(spark, table_path(root, "receipt_index"))
+        quarantine_path = quarantine_path or fresh_dir(spark, "quarantine")
         return cls.build(
             spark,
             target=read_table(spark, root, "tax_totals"),
-            batch=typed_batch(staged, index, as_of),
+            batch=typed_batch(staged, index, as_of, quarantine_path),
             removal_keys=read_table(spark, root, "removal_keys").select(KEY_COLUMN),
             ledger=read_table(spark, root, "run_ledger").select(*ledger_ops.LEDGER_COLUMNS),
             archives=read_table(spark, root, "archive_blobs").select("path"),
