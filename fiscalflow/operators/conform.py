@@ -82,7 +82,8 @@ def conform(flat: DataFrame) -> DataFrame:
     )
 
 
-def conform_and_quarantine(flat: DataFrame, quarantine_path: str) -> DataFrame:
+def conform_and_quarantine(flat: DataFrame, quarantine_path: str,
+                           mode: str = "append") -> DataFrame:
     """:func:`conform`, with the rows it leaves out appended to ``quarantine_path``.
 
     The typing runs once: its result is written to the work folder, and both the quarantine
@@ -91,7 +92,7 @@ def conform_and_quarantine(flat: DataFrame, quarantine_path: str) -> DataFrame:
     from fiscalflow.session import materialize
 
     checked = materialize(with_typing(flat), "typed")
-    checked.where(~F.col(OK)).select(*flat.columns).write.mode("append").parquet(quarantine_path)
+    checked.where(~F.col(OK)).select(*flat.columns).write.mode(mode).parquet(quarantine_path)
     return checked.where(F.col(OK)).select(
         *[F.col(_money(c)).alias(c) if c in AMOUNT_COLUMNS else F.col(c) for c in flat.columns]
     )

@@ -33,7 +33,7 @@ def receipts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_batch(staged_rows: DataFrame, index: DataFrame, as_of=params.AS_OF,
-                quarantine_path: str | None = None) -> DataFrame:
+                quarantine_path: str | None = None, quarantine_mode: str = "append") -> DataFrame:
     """Typed, stamped batch in target column order from any staged rows and receipt index.
 
     With ``quarantine_path`` the staged rows that cannot be typed (null key or an invalid
@@ -41,7 +41,10 @@ def typed_batch(staged_rows: DataFrame, index: DataFrame, as_of=params.AS_OF,
     the quarantine and the batch.
     """
     flat = flatten(staged_rows)
-    typed = conform(flat) if quarantine_path is None else conform_and_quarantine(flat, quarantine_path)
+    if quarantine_path is None:
+        typed = conform(flat)
+    else:
+        typed = conform_and_quarantine(flat, quarantine_path, quarantine_mode)
     joined = enrich(typed, index)
     return stamp(joined, as_of).select(*TARGET_COLUMNS)
 

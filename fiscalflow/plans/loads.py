@@ -324,6 +324,21 @@ def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF,
     """
     inputs = LoadInputs.from_tables(spark, root, as_of)
     run_id = next_run_id(inputs)
+    try:
+        return _load_checked(spark, root, inputs, mode, as_of, strict, run_id)
+    except Exception as exc:
+        # The new target version is never switched to; record the failure, then re-raise.
+        decision = replace(
+            decide(mode, inputs.runs.get(mode), inputs.stats), gate_open=True, route=FAILED,
+            error=f"{type(exc).__name__}: {exc}",
+        )
+        failed = Outcome(decision, inputs.stats.rows, 0, 0, 0, inputs.target)
+        write_outcome(spark, failed, as_of, run_id=run_id)
+        raise
+
+
+def _load_checked(spark: SparkSession, root: str, inputs: LoadInputs, mode: int, as_of,
+                  strict: bool, run_id: int) -> DataFrame:
     if strict:
         from fiscalflow.plans.checks import refusals
 

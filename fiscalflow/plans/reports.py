@@ -28,7 +28,7 @@ from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten
 from fiscalflow.plans import params, sqlparts
 from fiscalflow.plans.batch import AMOUNT_PARSE_FAILURES_SQL, receipts, staged
-from fiscalflow.session import read_table
+from fiscalflow.session import fresh_dir, read_table
 
 SUM_TYPE = "decimal(26,2)"
 
@@ -170,7 +170,7 @@ def dedupe_target_latest(spark: SparkSession, root: str, out_path: str | None =
 
     The pick is the maximum of an ordered struct per key (nulls lowest), a partial aggregate
     that never gathers a key's rows into one task. The cleaned table is written to
-    ``out_path`` when given.
+    ``out_path`` (default: a fresh work folder) and read back.
     """
     t = read_table(spark, root, "tax_totals")
     order = [LOAD_TIME, RECEIPT_TIME, *AMOUNT_COLUMNS]
@@ -179,10 +179,9 @@ def dedupe_target_latest(spark: SparkSession, root: str, out_path: str | None =
         KEY_COLUMN, *[F.col(f"_p.{c}").alias(c) for c in AMOUNT_COLUMNS],
         F.col(f"_p.{LOAD_TIME}").alias(LOAD_TIME), F.col(f"_p.{RECEIPT_TIME}").alias(RECEIPT_TIME),
     )
-    if out_path:
-        out.write.parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    out_path = out_path or fresh_dir(spark, "deduped_target")
+    out.write.parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 _ORDER_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in [LOAD_TIME, RECEIPT_TIME, *AMOUNT_COLUMNS])

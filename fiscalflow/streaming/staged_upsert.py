@@ -63,7 +63,11 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 def _merge_into(out_dir: str, receipts: DataFrame, as_of, buckets: int):
     def write(staged_rows: DataFrame, batch_id: int) -> None:
         spark = staged_rows.sparkSession
-        batch = typed_batch(staged_rows, receipts, as_of).persist()
+        # Untypable rows of this micro-batch go to its own quarantine folder; a replay
+        # overwrites it.
+        batch = typed_batch(
+            staged_rows, receipts, as_of, f"{out_dir}/quarantine/batch_id={batch_id}", "overwrite"
+        ).persist()
         try:
             touched = [
                 r[0] for r in batch.select(bucket_of(F.col(KEY_COLUMN), buckets)).distinct().collect()
