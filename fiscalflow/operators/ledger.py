@@ -97,37 +97,62 @@ def failure_rows(ledger: DataFrame, errors: DataFrame) -> DataFrame:
     """Ledger rows for caught failures: status 2, stage and bounds of the run they interrupted.
 
     Stage and bounds come from the latest ledger row of the same routine and mode recorded at
-    or before the failure (an as-of lookup). Ledger and failures are unioned and ordered by
-    time inside each routine and mode, and the last ledger values seen are carried forward;
-    no pairs of rows are formed.
+    or before the failure (an as-of lookup by run time, then run id). It is found in two levels
+    so that no routine's whole history is ordered in one task:
+
+    1. the last ledger state of every (routine, mode, day) is a partial aggregate; a running
+       maximum over day rows (at most one per calendar day and group) gives the state carried
+       into each day from earlier days;
+    2. inside one (routine, mode, day), ledger rows and failures are ordered by time and the
+       last ledger state seen so far is carried forward to each failure.
+
+    The later of the two states is the answer. No pairs of rows are formed.
     """
-    led = ledger.select(
-        *GROUP,
-        F.col("run_ts").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("run_id").alias("_order"),
-        F.struct("cod_estagio", "cod_chave_inicial", "cod_chave_final").alias("_state"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.lit(None).cast("string").alias("dsc_erro"),
+    state = F.struct(
+        F.col("_t"), F.col("_order"), F.col("cod_estagio"), F.col("cod_chave_inicial"),
+        F.col("cod_chave_final"),
     )
+    led = ledger.select(
+        *GROUP, F.col("run_ts").alias("_t"), F.col("run_id").alias("_order"),
+        "cod_estagio", "cod_chave_inicial", "cod_chave_final",
+    ).withColumn("_day", F.datediff(F.to_date("_t"), F.lit("1970-01-01").cast("date")))
+    state_type = led.select(state.alias("s")).schema["s"].dataType
     err = errors.select(
-        *GROUP,
-        F.col("failed_at").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.col("run_id").alias("_order"),
-        F.lit(None).cast("struct<cod_estagio:int,cod_chave_inicial:string,cod_chave_final:string>")
-        .alias("_state"),
-        F.col("run_id"),
+        "run_id", *GROUP, F.col("failed_at").alias("_t"),
         error_text(F.col("log_name"), F.col("message")).alias("dsc_erro"),
+    ).withColumn("_day", F.datediff(F.to_date("_t"), F.lit("1970-01-01").cast("date")))
+
+    days = led.groupBy(*GROUP, "_day").agg(F.max(state).alias("_last")).unionByName(
+        err.select(*GROUP, "_day").distinct().withColumn("_last", F.lit(None).cast(state_type))
+    )
+    earlier = Window.partitionBy(*GROUP).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        days.withColumn("_carry", F.max("_last").over(earlier))
+        .groupBy(*GROUP, "_day")
+        .agg(F.max("_carry").alias("_carry"))
     )
-    w = (
-        Window.partitionBy(*GROUP)
+
+    tagged = led.select(
+        *GROUP, "_day", "_t", F.lit(0).alias("_kind"), "_order", state.alias("_state"),
+        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("dsc_erro"),
+    ).unionByName(
+        err.select(
+            *GROUP, "_day", "_t", F.lit(1).alias("_kind"), F.col("run_id").alias("_order"),
+            F.lit(None).cast(state_type).alias("_state"), "run_id", "dsc_erro",
+        )
+    )
+    same_day = (
+        Window.partitionBy(*GROUP, "_day")
         .orderBy("_t", "_kind", "_order")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = led.unionByName(err).withColumn("_prev", F.last("_state", ignorenulls=True).over(w))
-    out = carried.where(F.col("_kind") == 1)
-    return out.select(
+    found = (
+        tagged.withColumn("_today", F.last("_state", ignorenulls=True).over(same_day))
+        .where(F.col("_kind") == 1)
+        .join(carried, [*GROUP, "_day"], "left")
+        .withColumn("_prev", F.greatest("_today", "_carry"))
+    )
+    return found.select(
         F.col("run_id"),
         F.col("_t").alias("run_ts"),
         F.col("cod_rotina"),
