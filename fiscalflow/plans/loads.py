@@ -17,7 +17,6 @@ ledger row records the outcome, so a failure never leaves a half-replaced target
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 from dataclasses import dataclass, field, replace
 

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.fieldmap import AMOUNT_COLUMNS, KEY_COLUMN, LOAD_TIME, RECEIPT_TIME, TARGET_COLUMNS
+from fiscalflow.fieldmap import AMOUNT_COLUMNS, KEY_COLUMN, RECEIPT_TIME, TARGET_COLUMNS
 from fiscalflow.functions.text import month_text
 from fiscalflow.operators import scopes
 from fiscalflow.plans import params, sqlparts

@@ -187,3 +187,18 @@ def test_migrate_source_slice(spark, root, tmp_path):
     want = _expect_with_staged(root, str(tmp_path / "staged"), _replace_sql(lo, hi))
     got = rows_of_spark(documents.migrate_source_slice(spark, root))
     assert got == want
+
+
+def test_cut_archives_are_reported(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    report = str(tmp_path / "cut")
+    members = rows_of_spark(documents.expand_archives(spark, root, report_path=report))
+    assert members == Counter(_expected_members(root))
+    want = Counter()
+    for path, content in _blobs(root):
+        found, cut = ref.members(content)
+        if cut:
+            xml_n = sum(1 for n, _ in found if n.endswith(".xml"))
+            want[(path, xml_n, len(found) - xml_n)] += 1
+    assert want, "the largest scale holds an archive cut short"
+    assert rows_of_spark(spark.read.parquet(report)) == want
