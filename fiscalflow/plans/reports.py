@@ -378,7 +378,11 @@ FROM ({AMOUNT_PARSE_FAILURES_SQL}) GROUP BY 1
 
 
 def receipt_lag_by_emission_month(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
-    """Per emission month of the received batch: days from emission (UTC) to receipt."""
+    """Per emission month of the received batch: how long receipts trail emission (UTC).
+
+    Lags are exact microsecond counts: least, greatest and total (the mean is total divided by
+    receipts), plus how many receipts come more than thirty days after emission.
+    """
     flat = flatten(staged(spark, root), _dh=DH_EMI_PATH)
     pairs = enrich(conform(flat), receipts(spark, root))
     lag = pairs.select(
@@ -386,21 +390,21 @@ def receipt_lag_by_emission_month(spark: SparkSession, root: str, as_of=params.A
         emitted_utc(F.col("_dh")).alias("emitted"),
         F.col(RECEIPT_TIME).alias("received"),
     ).where(F.col("emitted").isNotNull() & F.col("received").isNotNull())
-    days = F.expr("timestampdiff(MICROSECOND, emitted, received)") / F.lit(86400e6)
+    lag = lag.withColumn("_us", F.expr("timestampdiff(MICROSECOND, emitted, received)"))
     return lag.groupBy("emission_month").agg(
         F.count(F.lit(1)).alias("receipts"),
-        F.round(F.min(days), 6).alias("min_days"),
-        F.round(F.avg(days), 6).alias("avg_days"),
-        F.round(F.max(days), 6).alias("max_days"),
+        F.min("_us").alias("min_lag_us"),
+        F.max("_us").alias("max_lag_us"),
+        F.sum(F.col("_us").cast("decimal(38,0)")).alias("total_lag_us"),
         F.count_if(F.col("received") > F.col("emitted") + F.expr("INTERVAL 30 DAYS")).alias("late"),
     )
 
 
 RECEIPT_LAG_BY_EMISSION_MONTH_SQL = f"""
 SELECT substr(dhEmi, 1, 7) AS emission_month, count(*) AS receipts,
-       round(min(d), 6) AS min_days, round(avg(d), 6) AS avg_days, round(max(d), 6) AS max_days,
+       min(us) AS min_lag_us, max(us) AS max_lag_us, CAST(sum(us) AS DECIMAL(38,0)) AS total_lag_us,
        count(*) FILTER (WHERE received > emitted + INTERVAL 30 DAYS) AS late
-FROM (SELECT dhEmi, emitted, received, epoch(received - emitted) / 86400.0 AS d
+FROM (SELECT dhEmi, emitted, received, epoch_us(received) - epoch_us(emitted) AS us
       FROM (SELECT t.dhEmi, {_EMITTED_SQL} AS emitted, r.DAT_RECEBIMENTO_ES AS received
             FROM {_TYPABLE_STAGED} t JOIN receipt_index r ON t.ID_NF3E = r.COD_NSU)
       WHERE emitted IS NOT NULL AND received IS NOT NULL)
