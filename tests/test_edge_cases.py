@@ -42,8 +42,8 @@ def expect(text):
     return Counter(text.split())
 
 
-def run(spark, scope, batch_rows, keys=None, lo=None, hi=None):
-    target = frame(spark, TARGET, OLD)
+def run(spark, scope, batch_rows, keys=None, lo=None, hi=None, target=None):
+    target = frame(spark, TARGET, OLD) if target is None else target
     batch = frame(spark, batch_rows, NEW)
     stats = batch_stats(batch)
     if scope == "keys":
@@ -56,21 +56,25 @@ def run(spark, scope, batch_rows, keys=None, lo=None, hi=None):
     return replace.append(target, batch)
 
 
+# case, scope, batch, parameters, result, whether a rerun leaves the same result
 CASES = [
-    ("E1", "keys", [(11, 2), (13, 4)], dict(lo=10, hi=13), "10o 11n 13n 14o 15o"),
-    ("E2", "window", [(11, 2), (13, 4)], {}, "10o 11n 13n 14o 15o"),
-    ("E3", "list", [(11, 2)], dict(keys=[11, 12, None]), "10o 11n 13o 14o 15o"),
-    ("E4", "list", [], dict(keys=[11, 12, None]), "10o 11o 12o 13o 14o 15o"),
-    ("E5", "window", [(14, None)], {}, "10o 11o 12o 13o 14o 14n 15o"),
-    ("E6", "keys", [(11, 2), (15, 5)], dict(lo=10, hi=13), "10o 11n 14o 15o 15n"),
-    ("E7", "append", [(11, 2)], {}, "10o 11o 11n 12o 13o 14o 15o"),
-    ("E8", "keys", [(11, 2), (11, 3)], dict(lo=10, hi=13), "10o 11n 11n 14o 15o"),
-    ("E9", "window", [(11, 5)], {}, "10o 11o 11n 12o 13o 14o"),
-    ("E10", "keys", [(11, 2)], dict(lo=13, hi=10), "10o 11o 11n 12o 13o 14o 15o"),
-    ("E11", "window", [(11, 2), (14, None)], {}, "10o 11n 12o 13o 14o 14n 15o"),
+    ("E1", "keys", [(11, 2), (13, 4)], dict(lo=10, hi=13), "10o 11n 13n 14o 15o", True),
+    ("E2", "window", [(11, 2), (13, 4)], {}, "10o 11n 13n 14o 15o", True),
+    ("E3", "list", [(11, 2)], dict(keys=[11, 12, None]), "10o 11n 13o 14o 15o", True),
+    ("E4", "list", [], dict(keys=[11, 12, None]), "10o 11o 12o 13o 14o 15o", True),
+    ("E5", "window", [(14, None)], {}, "10o 11o 12o 13o 14o 14n 15o", False),
+    ("E6", "keys", [(11, 2), (15, 5)], dict(lo=10, hi=13), "10o 11n 14o 15o 15n", False),
+    ("E7", "append", [(11, 2)], {}, "10o 11o 11n 12o 13o 14o 15o", False),
+    ("E8", "keys", [(11, 2), (11, 3)], dict(lo=10, hi=13), "10o 11n 11n 14o 15o", True),
+    ("E9", "window", [(11, 5)], {}, "10o 11o 11n 12o 13o 14o", True),
+    ("E10", "keys", [(11, 2)], dict(lo=13, hi=10), "10o 11o 11n 12o 13o 14o 15o", False),
+    ("E11", "window", [(11, 2), (14, None)], {}, "10o 11n 12o 13o 14o 14n 15o", False),
 ]
 
 
-@pytest.mark.parametrize("case,scope,batch_rows,kw,want", CASES, ids=[c[0] for c in CASES])
-def test_replacement_edge_case(spark, case, scope, batch_rows, kw, want):
-    assert result(run(spark, scope, batch_rows, **kw)) == expect(want)
+@pytest.mark.parametrize("case,scope,batch_rows,kw,want,stable", CASES, ids=[c[0] for c in CASES])
+def test_replacement_edge_case(spark, case, scope, batch_rows, kw, want, stable):
+    once = run(spark, scope, batch_rows, **kw)
+    assert result(once) == expect(want)
+    twice = run(spark, scope, batch_rows, target=once, **kw)
+    assert (result(twice) == result(once)) is stable
