@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -75,7 +76,12 @@ def spread(df: DataFrame) -> DataFrame:
     input is spread round-robin over ``defaultParallelism`` partitions. Large inputs already
     have far more scan partitions than cores and pass through without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkException:
+        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -79,3 +79,31 @@ def test_jdbc_append_options_and_types(spark):
     assert types.startswith('"ID_NF3E" BIGINT NOT NULL, "VLR_TOT_ICMS_BASE_CALCULO" NUMERIC(16,2)')
     assert types.endswith('"DAT_ULT_ALTERACAO" TIMESTAMP, "DAT_RECEBIMENTO_ES" TIMESTAMP')
     assert types.count("NUMERIC(16,2)") == 24
+
+
+def test_stamp_without_time_is_one_value_per_run(spark, sf001):
+    from fiscalflow.operators.flatten import stamp
+    from fiscalflow.plans.batch import flatten_tax_totals
+
+    stamped = stamp(flatten_tax_totals(spark, sf001))
+    first = stamped.select("DAT_ULT_ALTERACAO").distinct().collect()
+    again = stamped.select("DAT_ULT_ALTERACAO").distinct().collect()
+    assert len(first) == 1 and first == again
+
+
+def test_sink_typing_rejects_null_keys(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from fiscalflow.fieldmap import AMOUNT_COLUMNS
+
+    rows = spark.createDataFrame([(1,), (None,)], "ID_NF3E long").select(
+        "ID_NF3E", *[F.lit("1.005").alias(c) for c in AMOUNT_COLUMNS],
+        F.lit("2024-01-01 00:00:00").alias("DAT_ULT_ALTERACAO"),
+        F.lit(None).cast("string").alias("DAT_RECEBIMENTO_ES"),
+    )
+    typed = jdbc.conform_for_sink(rows.where("ID_NF3E IS NOT NULL")).collect()
+    assert typed[0]["VLR_TOT_NFE"] == Decimal("1.01")
+    with pytest.raises(PySparkException):
+        jdbc.conform_for_sink(rows).collect()
