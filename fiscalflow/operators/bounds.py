@@ -49,3 +49,27 @@ def batch_stats(batch: DataFrame, ts: str = RECEIPT_TIME) -> BatchStats:
     """Compute count, null count and bounds of the batch with one action."""
     row = bounds_frame(batch, ts).collect()[0]
     return BatchStats(int(row["rows"]), int(row["null_times"]), row["lo"], row["hi"])
+
+
+def observed_stats(batch: DataFrame, ts: str = RECEIPT_TIME):
+    """``(observed batch, Observation)``: the statistics are gathered while the batch is written.
+
+    Attach the returned frame to the write that materializes the batch; after that action
+    :func:`stats_of` reads count, null times and bounds without another pass.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("batch_stats")
+    observed = batch.observe(
+        obs,
+        F.min(ts).alias("lo"),
+        F.max(ts).alias("hi"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(ts).isNull()).alias("null_times"),
+    )
+    return observed, obs
+
+
+def stats_of(obs) -> BatchStats:
+    got = obs.get
+    return BatchStats(int(got["rows"]), int(got["null_times"]), got["lo"], got["hi"])

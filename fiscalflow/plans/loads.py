@@ -27,7 +27,7 @@ from fiscalflow.fieldmap import KEY_COLUMN, RECEIPT_TIME, TARGET_COLUMNS
 from fiscalflow.functions.text import error_text
 from fiscalflow.operators import ledger as ledger_ops
 from fiscalflow.operators import scopes
-from fiscalflow.operators.bounds import BatchStats, batch_stats
+from fiscalflow.operators.bounds import BatchStats, observed_stats, stats_of
 from fiscalflow.plans import params
 from fiscalflow.plans.batch import typed_batch
 from fiscalflow.session import fresh_dir, materialize, read_table, table_path
@@ -149,8 +149,9 @@ class LoadInputs:
     @classmethod
     def build(cls, spark, target, batch, removal_keys, ledger, archives,
               routine: int = params.ROUTINE) -> LoadInputs:
-        batch = materialize(batch.select(*TARGET_COLUMNS), "batch")
-        stats = batch_stats(batch)
+        observed, obs = observed_stats(batch.select(*TARGET_COLUMNS))
+        batch = materialize(observed, "batch")
+        stats = stats_of(obs)
         return cls(spark, target.select(*TARGET_COLUMNS), batch, stats, removal_keys,
                    gate_runs(ledger, archives, routine), ledger)
 
