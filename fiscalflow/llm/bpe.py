@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 #: Words kept with their tokens by each Python worker; the store starts anew when it is full.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -64,6 +65,7 @@ class TokenAutomaton:
             self.closed[c] = self.closed[b].copy()
             self._close(self.closed[a], self.place[b], newest[b])
             newest[a] = self.place[c]
+        self.closed = {token: array("i", ranges) for token, ranges in self.closed.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
 
@@ -195,8 +197,8 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decoded(rows: pa.Array) -> pa.Array:
-            borders, numbers = rows.offsets.to_pylist(), rows.values.to_pylist()
-            texts = (shared.value.decode(numbers[i:j]) for i, j in zip(borders, borders[1:], strict=False))
+            borders, numbers = rows.offsets.to_pylist(), rows.values.to_numpy()
+            texts = (shared.value.decode(numbers[i:j].tolist()) for i, j in zip(borders, borders[1:], strict=False))
             return pa.array(texts, pa.string())
 
         return decoded(tokens)
