@@ -27,7 +27,8 @@ from fiscalflow.session import fresh_dir, read_table
 START, END = np.uint64(1 << 32), np.uint64(2 << 32)
 HALF = np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
-FLUSH_TOKENS = 4_000_000
+#: Tokens that a worker holds before it hands on their counts, and that it scores at once.
+FLUSH_TOKENS, SCORE_TOKENS = 4_000_000, 500_000
 WORD = np.dtype([("hash", "<u8"), ("count", "<u4"), ("total", "<u4"), ("backoff", "<f4"), ("before", "<u4")])
 BLOCK = "shard int, kind string, size long, hashes binary, counts binary"
 SMOOTHING = 0.1
@@ -164,8 +165,6 @@ class BigramModel:
     def score(self, rows: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability by smoothed words and by the model."""
         flat, begins = _with_ends(rows)
-        if not len(begins):
-            return {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         word, pair = self._find(flat, 0), np.r_[np.zeros(1, "<u4"), self._find(_pairs(flat), 1)]
         token = np.ones(len(flat), bool)
         token[begins] = False
@@ -267,6 +266,15 @@ def train_bigrams(texts: DataFrame) -> BigramModel:
     return BigramModel(folder, bits, tokens, vocabulary, n_pairs, cut, word_cut, rest)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``SCORE_TOKENS`` tokens each, or one text."""
+    ends, start = batch.column(1).offsets.to_numpy(), 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SCORE_TOKENS, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
 
@@ -274,15 +282,11 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = model.score(batch.column(1))
-            columns = [
-                pa.array(np.asarray(found[n]), pa.int64() if n[:2] == "n_" else pa.float64())
-                for n in ("n_tokens", "n_known", "base_score", "score")
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-            )
+        names = ["n_tokens", "n_known", "base_score", "score"]
+        for part in (part for batch in batches for part in _slices(batch)):
+            found = model.score(part.column(1))
+            columns = [pa.array(found[n], pa.int64() if n[:2] == "n_" else pa.float64()) for n in names]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *names])
 
     return docs.select("doc_id", hashed_words(F.col("text")).alias("hashes")).mapInArrow(
         scored, "doc_id long, n_tokens long, n_known long, base_score double, score double"
