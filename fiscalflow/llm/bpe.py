@@ -26,8 +26,10 @@ SPACE = r"\t-\r\x20\x85\xa0  -     　"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: Words kept with their tokens by each Python worker; the store starts anew when it is full.
-KEPT_WORDS = 100_000
+#: Each Python worker keeps the tokens of the words it met last: once so many are new, it drops
+#: those that have not come up since the last time.
+KEPT_WORDS = 250_000
+KEPT_ARCS = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -68,6 +70,7 @@ class TokenAutomaton:
         self.closed = {token: array("i", ranges) for token, ranges in self.closed.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def _places(self, merges: list[tuple[bytes, bytes]]) -> tuple[dict[int, int], dict[int, int]]:
         """Each token's number, and the end of the numbers of what is built on it."""
@@ -99,6 +102,8 @@ class TokenAutomaton:
         """Whether ``token`` may follow the token ``state``."""
         arc = self.arcs.get((state, token))
         if arc is None:
+            if len(self.arcs) >= KEPT_ARCS:
+                self.arcs.clear()
             arc = self.arcs[state, token] = bisect_right(self.closed[state], self.place[token]) % 2 == 0
         return arc
 
@@ -108,31 +113,31 @@ class TokenAutomaton:
         Each start of the word has at most one path to it, so a start that leads nowhere is never
         tried again, and the work stays in proportion to the word's length.
         """
-        found, ends, dead, tokens = [], [0], set(), self.tokens.get
-        length = self.reach.get(word[:3], 2)
-        while ends[-1] < len(word):
-            start = ends[-1]
-            while length:
-                token = tokens(word[start : start + length])
-                if (
-                    token is not None
-                    and start + length <= len(word)
-                    and start + length not in dead
-                    and (not found or self.has_arc(found[-1], token))
-                ):
-                    break
-                length -= 1
-            if length:
+        tokens, reach, arcs, size = self.tokens, self.reach, self.arcs, len(word)
+        found, ends, dead, start = [], [0], set(), 0
+        end = min(size, reach.get(word[:3], 2))
+        while start < size:
+            while end > start:
+                token = tokens.get(word[start:end])
+                if token is not None and end not in dead:
+                    if not found:
+                        break
+                    arc = arcs.get((found[-1], token))
+                    if arc or (arc is None and self.has_arc(found[-1], token)):
+                        break
+                end -= 1
+            if end > start:
                 found.append(token)
-                ends.append(start + length)
-                length = self.reach.get(word[ends[-1] : ends[-1] + 3], 2)
-            else:
-                if not found:
-                    raise ValueError("the vocabulary lacks a byte of this text")
+                ends.append(end)
+                start = end
+                end = min(size, start + reach.get(word[start : start + 3], 2))
+            elif found:
                 dead.add(start)
                 found.pop()
-                ends.pop()
-                length = start - ends[-1] - 1
+                end = ends.pop() - 1
+                start = ends[-1]
+            else:
+                raise ValueError("the vocabulary lacks a byte of this text")
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -147,9 +152,9 @@ class TokenAutomaton:
                 path = known.get(word)
                 if path is None:
                     if len(known) >= KEPT_WORDS:
-                        known.clear()
-                        self.arcs.clear()
-                    path = self.path(word.encode())
+                        known, self.older = {}, known
+                        self.known = known
+                    path = self.older.get(word) or self.path(word.encode())
                     if len(word) < 64:
                         known[word] = path
                 out += path
