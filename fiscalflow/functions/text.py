@@ -16,7 +16,7 @@ def is_key_bound(bound: Column) -> Column:
 
     Null gives false. Signs, dots, dates, white space and non-ASCII digits are not keys.
     """
-    return F.coalesce(bound.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(bound.rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def error_text(log_name: Column, message: Column) -> Column:

@@ -1,61 +1,35 @@
 """Low-cost monitoring: approximate distinct counts, quantiles and heavy issuers.
 
-All three are single scans with fixed-size state per group or per task: HyperLogLog++ for
-distinct keys, Greenwald-Khanna summaries for quantiles (both built into Spark), and
-mergeable Misra-Gries summaries for heavy issuers.
+All three are single scans with Spark's own sketches, whose state has a fixed size per group:
+theta sketches for distinct keys, Greenwald-Khanna summaries for quantiles and a frequent-items
+sketch for heavy issuers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.fieldmap import RECEIPT_TIME
 from fiscalflow.functions.text import month_text
 from fiscalflow.plans.batch import receipts, staged
-from fiscalflow.session import materialize, read_table
+from fiscalflow.session import read_table
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Days with fewer estimated distinct keys than this are counted exactly.
-EXACT_BELOW = 2000
+# Log2 of the entries a distinct-count sketch keeps per day; days with fewer keys are exact.
+DISTINCT_LOG_ENTRIES = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters kept per task: count error at most rows / (counters + 1).
-HEAVY_COUNTERS = 399
-
 
 def approx_distinct_keys_by_receipt_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct invoice keys received per day (rows with a time and a key).
 
-    A HyperLogLog++ sketch per day (fixed-size partial state per task) gives the estimate.
-    For days whose estimate is below :data:`EXACT_BELOW`, where one hash collision would
-    already be a large relative error, the distinct keys are counted exactly in a second,
-    much smaller pass restricted to those days. The list of such days has one entry per
-    calendar day at most.
+    One theta sketch per day, with a fixed-size partial state per task, for days of any size.
     """
     r = receipts(spark, root).where(F.col(RECEIPT_TIME).isNotNull() & F.col("COD_NSU").isNotNull())
-    r = r.select(F.to_date(F.col(RECEIPT_TIME)).alias("receipt_day"), "COD_NSU")
-    approx = materialize(
-        r.groupBy("receipt_day").agg(
-            F.approx_count_distinct("COD_NSU", DISTINCT_RSD).alias("approx_keys")
-        ),
-        "approx_days",
-    )
-    small = [row[0] for row in approx.where(F.col("approx_keys") < EXACT_BELOW).select("receipt_day").collect()]
-    if not small:
-        return approx
-    exact = (
-        r.where(F.col("receipt_day").isin(small))
-        .select("receipt_day", "COD_NSU").distinct()
-        .groupBy("receipt_day").agg(F.count(F.lit(1)).alias("exact_keys"))
-    )
-    joined = approx.join(exact, "receipt_day", "left")
-    return joined.select(
-        "receipt_day", F.coalesce(F.col("exact_keys"), F.col("approx_keys")).alias("approx_keys")
+    return r.groupBy(F.to_date(F.col(RECEIPT_TIME)).alias("receipt_day")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("COD_NSU", DISTINCT_LOG_ENTRIES)).alias("approx_keys")
     )
 
 
@@ -75,49 +49,22 @@ def approx_nfe_quantiles_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary of ``cnpj`` plus its row count (``cnpj`` null row).
-
-    Each Arrow batch is counted with pandas and merged into the summary; when more than
-    ``counters`` values are tracked, the (counters+1)-th largest count is subtracted from all
-    and non-positive entries are dropped. Each kept count underestimates the true one by at
-    most rows / (counters + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = batch["cnpj"].dropna().value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"cnpj": summary.index.astype(object), "est": summary.values.astype("int64")})
-    total = pd.DataFrame({"cnpj": [None], "est": [rows]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
-def heavy_hitters(values: DataFrame, share: float, error: float) -> tuple[DataFrame, int]:
-    """Values with at least ``share`` of all rows; counts within ``error`` * rows.
+def heavy_hitters(values: DataFrame, share: float, error: float) -> DataFrame:
+    """Values of ``cnpj`` with at least ``share`` of all rows; counts are within ``error`` of the rows.
 
-    Per-task summaries are merged by summing (a partial aggregate over at most
-    ``HEAVY_COUNTERS`` rows per task); the merged estimate underestimates by at most
-    rows / (HEAVY_COUNTERS + 1), so reporting from ``share - error`` keeps every true heavy
-    value while excluding values below ``share - error``.
+    One frequent-items sketch. It reports as many values as can have that share, and keeps more
+    counters for a smaller error.
     """
-    counters = HEAVY_COUNTERS
-    summaries = values.mapInPandas(lambda it: _misra_gries(it, counters), "cnpj string, est bigint")
-    merged = materialize(
-        summaries.groupBy("cnpj").agg(F.sum("est").cast("bigint").alias("approx_rows")), "heavy"
+    floor = share - error
+    most, counters = math.ceil(1 / floor), max(10_000, math.ceil(8 / error))
+    top = F.expr(f"approx_top_k(cnpj, {most}, {counters}) FILTER (WHERE cnpj IS NOT NULL)")
+    found = values.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(floor) * F.col("n")).select(
+        F.col("item").alias("cnpj"), F.col("count").alias("approx_rows")
     )
-    total_row = merged.where(F.col("cnpj").isNull()).select("approx_rows").collect()
-    total = int(total_row[0][0]) if total_row and total_row[0][0] is not None else 0
-    floor = (share - error) * total
-    return merged.where(F.col("cnpj").isNotNull() & (F.col("approx_rows") >= F.lit(floor))), total
 
 
 def approx_heavy_issuers(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
     """Issuers sending at least ``share`` of all staged invoices, with approximate counts."""
     values = staged(spark, root).select(F.col("NF3eProc.NF3e.infNF3e.emit.CNPJ").alias("cnpj"))
-    heavy, _ = heavy_hitters(values, share, 0.005)
-    return heavy.select("cnpj", "approx_rows")
+    return heavy_hitters(values, share, 0.005)

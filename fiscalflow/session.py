@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,6 +56,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has been completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -70,18 +75,10 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one task per core.
+    """Deal the rows of CPU-heavy work over the partitions that the session asks for.
 
-    A scan of a few large row groups yields fewer partitions than the cluster has cores; such
-    input is spread round-robin over ``defaultParallelism`` partitions. Large inputs already
-    have far more scan partitions than cores and pass through without a shuffle.
+    ``spark.fiscalflow.spreadPartitions`` is for inputs whose few large row groups would keep most
+    cores idle. Without the setting the scan's own partitions stay, and no shuffle is added.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except PySparkException:
-        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.fiscalflow.spreadPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -15,7 +15,7 @@ from fiscalflow.fieldmap import KEY_COLUMN, TARGET_COLUMNS, target_schema, targe
 
 def create_table_column_types() -> str:
     """The ``createTableColumnTypes`` option: every target column with its declared type."""
-    return ", ".join(f'"{name}" {sql}' for name, sql in target_sql_types())
+    return ", ".join(f"{name} {sql}" for name, sql in target_sql_types())
 
 
 def conform_for_sink(df: DataFrame) -> DataFrame:

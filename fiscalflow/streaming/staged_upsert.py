@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from fiscalflow.fieldmap import KEY_COLUMN, TARGET_COLUMNS, target_schema
 from fiscalflow.plans.batch import typed_batch
 from fiscalflow.plans.merge import pick_per_key
+from fiscalflow.session import written
 from fiscalflow.streaming import run_available
 
 FROM_STREAM = "_merged"
@@ -60,9 +61,21 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def _replace_buckets(spark: SparkSession, stage: str, out_dir: str) -> None:
+    """Overwrite the target's buckets that the staged copy holds."""
+    spark.read.schema(_schema()).parquet(stage).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BUCKET).parquet(f"{out_dir}/target")
+
+
 def _merge_into(out_dir: str, receipts: DataFrame, as_of, buckets: int):
     def write(staged_rows: DataFrame, batch_id: int) -> None:
         spark = staged_rows.sparkSession
+        stage = f"{out_dir}/_staging/batch_id={batch_id}"
+        if written(spark, stage):
+            # A run stopped while it replaced buckets; the target may lack some, the stage has all.
+            _replace_buckets(spark, stage, out_dir)
+            return
         # Untypable rows of this micro-batch go to its own quarantine folder; a replay
         # overwrites it.
         batch = typed_batch(
@@ -78,11 +91,8 @@ def _merge_into(out_dir: str, receipts: DataFrame, as_of, buckets: int):
             merged = merge_batch(current.drop(BUCKET), batch).withColumn(
                 BUCKET, bucket_of(F.col(KEY_COLUMN), buckets)
             )
-            stage = f"{out_dir}/_staging/batch_id={batch_id}"
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-            spark.read.schema(_schema()).parquet(stage).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(BUCKET).parquet(f"{out_dir}/target")
+            _replace_buckets(spark, stage, out_dir)
         finally:
             batch.unpersist()
 

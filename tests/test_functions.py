@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fiscalflow.fieldmap import TARGET_COLUMNS
 from fiscalflow.functions import amount_is_valid, error_text, is_key_bound, timestamp_text, to_money
 from fiscalflow.functions.dates import emitted_utc
 from fiscalflow.operators.conform import with_typing
@@ -76,8 +78,8 @@ def test_jdbc_append_options_and_types(spark):
     assert opts["batchsize"] == "500" and opts["numPartitions"] == "4"
     assert opts["connectTimeout"] == "10" and opts["socketTimeout"] == "30"
     types = opts["createTableColumnTypes"]
-    assert types.startswith('"ID_NF3E" BIGINT NOT NULL, "VLR_TOT_ICMS_BASE_CALCULO" NUMERIC(16,2)')
-    assert types.endswith('"DAT_ULT_ALTERACAO" TIMESTAMP, "DAT_RECEBIMENTO_ES" TIMESTAMP')
+    parsed = StructType.fromDDL(types)
+    assert parsed.names == list(TARGET_COLUMNS) and not parsed["ID_NF3E"].nullable
     assert types.count("NUMERIC(16,2)") == 24
 
 

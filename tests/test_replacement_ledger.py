@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fiscalflow.plans import ledger, replacement
+from fiscalflow.session import read_table
 from tests.compare import assert_same
 
 CASES = [
@@ -72,3 +73,10 @@ def test_failure_rows_as_of_lookup(spark):
         14: (1, "a4", "job.log - weeks later"),
         15: (0, None, None),
     }
+
+
+def test_failures_are_appended_to_a_lasting_ledger(spark, sf0001, tmp_path):
+    paths = [str(tmp_path / "ledger"), str(tmp_path / "logs")]
+    first = ledger.record_run_failures(spark, sf0001, *paths).count()
+    failures = read_table(spark, sf0001, "run_errors").count()
+    assert ledger.record_run_failures(spark, sf0001, *paths).count() == first + failures

@@ -72,11 +72,9 @@ def test_heavy_hitters_on_many_small_partitions(spark):
     # Made-up issuer ids: one value holds a third of the rows, spread over many tasks.
     rows = [("hot",)] * 3000 + [(f"c{i % 4000}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "cnpj string").repartition(16)
-    heavy, total = sketches.heavy_hitters(df, 0.05, 0.005)
-    got = {r[0]: r[1] for r in heavy.collect()}
-    assert total == 9000
+    got = {r[0]: r[1] for r in sketches.heavy_hitters(df, 0.05, 0.005).collect()}
     assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= 0.005 * total
+    assert abs(got["hot"] - 3000) <= 0.005 * 9000
 
 
 def test_staged_schema_check(spark, sf001):

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from fiscalflow.fieldmap import staged_schema
-from fiscalflow.plans import documents, merge, streams
+from fiscalflow.plans import documents, merge, params, streams
 from fiscalflow.streaming import file_stream
 from fiscalflow.streaming import receipts as receipt_stream
 from fiscalflow.streaming import staged_upsert
 from fiscalflow.plans.batch import receipts
+from fiscalflow.session import read_table
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -83,3 +85,16 @@ def test_staged_merge_is_idempotent(spark, sf001):
     twice = staged_upsert.merge_batch(once, batch)
     assert rows_of_spark(once) == rows_of_spark(twice)
     assert pick_per_key(batch).count() == once.where(staged_upsert.FROM_STREAM).count()
+
+
+def test_upsert_finishes_an_interrupted_replacement(spark, sf0001, tmp_path):
+    staged_rows = read_table(spark, sf0001, "staged_invoices")
+    staged_upsert.start_target(read_table(spark, sf0001, "tax_totals"), str(tmp_path), 8)
+    write = staged_upsert._merge_into(str(tmp_path), receipts(spark, sf0001), params.AS_OF, 8)
+    write(staged_rows, 0)
+    whole = sorted(map(str, staged_upsert.read_target(spark, str(tmp_path)).collect()))
+    # As if the job had stopped after removing a bucket and before writing it.
+    shutil.rmtree(tmp_path / "target" / f"{staged_upsert.BUCKET}=3")
+    spark.catalog.refreshByPath(str(tmp_path))
+    write(staged_rows, 0)
+    assert sorted(map(str, staged_upsert.read_target(spark, str(tmp_path)).collect())) == whole
