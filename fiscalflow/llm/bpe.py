@@ -10,11 +10,13 @@ import json
 import os
 from array import array
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ WORDS = regex.compile(
 )
 #: Each Python worker keeps the tokens of the words it met last: once so many are new, it drops
 #: those that have not come up since the last time.
-KEPT_WORDS = 250_000
-KEPT_ARCS = 500_000
+KEPT_WORDS = 200_000
+KEPT_ARCS = 300_000
+#: Texts that are encoded and decoded at once.
+SLICE = 500
 
 
 def byte_symbols() -> dict[str, int]:
@@ -177,43 +181,47 @@ def load_automaton(path: str) -> TokenAutomaton:
     return TokenAutomaton(tokens, [(raw(left), raw(right)) for left, right in pairs], special)
 
 
-class BpeCodec:
-    """Encodes and decodes text columns; the compiled automaton is broadcast, as large as the vocabulary."""
+def load_shared(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
+    """The automaton of a vocabulary file, broadcast; its size depends on the vocabulary alone."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return spark.sparkContext.broadcast(load_automaton(path))
 
-    def __init__(self, spark: SparkSession, vocabulary: str | None = None):
-        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        self.automaton = spark.sparkContext.broadcast(load_automaton(path))
 
-    def encode(self, text: Column) -> Column:
-        """Array of token numbers; a null text is an empty one."""
-        shared = self.automaton
+def decode(tokens: Column, shared: Broadcast) -> Column:
+    """The text of an array of token numbers."""
 
-        @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            found = [np.array(shared.value.encode(x.as_py() or ""), np.int32) for x in texts]
-            borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            return pa.ListArray.from_arrays(borders, np.concatenate([np.zeros(0, np.int32), *found]))
+    @F.arrow_udf("string")
+    def decoded(rows: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else shared.value.decode(x) for x in _lists(rows)], pa.string())
 
-        return encoded(text)
+    return decoded(tokens)
 
-    def decode(self, tokens: Column) -> Column:
-        """The text of an array of token numbers."""
-        shared = self.automaton
 
-        @F.arrow_udf("string")
-        def decoded(rows: pa.Array) -> pa.Array:
-            borders, numbers = rows.offsets.to_pylist(), rows.values.to_numpy()
-            texts = (shared.value.decode(numbers[i:j].tolist()) for i, j in zip(borders, borders[1:], strict=False))
-            return pa.array(texts, pa.string())
-
-        return decoded(tokens)
+def _lists(rows: pa.Array) -> Iterator[list[int] | None]:
+    """The lists of an array one by one, so that only one is held as Python numbers."""
+    return (row.as_py() for row in rows)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id``, ``tokens`` and ``decoded`` for every row of ``docs``."""
-    codec = BpeCodec(docs.sparkSession, vocabulary)
-    tokens = docs.select("doc_id", codec.encode(F.col("text")).alias("tokens"))
-    return tokens.withColumn("decoded", codec.decode(F.col("tokens")))
+    """``doc_id``, ``tokens`` and ``decoded`` for every row of ``docs``; a null text is an empty one.
+
+    ``decoded`` is the text that the token numbers give back.
+    """
+    shared = load_shared(docs.sparkSession, vocabulary)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                ids, texts = batch.slice(start, SLICE).columns
+                tokens = [np.array(automaton.encode(text.as_py() or ""), np.int32) for text in texts]
+                decoded = pa.array([automaton.decode(row.tolist()) for row in tokens], pa.string())
+                borders = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(borders, np.concatenate(tokens))
+                yield pa.RecordBatch.from_arrays([ids, lists, decoded], ["doc_id", "tokens", "decoded"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(coded, "doc_id long, tokens array<int>, decoded string")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

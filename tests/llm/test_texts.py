@@ -97,6 +97,8 @@ def test_automaton_follows_merge_order_on_a_small_vocabulary():
 
 
 def test_digests_are_those_of_ids_and_text(odd):
+    tokens = bpe.encode_documents(odd).select("decoded", bpe.decode(F.col("tokens"), bpe.load_shared(odd.sparkSession)).alias("again"))
+    assert tokens.where("decoded = again").count() == odd.count()
     row = bpe.token_digests(odd.where("doc_id = 3")).first()
     assert row.decoded_sha256 == hashlib.sha256(b"one").hexdigest()
 
