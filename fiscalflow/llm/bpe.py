@@ -30,8 +30,8 @@ WORDS = regex.compile(
 )
 #: Each Python worker keeps the tokens of the words it met last: once so many are new, it drops
 #: those that have not come up since the last time.
-KEPT_WORDS = 200_000
-KEPT_ARCS = 300_000
+KEPT_WORDS = 50_000
+KEPT_ARCS = 100_000
 #: Texts that are encoded and decoded at once.
 SLICE = 500
 
