@@ -16,6 +16,8 @@ from fiscalflow.session import materialize, read_table
 
 MAX_REPEATS = 3
 BUCKET_SHIFT = 48
+#: Parts into which each source is dealt to meet its plan, so that no task holds a whole source.
+PARTS = 256
 
 
 def cyclic_weights(rank: Column) -> Column:
@@ -95,7 +97,9 @@ def mix(docs: DataFrame) -> DataFrame:
         .when(F.col("threshold").isNull() & (F.col("budget") > 0), F.col("size"))
         .otherwise(0)
     )
-    return rows.alias("r").join(plan.alias("p"), same("r", "p")).select(
+    part = F.pmod("hash", F.lit(PARTS))
+    plans = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", part).alias("r").join(plans.alias("p"), same("r", "p") & F.expr("r.part = p.part")).select(
         "doc_id", "r.source", "size", "source_size", "target",
         (F.col("copies") * F.col("size") + extra).cast("long").alias("taken"), "hash",
     )
