@@ -198,7 +198,8 @@ def staged_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """
     from fiscalflow.fieldmap import KEY_SOURCE
 
-    schema = spark.read.parquet(table_path(root, "staged_invoices")).schema
+    # Files staged before a group existed lack it; the merged schema holds what any file has.
+    schema = spark.read.option("mergeSchema", True).parquet(table_path(root, "staged_invoices")).schema
     entries = [(KEY_COLUMN, KEY_SOURCE)] + [(a.column, a.full_path) for a in AMOUNTS]
     rows = []
     for column, path in entries:

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from fiscalflow.plans import documents
+from fiscalflow.sources import xml
 from tests import xml_plain as ref
 from tests.compare import assert_same, rows_of_spark
 
@@ -202,3 +203,23 @@ def test_cut_archives_are_reported(spark, tmp_path):
             want[(path, xml_n, len(found) - xml_n)] += 1
     assert want, "the largest scale holds an archive cut short"
     assert rows_of_spark(spark.read.parquet(report)) == want
+
+
+@pytest.mark.parametrize(
+    ("tail", "reason"),
+    [("", None), (" <!-- note -->\n", None), ("junk", "malformed"), ("<doc/>", "malformed"), ("<open>", "malformed")],
+)
+def test_text_after_the_root_decides_on_malformed(spark, tail, reason):
+    # Made-up documents.
+    docs = spark.createDataFrame([('<doc NSU="7"><NF3eProc/></doc>' + tail,)], "xml string")
+    assert [row.reason for row in xml.parse(docs).select("reason").collect()] == [reason]
+
+
+def test_missing_and_empty_texts_are_malformed(spark):
+    docs = spark.createDataFrame([(None,), ("",)], "xml string")
+    assert {row.reason for row in xml.parse(docs).select("reason").collect()} == {"malformed"}
+
+
+def test_each_text_is_parsed_once(spark, sf0001):
+    plan = documents.parse_invoice_xml(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_xml") == 1
