@@ -30,7 +30,7 @@ from fiscalflow.operators import scopes
 from fiscalflow.operators.bounds import BatchStats, observed_stats, stats_of
 from fiscalflow.plans import params
 from fiscalflow.plans.batch import typed_batch
-from fiscalflow.session import fresh_dir, materialize, read_table, table_path
+from fiscalflow.session import fresh_dir, materialize, read_table, table_path, written
 from fiscalflow.sources.staged import read_index, read_staged
 
 _DIGITS = re.compile(r"[0-9]+")
@@ -131,8 +131,12 @@ class LoadInputs:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, as_of=params.AS_OF,
-                    routine: int = params.ROUTINE, quarantine_path: str | None = None) -> LoadInputs:
-        """Inputs of a load over the named tables; untypable staged rows go to the quarantine."""
+                    routine: int = params.ROUTINE, quarantine_path: str | None = None,
+                    ledger: DataFrame | None = None, runs: dict[int, Run] | None = None) -> LoadInputs:
+        """Inputs of a load over the named tables; untypable staged rows go to the quarantine.
+
+        A caller that has judged the gates passes the ``ledger`` it used and the open ``runs``.
+        """
         staged = read_staged(spark, table_path(root, "staged_invoices"))
         index = read_index(spark, table_path(root, "receipt_index"))
         quarantine_path = quarantine_path or fresh_dir(spark, "quarantine")
@@ -141,19 +145,28 @@ class LoadInputs:
             target=read_table(spark, root, "tax_totals"),
             batch=typed_batch(staged, index, as_of, quarantine_path),
             removal_keys=read_table(spark, root, "removal_keys").select(KEY_COLUMN),
-            ledger=read_table(spark, root, "run_ledger").select(*ledger_ops.LEDGER_COLUMNS),
+            ledger=run_history(spark, root) if ledger is None else ledger,
             archives=read_table(spark, root, "archive_blobs").select("path"),
             routine=routine,
+            runs=runs,
         )
 
     @classmethod
     def build(cls, spark, target, batch, removal_keys, ledger, archives,
-              routine: int = params.ROUTINE) -> LoadInputs:
+              routine: int = params.ROUTINE, runs: dict[int, Run] | None = None) -> LoadInputs:
         observed, obs = observed_stats(batch.select(*TARGET_COLUMNS))
         batch = materialize(observed, "batch")
         stats = stats_of(obs)
         return cls(spark, target.select(*TARGET_COLUMNS), batch, stats, removal_keys,
-                   gate_runs(ledger, archives, routine), ledger)
+                   gate_runs(ledger, archives, routine) if runs is None else runs, ledger)
+
+
+def run_history(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """The ledger's runs, and those that loads have since appended to ``ledger_path``."""
+    history = read_table(spark, root, "run_ledger").select(*ledger_ops.LEDGER_COLUMNS)
+    if ledger_path and written(spark, ledger_path):
+        history = history.unionByName(spark.read.parquet(ledger_path).select(*ledger_ops.LEDGER_COLUMNS))
+    return history
 
 
 def gate_runs(ledger: DataFrame, archives: DataFrame, routine: int = params.ROUTINE) -> dict[int, Run]:
@@ -181,7 +194,7 @@ class Outcome:
     def report_row(self) -> tuple:
         d = self.decision
         if d.route == FAILED:
-            return (d.mode, d.gate_open, d.route, self.batch_rows, 0, 0, 0)
+            return (d.mode, d.gate_open, d.route, 0, 0, 0, 0)
         return (d.mode, d.gate_open, d.route, self.batch_rows, self.deleted, self.inserted,
                 self.final_rows)
 
@@ -289,68 +302,77 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 
 
 def write_outcome(spark: SparkSession, outcome: Outcome, as_of, out_dir: str | None = None,
-                  run_id: int | None = None) -> DataFrame:
-    """Write the new target version, then record the run; return the target as written.
+                  run_id: int | None = None, ledger_path: str | None = None) -> DataFrame:
+    """Write the new target version, then record the run; return the target as it now stands.
 
-    The target is written to a new folder first; only after that succeeds is the ledger row
-    (and the counts) appended, so readers switching to the newest recorded version never see
-    a partial replacement. A failed decision writes nothing but its ledger row.
+    The target is written to a new folder first; only after that succeeds are the ledger row
+    (to ``ledger_path``) and the counts appended. A decision that changes nothing writes no
+    target. A closed gate is reported with its counts but gets no ledger row, which would
+    become the mode's latest run and so decide its next gate.
     """
     out_dir = out_dir or fresh_dir(spark, "load")
     result = outcome.target
-    if outcome.decision.route != FAILED:
+    if outcome.decision.appends:
         outcome.target.select(*TARGET_COLUMNS).write.parquet(f"{out_dir}/target")
         result = spark.read.parquet(f"{out_dir}/target")
     if outcome.decision.gate_open:
         ledger_record(spark, outcome, as_of, run_id=run_id).write.mode("append").parquet(
-            f"{out_dir}/run_ledger"
+            ledger_path or f"{out_dir}/run_ledger"
         )
-        report_frame(spark, [outcome]).write.mode("append").parquet(f"{out_dir}/load_report")
+    report_frame(spark, [outcome]).write.mode("append").parquet(f"{out_dir}/load_report")
     return result
 
 
-def next_run_id(inputs: LoadInputs) -> int:
+def next_run_id(ledger: DataFrame) -> int:
     """A run id above every id in the ledger (one global aggregate)."""
-    top = inputs.ledger.agg(F.max("run_id")).collect()[0][0] if inputs.ledger is not None else None
-    return (int(top) if top is not None else 0) + 1
+    return (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
+
+
+def record_failure(spark: SparkSession, mode: int, run: Run | None, error: Exception, as_of,
+                   run_id: int, ledger_path: str | None = None) -> None:
+    """Record a load that an error ended; the target stays as it was."""
+    decision = Decision(mode, True, FAILED, run, error=f"{type(error).__name__}: {error}")
+    failed = Outcome(decision, 0, 0, 0, 0, None)
+    write_outcome(spark, failed, as_of, run_id=run_id, ledger_path=ledger_path)
 
 
 def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF,
-              strict: bool = False) -> DataFrame:
+              strict: bool = False, ledger_path: str | None = None) -> DataFrame:
     """Run the load for one mode against the tables under ``root``; return the new target.
 
+    The gate comes first: where it is closed, the target is returned as it is, and no batch is
+    read. ``ledger_path`` is a lasting table of outcomes. Its rows count for the gate like those
+    of ``run_ledger``, and this run's outcome is appended to it, also when an error ends the run.
+
     With ``strict`` the pre-load checks run first; if any refusing check fails, the target is
     left unchanged and a failed ledger row names the refused checks.
     """
-    inputs = LoadInputs.from_tables(spark, root, as_of)
-    run_id = next_run_id(inputs)
+    history = run_history(spark, root, ledger_path)
+    runs = gate_runs(history, read_table(spark, root, "archive_blobs").select("path"))
+    if mode not in runs:
+        return read_table(spark, root, "tax_totals").select(*TARGET_COLUMNS)
+    run_id = next_run_id(history)
     try:
-        return _load_checked(spark, root, inputs, mode, as_of, strict, run_id)
-    except Exception as exc:
-        # The new target version is never switched to; record the failure, then re-raise.
-        decision = replace(
-            decide(mode, inputs.runs.get(mode), inputs.stats), gate_open=True, route=FAILED,
-            error=f"{type(exc).__name__}: {exc}",
-        )
-        failed = Outcome(decision, inputs.stats.rows, 0, 0, 0, inputs.target)
-        write_outcome(spark, failed, as_of, run_id=run_id)
+        inputs = LoadInputs.from_tables(spark, root, as_of, ledger=history, runs=runs)
+        outcome = (_refusal(spark, root, inputs, mode) if strict else None) or run_load(inputs, mode)
+        return write_outcome(spark, outcome, as_of, run_id=run_id, ledger_path=ledger_path)
+    except Exception as error:
+        record_failure(spark, mode, runs[mode], error, as_of, run_id, ledger_path)
         raise
 
 
-def _load_checked(spark: SparkSession, root: str, inputs: LoadInputs, mode: int, as_of,
-                  strict: bool, run_id: int) -> DataFrame:
-    if strict:
-        from fiscalflow.plans.checks import refusals
+def _refusal(spark: SparkSession, root: str, inputs: LoadInputs, mode: int) -> Outcome | None:
+    """The failed outcome of a load that the pre-load checks refuse; None if they let it pass."""
+    from fiscalflow.plans.checks import refusals
 
-        refused = refusals(spark, root, inputs, mode)
-        if refused:
-            decision = replace(
-                decide(mode, inputs.runs.get(mode), inputs.stats), route=FAILED,
-                error="load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()),
-            )
-            outcome = Outcome(decision, inputs.stats.rows, 0, 0, 0, inputs.target)
-            return write_outcome(spark, outcome, as_of, run_id=run_id)
-    return write_outcome(spark, run_load(inputs, mode), as_of, run_id=run_id)
+    refused = refusals(spark, root, inputs, mode)
+    if not refused:
+        return None
+    decision = replace(
+        decide(mode, inputs.runs.get(mode), inputs.stats), route=FAILED,
+        error="load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()),
+    )
+    return Outcome(decision, 0, 0, 0, 0, inputs.target)
 
 
 def load_key_range(spark: SparkSession, root: str, mode: int = 2, as_of=params.AS_OF) -> DataFrame:
@@ -396,15 +418,19 @@ def scheduled_loads_in_sequence(spark: SparkSession, root: str, as_of=params.AS_
 
     Each step writes its target version before the next one reads it, so every step scans a
     materialized table instead of a growing chain of unions. The gate is judged on the
-    original ledger; a closed gate leaves the current target as it is, and a failed run stops
-    the sequence.
+    original ledger; a closed gate leaves the current target as it is and unwritten. A failed
+    run is recorded and stops the sequence.
     """
     inputs = LoadInputs.from_tables(spark, root, as_of)
     current = inputs.target
-    run_id = next_run_id(inputs)
+    run_id = next_run_id(inputs.ledger)
     for step, mode in enumerate(modes):
-        outcome = run_load(inputs, mode, current)
-        current = write_outcome(spark, outcome, as_of, run_id=run_id + step)
+        try:
+            outcome = run_load(inputs, mode, current)
+            current = write_outcome(spark, outcome, as_of, run_id=run_id + step)
+        except Exception as error:
+            record_failure(spark, mode, inputs.runs.get(mode), error, as_of, run_id + step)
+            raise
         if outcome.decision.route == FAILED:
             break
     return current
@@ -473,7 +499,7 @@ def run_report_sql(as_of: str = params.AS_OF) -> str:
     for m in params.ALL_MODES:
         parts.append(f"""
 SELECT {m} AS mode, r.gate AS gate_open, r.route,
-       CASE WHEN r.gate THEN r.n ELSE 0 END AS batch_rows,
+       CASE WHEN r.gate AND r.route <> 'failed' THEN r.n ELSE 0 END AS batch_rows,
        CASE WHEN r.route = 'failed' THEN 0
             ELSE (SELECT count(*) FROM tax_totals) + (CASE WHEN r.route IN ('key_range',
               'time_window', 'key_list', 'append') THEN r.n ELSE 0 END)
@@ -529,4 +555,4 @@ def restart_load(spark: SparkSession, root: str, target: DataFrame, ledger: Data
     if not mark or mark[0]["sts_rotina"] != ledger_ops.RESTART:
         raise ValueError(f"no restart mark for mode {mode} in the ledger")
     outcome = run_load(inputs, mode)
-    return write_outcome(spark, outcome, as_of, out_dir, run_id=next_run_id(inputs))
+    return write_outcome(spark, outcome, as_of, out_dir, run_id=next_run_id(inputs.ledger))

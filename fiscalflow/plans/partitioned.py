@@ -116,7 +116,7 @@ def write_target_partitioned(spark: SparkSession, root: str, mode: int = 1, as_o
     decision = load_into_partitioned(spark, path, inputs, mode, f"{out_dir}/staged")
     if decision.gate_open:
         outcome = loads.Outcome(decision, inputs.stats.rows, 0, inputs.stats.rows, 0, inputs.batch)
-        loads.ledger_record(spark, outcome, as_of, run_id=loads.next_run_id(inputs)).write.mode(
+        loads.ledger_record(spark, outcome, as_of, run_id=loads.next_run_id(inputs.ledger)).write.mode(
             "append"
         ).parquet(f"{out_dir}/run_ledger")
     return read_partitioned(spark, path)

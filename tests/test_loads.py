@@ -41,6 +41,39 @@ def test_strict_load_refuses_and_records(spark, sf001, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(original)
 
 
+def _linked_tables(root, folder, without=()):
+    """A folder with links to the tables under ``root``."""
+    import os
+
+    for name in os.listdir(root):
+        if name.removesuffix(".parquet") not in without:
+            os.symlink(os.path.join(root, name), folder / name)
+    return str(folder)
+
+
+def test_outcomes_last_and_count_for_the_next_run(spark, sf0001, tmp_path):
+    ledger = str(tmp_path / "outcomes")
+    loads.load_mode(spark, sf0001, 4, ledger_path=ledger)
+    first = spark.read.parquet(ledger).collect()
+    assert [(r.tip_execucao, r.sts_rotina) for r in first] == [(4, 1)]
+    assert loads.next_run_id(loads.run_history(spark, sf0001, ledger)) == first[0].run_id + 1
+
+
+def test_a_missing_table_is_recorded_as_a_failure(spark, sf0001, tmp_path):
+    tables, ledger = tmp_path / "tables", str(tmp_path / "outcomes")
+    tables.mkdir()
+    root = _linked_tables(sf0001, tables, without=("receipt_index",))
+    with pytest.raises(Exception, match="receipt_index"):
+        loads.load_mode(spark, root, 4, ledger_path=ledger)
+    assert [(r.tip_execucao, r.sts_rotina) for r in spark.read.parquet(ledger).collect()] == [(4, 2)]
+
+
+def test_a_closed_gate_reads_no_batch(spark, sf0001, tmp_path):
+    root = _linked_tables(sf0001, tmp_path, without=("staged_invoices", "receipt_index"))
+    target = loads.load_mode(spark, root, 2)
+    assert target.count() == spark.read.parquet(f"{root}/tax_totals.parquet").count()
+
+
 def test_load_decision_routes():
     from fiscalflow.operators.bounds import BatchStats
     import datetime as dt
