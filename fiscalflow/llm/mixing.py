@@ -82,8 +82,15 @@ def mix(docs: DataFrame) -> DataFrame:
     budgets = targets.where("budget > 0").select("source", "budget")
     bucket = F.shiftright("hash", BUCKET_SHIFT)
     histogram = rows.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+    # Runs of 256 buckets come first, so that no source has more than 256 rows to put in order.
+    run = F.shiftright("bucket", 8)
+    runs = histogram.groupBy("source", run.alias("run")).agg(F.sum("words").alias("words"))
+    last = _ends_in(
+        runs.alias("h").join(budgets.alias("t"), same("h", "t")).select("h.*", "budget"), "run"
+    ).select("source", "run", F.col("left").alias("budget"))
     coarse = _ends_in(
-        histogram.alias("h").join(budgets.alias("t"), same("h", "t")).select("h.*", "budget"), "bucket"
+        histogram.alias("h").join(last.alias("t"), same("h", "t") & (run == F.col("t.run"))).select("h.*", "budget"),
+        "bucket",
     ).select("source", "bucket", F.col("left").alias("budget"))
     within = rows.alias("r").join(coarse.alias("c"), same("r", "c") & (F.shiftright("r.hash", BUCKET_SHIFT) == F.col("c.bucket")))
     fine = _ends_in(
