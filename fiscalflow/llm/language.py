@@ -7,10 +7,8 @@ labelled texts, and applied to all windows of every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,9 @@ FILTERS = 8
 SAMPLE_TEXTS = 3000
 WINDOWS_PER_TEXT = 2
 UNKNOWN = "und"
-BLOCK = 2048
+KIND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+#: Windows that the network reads at once, and texts that are cut into windows at once.
+BLOCK, SLICE = 512, 200
 
 
 def windows(text: str) -> np.ndarray:
@@ -146,17 +146,18 @@ def identify(text: Column, network: ByteNetwork | None) -> Column:
     if network is None:
         return nothing
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in parts:
-            cut = [windows(text or "") for text in texts]
-            counts = np.array([len(rows) for rows in cut])
-            chances = network.probabilities(np.concatenate(cut))
-            mean = np.add.reduceat(chances.astype(np.float64), np.cumsum(counts) - counts) / counts[:, None]
-            best = mean.argmax(1)
-            yield pd.DataFrame(
-                {"lang_pred": np.array(network.languages, object)[best], "score": np.minimum(mean.max(1), 1.0)}
-            )
+    def judge(texts: pa.Array) -> pa.Array:
+        cut = [windows(text.as_py() or "") for text in texts]
+        counts = np.array([len(rows) for rows in cut])
+        chances = network.probabilities(np.concatenate(cut)).astype(np.float64)
+        mean = np.add.reduceat(chances, np.cumsum(counts) - counts) / counts[:, None]
+        best = pa.array(network.languages, pa.string()).take(pa.array(mean.argmax(1)))
+        return pa.StructArray.from_arrays([best, pa.array(np.minimum(mean.max(1), 1.0))], ["lang_pred", "score"])
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = [judge(texts.slice(start, SLICE)) for start in range(0, len(texts), SLICE)]
+        return pa.concat_arrays(parts or [pa.array([], KIND)])
 
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)
 
