@@ -33,7 +33,7 @@ WORDS = regex.compile(
 KEPT_WORDS = 50_000
 KEPT_ARCS = 100_000
 #: Texts that are encoded and decoded at once.
-SLICE = 500
+SLICE = 100
 
 
 def byte_symbols() -> dict[str, int]:
