@@ -165,20 +165,23 @@ GROUP BY ID_NF3E HAVING sum(n) > 1
 """
 
 
-def dedupe_target_latest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def latest_per_key(target: DataFrame) -> DataFrame:
     """One row per key: the last loaded, then latest received, then greatest amounts.
 
     The pick is the maximum of an ordered struct per key (nulls lowest), a partial aggregate
-    that never gathers a key's rows into one task. The cleaned table is written to
-    ``out_path`` (default: a fresh work folder) and read back.
+    that never gathers a key's rows into one task.
     """
-    t = read_table(spark, root, "tax_totals")
     order = [LOAD_TIME, RECEIPT_TIME, *AMOUNT_COLUMNS]
-    picked = t.groupBy(KEY_COLUMN).agg(F.max(F.struct(*order)).alias("_p"))
-    out = picked.select(
-        KEY_COLUMN, *[F.col(f"_p.{c}").alias(c) for c in AMOUNT_COLUMNS],
-        F.col(f"_p.{LOAD_TIME}").alias(LOAD_TIME), F.col(f"_p.{RECEIPT_TIME}").alias(RECEIPT_TIME),
-    )
+    picked = target.groupBy(KEY_COLUMN).agg(F.max(F.struct(*order)).alias("_p"))
+    return picked.select(KEY_COLUMN, *[F.col(f"_p.{c}").alias(c) for c in TARGET_COLUMNS[1:]])
+
+
+def dedupe_target_latest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The target with one row per key, as :func:`latest_per_key` picks them.
+
+    The cleaned table is written to ``out_path`` (default: a fresh work folder) and read back.
+    """
+    out = latest_per_key(read_table(spark, root, "tax_totals"))
     out_path = out_path or fresh_dir(spark, "deduped_target")
     out.write.parquet(out_path)
     return spark.read.parquet(out_path)
