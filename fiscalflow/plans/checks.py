@@ -105,13 +105,23 @@ GROUP BY t.ID_NF3E
 """
 
 
-def validation_rows(spark: SparkSession, root: str, inputs: loads.LoadInputs,
-                    mode: int) -> list[tuple[str, int, bool]]:
-    """``(check, violations, refuse)`` for every pre-load check of ``mode``."""
+def common_violations(spark: SparkSession, root: str) -> tuple[int, int, int]:
+    """Quarantined rows, unmatched invoices and repeated receipt keys: the same for every mode."""
+    return (
+        quarantine(flatten(staged(spark, root))).count(),
+        reports.unmatched_invoices(spark, root).count(),
+        reports.duplicate_receipt_keys(spark, root).count(),
+    )
+
+
+def validation_rows(spark: SparkSession, root: str, inputs: loads.LoadInputs, mode: int,
+                    common: tuple[int, int, int] | None = None) -> list[tuple[str, int, bool]]:
+    """``(check, violations, refuse)`` for every pre-load check of ``mode``.
+
+    A caller that checks several modes passes the ``common`` counts once found.
+    """
     decision = loads.decide(mode, inputs.runs.get(mode), inputs.stats)
-    quarantined = quarantine(flatten(staged(spark, root))).count()
-    unmatched = reports.unmatched_invoices(spark, root).count()
-    dup_receipts = reports.duplicate_receipt_keys(spark, root).count()
+    quarantined, unmatched, dup_receipts = common or common_violations(spark, root)
     unknown = 0 if mode in (*params.KEY_RANGE_MODES, params.LIST_MODE) else 1
     out_of_scope = out_of_scope_rows(inputs, mode).count() if decision.route == loads.KEY_RANGE else 0
     moved = moved_conflicts(inputs).count() if decision.route == loads.TIME_WINDOW else 0
@@ -128,9 +138,10 @@ def validation_rows(spark: SparkSession, root: str, inputs: loads.LoadInputs,
     return rows
 
 
-def refusals(spark: SparkSession, root: str, inputs: loads.LoadInputs, mode: int) -> dict[str, int]:
+def refusals(spark: SparkSession, root: str, inputs: loads.LoadInputs, mode: int,
+             common: tuple[int, int, int] | None = None) -> dict[str, int]:
     """The refusing checks that fail for ``mode``, with their violation counts."""
-    return {c: n for c, n, refuse in validation_rows(spark, root, inputs, mode) if refuse}
+    return {c: n for c, n, refuse in validation_rows(spark, root, inputs, mode, common) if refuse}
 
 
 def load_validation_report(spark: SparkSession, root: str, mode: int = 1,

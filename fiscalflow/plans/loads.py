@@ -161,9 +161,15 @@ class LoadInputs:
                    gate_runs(ledger, archives, routine) if runs is None else runs, ledger)
 
 
-def run_history(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
-    """The ledger's runs, and those that loads have since appended to ``ledger_path``."""
+def run_history(spark: SparkSession, root: str, ledger_path: str | None = None,
+                planned: bool = False) -> DataFrame:
+    """The ledger's runs, and those that loads have since appended to ``ledger_path``.
+
+    With ``planned`` the runs of ``planned_runs``, which say what to load next, count as well.
+    """
     history = read_table(spark, root, "run_ledger").select(*ledger_ops.LEDGER_COLUMNS)
+    if planned:
+        history = history.unionByName(read_table(spark, root, "planned_runs").select(*ledger_ops.LEDGER_COLUMNS))
     if ledger_path and written(spark, ledger_path):
         history = history.unionByName(spark.read.parquet(ledger_path).select(*ledger_ops.LEDGER_COLUMNS))
     return history
@@ -337,17 +343,18 @@ def record_failure(spark: SparkSession, mode: int, run: Run | None, error: Excep
 
 
 def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF,
-              strict: bool = False, ledger_path: str | None = None) -> DataFrame:
+              strict: bool = False, ledger_path: str | None = None, planned: bool = False) -> DataFrame:
     """Run the load for one mode against the tables under ``root``; return the new target.
 
     The gate comes first: where it is closed, the target is returned as it is, and no batch is
     read. ``ledger_path`` is a lasting table of outcomes. Its rows count for the gate like those
     of ``run_ledger``, and this run's outcome is appended to it, also when an error ends the run.
 
-    With ``strict`` the pre-load checks run first; if any refusing check fails, the target is
-    left unchanged and a failed ledger row names the refused checks.
+    With ``planned`` the gate and the bounds may come from a planned run. With ``strict`` the
+    pre-load checks run first; if any refusing check fails, the target is left unchanged and a
+    failed ledger row names the refused checks.
     """
-    history = run_history(spark, root, ledger_path)
+    history = run_history(spark, root, ledger_path, planned)
     runs = gate_runs(history, read_table(spark, root, "archive_blobs").select("path"))
     if mode not in runs:
         return read_table(spark, root, "tax_totals").select(*TARGET_COLUMNS)

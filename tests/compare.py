@@ -19,6 +19,7 @@ TABLES = (
     "removal_keys",
     "run_ledger",
     "run_errors",
+    "planned_runs",
 )
 
 
