@@ -21,7 +21,10 @@ RULES = (
     ("com", "/de/", "block"),
 )
 DAMPING = 0.85
-ROUNDS = 12
+#: Propagation ends when no host's trust or distrust grows by more than this share of it.
+TOLERANCE = 1e-4
+#: Rounds of propagation between two writes of the hosts' state.
+ROUNDS_PER_WRITE = 3
 #: A host is blocked if its distrust is more than so many times its trust.
 BLOCK_RATIO = 2.0
 
@@ -56,8 +59,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != target AND source != ''").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after so many rounds of propagation.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` after propagation to every host that links lead to.
 
     ``seeds`` has the trust and distrust that each host starts from and is reset to. A host hands
     trust to those it links to and distrust to those that link to it, in proportion to the links.
@@ -72,18 +75,20 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
         "arcs",
     )
     reset = seeds.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"), (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-    state = seeds
-    if arcs.isEmpty():
-        return reset
-    for n in range(1, rounds + 1):
-        given = state.join(arcs, "host").select(
-            F.col("to").alias("host"),
-            F.when(F.col("forth"), F.col("trust") * F.col("share")).otherwise(0.0).alias("trust"),
-            F.when(F.col("forth"), 0.0).otherwise(F.col("distrust") * F.col("share")).alias("distrust"),
-        )
-        state = given.union(reset).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if n % 3 == 0:
-            state = materialize(state, "trust")
+    state, moving = reset, not arcs.isEmpty()
+    while moving:
+        # From the reset values on, both only grow, and a host reached for the first time grows by all it has.
+        before = state.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
+        for _ in range(ROUNDS_PER_WRITE):
+            given = state.join(arcs, "host").select(
+                F.col("to").alias("host"),
+                F.when(F.col("forth"), F.col("trust") * F.col("share")).otherwise(0.0).alias("trust"),
+                F.when(F.col("forth"), 0.0).otherwise(F.col("distrust") * F.col("share")).alias("distrust"),
+            )
+            state = given.union(reset).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        state = materialize(state, "trust")
+        grown = lambda name: F.col(name) - F.coalesce(f"old_{name}", F.lit(0.0)) > tolerance * F.col(name)
+        moving = not state.join(before, "host", "left").where(grown("trust") | grown("distrust")).isEmpty()
     return state
 
 
@@ -102,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
         .agg(counted("allow").alias("trust"), counted("block").alias("distrust")),
         "seeds",
     )
-    scores = materialize(spread(host_links(named), seeds), "trust")
+    scores = spread(host_links(named), seeds)
     bad = F.coalesce(F.col("distrust") > BLOCK_RATIO * F.col("trust"), F.lit(False))
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "found.rule",

@@ -100,6 +100,25 @@ def test_urls_take_the_longest_rule_and_else_the_links(spark):
     }
 
 
+def test_trust_and_distrust_spread_until_they_settle(spark):
+    hosts = [f"h{i}.net" for i in range(16)] + ["d.com", "good.org"]
+    links = [(i, i + 1) for i in range(16)] + [(17, 14), (14, 13)]
+    pages = [(a, f"http://{hosts[a]}/", f'<a href="http://{hosts[b]}/">') for a, b in links]
+    pages.append((16, "http://d.com/de/", None))
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    forth, seeds = np.zeros((18, 18)), np.zeros((18, 2))
+    for a, b in links:
+        forth[a, b] = 1
+    seeds[17, 0] = seeds[16, 1] = 1
+    settled = []
+    for arcs, seed in ((forth, seeds[:, 0]), (forth.T, seeds[:, 1])):
+        share = arcs / np.maximum(arcs.sum(1, keepdims=True), 1)
+        settled.append(np.linalg.solve(np.eye(18) - urls.DAMPING * share.T, (1 - urls.DAMPING) * seed))
+    for r in found:
+        np.testing.assert_allclose([r.trust, r.distrust], [settled[0][r.page_id], settled[1][r.page_id]], rtol=1e-3)
+    assert {r.page_id for r in found if r.verdict == "block"} >= set(range(12))
+
+
 def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(3000, 32)).astype(np.float32)
