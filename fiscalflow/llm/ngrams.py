@@ -1,7 +1,7 @@
-"""Language-model scores by an interpolated modified Kneser-Ney bigram model.
+"""Language-model scores by an interpolated modified Kneser-Ney model of any order from 2 on.
 
-Spark counts words and word pairs. The counts become sorted arrays of hashes in files of the shared
-folder, one pair of files for each range of hashes, and the workers that score texts map those
+Spark counts words and n-grams. The counts become sorted arrays of hashes in files of the shared
+folder, a few files for each range of hashes, and the workers that score texts map those
 files into memory, so a worker holds only the pages it reads. The shared folder therefore has to be
 mounted on the workers (a ``file:`` location).
 """
@@ -9,7 +9,7 @@ mounted on the workers (a ``file:`` location).
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlparse
@@ -23,14 +23,17 @@ from fiscalflow.llm.sampling import remainder
 from fiscalflow.llm.text import lower_ascii, words
 from fiscalflow.session import fresh_dir, read_table
 
+#: Words that the model looks at together: the scored one and those before it.
+ORDER = 2
 #: Hashes that stand for the start and the end of a text.
 START, END = np.uint64(1 << 32), np.uint64(2 << 32)
-HALF = np.uint64(32)
-LOW = np.uint64(0xFFFFFFFF)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens that a worker holds before it hands on their counts, and that it scores at once.
-FLUSH_TOKENS, SCORE_TOKENS = 4_000_000, 500_000
-WORD = np.dtype([("hash", "<u8"), ("count", "<u4"), ("total", "<u4"), ("backoff", "<f4"), ("before", "<u4")])
-BLOCK = "shard int, kind string, size long, hashes binary, counts binary"
+FLUSH_TOKENS, SCORE_TOKENS = 2_000_000, 500_000
+WORD = np.dtype([("hash", "<u8"), ("count", "<u4"), ("before", "<u4")])
+#: What follows a context: how often in all, and how many n-grams have a count of 1, 2, and 3 or more.
+CONTEXT = np.dtype([("hash", "<u8"), ("total", "<u4"), ("few", "<u4", 3)])
+BLOCK = "shard int, kind string, hashes binary, counts binary"
 SMOOTHING = 0.1
 
 
@@ -39,63 +42,76 @@ def hashed_words(text: Column) -> Column:
     return F.transform(words(lower_ascii(text)), lambda word: F.xxhash64(word))
 
 
-def _with_ends(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' hashes in one array, each text between START and END, and where each begins."""
+def _with_ends(rows: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' hashes in one array, each text after ``order - 1`` STARTs and before END, and where each begins."""
     lengths = np.diff(rows.offsets.to_numpy())
-    begins = np.cumsum(lengths + 2) - lengths - 2
-    flat = np.zeros(int((lengths + 2).sum()), np.uint64)
+    ends = np.cumsum(lengths + order)
+    begins = ends - lengths - order
+    flat = np.zeros(int((lengths + order).sum()), np.uint64)
     inner = np.ones(len(flat), bool)
-    inner[begins] = inner[begins + lengths + 1] = False
-    flat[begins], flat[begins + lengths + 1] = START, END
+    for n in range(order - 1):
+        flat[begins + n], inner[begins + n] = START, False
+    flat[ends - 1], inner[ends - 1] = END, False
     flat[inner] = rows.flatten().to_numpy().view(np.uint64)
     return flat, begins
 
 
-def _pairs(flat: np.ndarray) -> np.ndarray:
-    """Each token with the one before it, 32 bits of hash for either."""
-    return (flat[:-1] >> HALF << HALF) | (flat[1:] >> HALF)
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit hash of a context and the word after it."""
+    return context * FACTOR + word
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte by byte of equal weight, which Spark's codecs compress."""
-    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _grams(flat: np.ndarray, order: int) -> np.ndarray:
+    """A column for each token: hashes of the ``order - 1`` words before it, of one word less each, and its own.
 
+    Without its first row, a column is that of the n-gram without its first word.
+    """
+    before = np.r_[START, flat[:-1]]
+    rows = [before, flat]
+    for _ in range(order - 2):
+        rows.insert(0, _joined(np.r_[START, rows[0][:-1]], before))
+    return np.stack(rows)
 
-def _unpack(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
+def _keys(rows: np.ndarray, bits: int) -> np.ndarray:
+    """Hash of each n-gram, whose leading bits are those of its context."""
+    rest = np.uint64(64 - bits)
+    return (rows[0] >> rest << rest) | (_joined(rows[0], rows[-1]) >> np.uint64(bits))
 
-def _merged(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal hashes."""
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    every, amount = np.concatenate(hashes), np.concatenate(counts)
-    order = np.argsort(every, kind="stable")
-    every, amount = every[order], amount[order].astype(np.int64)
-    first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][: len(every)])
-    return every[first], np.add.reduceat(amount, first) if len(first) else amount
 
+def _pack(rows: np.ndarray) -> bytes:
+    """Hashes as differences, byte by byte of equal weight, which Spark's codecs compress."""
+    return b"".join(np.diff(row, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes() for row in rows)
 
-def _blocks(kind: str, hashes: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Cut sorted hashes by their leading bits."""
-    ends = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-    cuts = [(s, a, b) for s, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([s for s, _, _ in cuts], pa.int32()),
-            pa.array([kind] * len(cuts), pa.string()),
-            pa.array([int(b - a) for _, a, b in cuts], pa.int64()),
-            pa.array([_pack(hashes[a:b]) for _, a, b in cuts], pa.binary()),
-            pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in cuts], pa.binary()),
-        ],
-        ["shard", "kind", "size", "hashes", "counts"],
-    )
+
+def _unpack(data: bytes, width: int) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, 8, -1).transpose(0, 2, 1))
+    return np.cumsum(steps.view(np.uint64)[:, :, 0], axis=1, dtype=np.uint64)
+
+
+def _merged(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by context and word, and sum the counts of equal n-grams."""
+    if not len(counts):
+        return rows, counts.astype(np.int64)
+    order = np.lexsort((rows[-1], rows[0])) if len(rows) > 1 else np.argsort(rows[0])
+    context, word = rows[0][order], rows[-1][order]
+    first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
+    return rows[:, order[first]], np.add.reduceat(counts[order].astype(np.int64), first)
 
 
-def _gathered(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = [row for row in table.select(["kind", "hashes", "counts"]).to_pylist() if row["kind"] == kind]
-    return _merged([_unpack(r["hashes"]) for r in rows], [np.frombuffer(r["counts"], "<u4") for r in rows])
+def _blocks(kind: str, rows: np.ndarray, counts: np.ndarray, bits: int) -> list[dict]:
+    """Cut sorted n-grams by the leading bits of their context."""
+    ends = np.searchsorted(rows[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+    return [
+        {"shard": s, "kind": kind, "hashes": _pack(rows[:, a:b]), "counts": counts[a:b].astype("<u4").tobytes()}
+        for s, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a
+    ]
+
+
+def _gathered(table: list[dict], kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    found = [row for row in table if row["kind"] == kind]
+    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], width) for row in found)]
+    return _merged(np.concatenate(rows, 1), np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(row["counts"], "<u4") for row in found)]))
 
 
 def _save(path: str, rows: np.ndarray) -> None:
@@ -125,145 +141,142 @@ def discounts(n: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Totals of a model and the folder of its arrays; the arrays are mapped where they are used."""
 
     folder: str
     bits: int
+    order: int
     tokens: int
     vocabulary: int
+    #: Number of different word pairs, and share of the chances that is left for unknown words.
     pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
     word_rest: float
+    #: Discounts for n-grams of each length from 1 on.
+    discounts: list[np.ndarray]
 
     @cached_property
-    def files(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        name = lambda kind, s: f"{self.folder}/{kind}-{s}"
-        return [
-            (_load(name("words", s), WORD), _load(name("pairs", s), "<u8"), _load(name("counts", s), "<u4"))
-            for s in range(1 << self.bits)
-        ]
+    def files(self) -> dict[str, list[np.ndarray]]:
+        kinds = {"words": WORD}
+        for n in range(2, self.order + 1):
+            kinds |= {f"contexts{n}": CONTEXT, f"grams{n}": "<u8", f"counts{n}": "<u4"}
+        return {name: [_load(f"{self.folder}/{name}-{s}", kind) for s in range(1 << self.bits)] for name, kind in kinds.items()}
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "files"}
 
-    def _find(self, keys: np.ndarray, which: int) -> tuple[np.ndarray, ...]:
-        """Rows of the sorted arrays for ``keys``; zeros where a key is missing."""
+    def _find(self, keys: np.ndarray, held: str, wanted: str) -> np.ndarray:
+        """Rows of ``wanted`` where the sorted arrays ``held`` have ``keys``; zeros where a key is missing."""
         order = np.argsort(keys)
         ordered = keys[order]
         ends = np.searchsorted(ordered >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
-        found = np.zeros(len(keys), "<u4" if which else WORD)
-        for files, a, b in zip(self.files, ends, ends[1:], strict=False):
-            held = files[1] if which else files[0]["hash"]
-            if b > a and len(held):
-                at = np.minimum(np.searchsorted(held, ordered[a:b]), len(held) - 1)
-                hit = held[at] == ordered[a:b]
-                found[order[a:b][hit]] = (files[2] if which else files[0])[at[hit]]
+        found = np.zeros(len(keys), self.files[wanted][0].dtype)
+        for rows, values, a, b in zip(self.files[held], self.files[wanted], ends, ends[1:], strict=False):
+            if b > a and len(rows):
+                hashes = rows["hash"] if rows.dtype.names else rows
+                at = np.minimum(np.searchsorted(hashes, ordered[a:b]), len(hashes) - 1)
+                hit = hashes[at] == ordered[a:b]
+                found[order[a:b][hit]] = values[at[hit]]
         return found
 
     def score(self, rows: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability by smoothed words and by the model."""
-        flat, begins = _with_ends(rows)
-        word, pair = self._find(flat, 0), np.r_[np.zeros(1, "<u4"), self._find(_pairs(flat), 1)]
-        token = np.ones(len(flat), bool)
-        token[begins] = False
+        flat, begins = _with_ends(rows, self.order)
+        token = flat != START
+        word, grams = self._find(flat, "words", "words"), _grams(flat, self.order)
         known = (word["count"] > 0) & token
         base = np.log10((word["count"] + SMOOTHING) / (self.tokens + SMOOTHING * (self.vocabulary + 1)))
-        before = word["before"].astype(float)
-        lower = (before - self.word_discounts[np.minimum(word["before"], 3)]) / max(self.pairs, 1)
-        lower += self.word_rest / (self.vocabulary + 1)
-        total, rest = np.r_[0, word["total"][:-1]].astype(float), np.r_[0, word["backoff"][:-1]]
-        seen = (pair - self.pair_discounts[np.minimum(pair, 3)]) / np.maximum(total, 1)
-        chance = np.log10(np.where(total > 0, seen + rest * lower, lower))
+        chance = (word["before"] - self.discounts[0][np.minimum(word["before"], 3)]) / max(self.pairs, 1)
+        chance += self.word_rest / (self.vocabulary + 1)
+        for n, cut in enumerate(self.discounts[1:], 2):
+            own = grams[-n:]
+            context = self._find(own[0], f"contexts{n}", f"contexts{n}")
+            count = self._find(_keys(own, self.bits), f"grams{n}", f"counts{n}")
+            seen = count - cut[np.minimum(count, 3)] + context["few"] @ cut[1:] * chance
+            chance = np.where(context["total"] > 0, seen / np.maximum(context["total"], 1), chance)
         add = lambda x: np.add.reduceat(np.where(token, x, 0), begins)
-        return {"n_tokens": add(1), "n_known": add(known), "base_score": add(base), "score": add(chance)}
+        return {"n_tokens": add(1), "n_known": add(known), "base_score": add(base), "score": add(np.log10(chance))}
 
 
-def train_bigrams(texts: DataFrame) -> BigramModel:
-    """Count all words and word pairs of ``text`` and write the model's arrays.
+def train_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
+    """Count all words and n-grams of ``text`` up to ``order`` words and write the model's arrays.
 
-    There are as many files as the next power of two over ``spark.sql.shuffle.partitions``.
+    There are as many files of a kind as the next power of two over ``spark.sql.shuffle.partitions``.
     """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = texts.sparkSession
-    location = urlparse(fresh_dir(spark, "bigrams"))
+    location = urlparse(fresh_dir(spark, "ngrams"))
     if location.scheme not in ("", "file"):
         raise ValueError("the folder in spark.checkpoint.dir must be mounted on the workers")
     folder = location.path
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    block = pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("hashes", pa.binary()), ("counts", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flushed() -> Iterator[pa.RecordBatch]:
             flat = np.concatenate(held)
-            pairs = _pairs(flat)[flat[:-1] != END]
-            for kind, keys in (("word", flat), ("pair", pairs)):
-                yield _blocks(kind, *np.unique(keys, return_counts=True), bits)
+            held.clear()
+            rows = _grams(flat, order)[:, flat != START]
+            for kind, part in (("word", rows[-1:]), ("gram", rows)):
+                yield pa.RecordBatch.from_pylist(_blocks(kind, *_merged(part, np.ones(part.shape[1], "<u4")), bits), block)
 
         for batch in batches:
-            held.append(_with_ends(batch.column(0))[0])
+            held.append(_with_ends(batch.column(0), order)[0])
             size += len(held[-1])
             if size >= FLUSH_TOKENS:
                 yield from flushed()
-                held, size = [], 0
+                size = 0
         if size:
             yield from flushed()
 
-    def store(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        hashes, counts = _gathered(table, "word")
-        real = hashes != START
-        rows = np.zeros(len(hashes), WORD)
-        rows["hash"], rows["count"] = hashes, np.where(real, counts, 0)
-        pairs, amounts = _gathered(table, "pair")
-        _save(f"{folder}/first-{shard}", rows)
-        _save(f"{folder}/pairs-{shard}", pairs)
-        _save(f"{folder}/counts-{shard}", amounts.astype("<u4"))
-        return pa.table({"n": [[int(counts[real].sum()), int(real.sum()), len(pairs), *_histogram(amounts)]]})
+    def store(n: int) -> Callable[[pa.Table], pa.Table]:
+        """Write a shard's n-grams of ``n`` words, and count for each shorter one the words seen before it."""
+
+        def stored(table: pa.Table) -> pa.Table:
+            shard, given = table.column("shard")[0].as_py(), table.to_pylist()
+            words, amounts = _gathered(given, "word", 1)
+            rows, counts = _gathered(given, "gram", n)
+            sums = [int(counts.sum()), len(counts), *_histogram(counts)]
+            out = [row for row in given if row["kind"].isdigit()]
+            out.append({"shard": shard, "kind": str(n), "hashes": b"", "counts": np.array(sums, "<i8").tobytes()})
+            if n == 1:
+                known = np.zeros(len(amounts), WORD)
+                known["hash"], known["count"] = words[0], amounts
+                known["before"][np.searchsorted(words[0], rows[0])] = counts
+                _save(f"{folder}/words-{shard}", known)
+                sums = np.array([amounts.sum(), len(amounts), 0, 0, 0, 0], "<i8")
+                out.append({"shard": shard, "kind": "0", "hashes": b"", "counts": sums.tobytes()})
+                return pa.Table.from_pylist(out, block)
+            first = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]][: len(counts)])
+            contexts = np.zeros(len(first), CONTEXT)
+            if len(first):
+                contexts["hash"], contexts["total"] = rows[0][first], np.add.reduceat(counts, first)
+                for i in range(3):
+                    contexts["few"][:, i] = np.add.reduceat(np.minimum(counts, 3) == i + 1, first, dtype=np.int64)
+            keys = _keys(rows, bits)
+            by_key = np.argsort(keys)
+            _save(f"{folder}/contexts{n}-{shard}", contexts)
+            _save(f"{folder}/grams{n}-{shard}", keys[by_key])
+            _save(f"{folder}/counts{n}-{shard}", counts[by_key].astype("<u4"))
+            out += _blocks("word", words, amounts, bits)
+            out += _blocks("gram", *_merged(rows[1:], np.ones(len(counts), "<u4")), bits)
+            return pa.Table.from_pylist(out, block)
+
+        return stored
 
     counted = texts.select(hashed_words(F.col("text"))).mapInArrow(count, BLOCK)
-    stats = [row.n for row in counted.groupBy("shard").applyInArrow(store, "n array<long>").collect()]
-    tokens, vocabulary, n_pairs, *once = np.sum(stats, 0).tolist() if stats else [0] * 7
-    cut = discounts(once)
-
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.column(0).to_pylist():
-                # A word's pairs as second member; an empty block makes sure that each shard is finished.
-                seconds, counts = np.unique(_load(f"{folder}/pairs-{shard}", "<u8") << HALF, return_counts=True)
-                yield _blocks("before", seconds, counts, bits)
-                yield pa.RecordBatch.from_pylist(
-                    [{"shard": shard, "kind": "", "size": 0, "hashes": b"", "counts": b""}],
-                    pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("size", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary())]),
-                )
-
-    def finish(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        seconds, before = _gathered(table, "before")
-        rows = np.array(_load(f"{folder}/first-{shard}", WORD))
-        pairs, amounts = _load(f"{folder}/pairs-{shard}", "<u8"), _load(f"{folder}/counts-{shard}", "<u4")
-        if len(rows) and len(pairs):
-            first = np.flatnonzero(np.r_[True, pairs[1:] >> HALF != pairs[:-1] >> HALF])
-            total = np.add.reduceat(amounts.astype(np.int64), first)
-            rest = np.add.reduceat(cut[np.minimum(amounts, 3)], first) / total
-            own, known = rows["hash"] >> HALF, pairs[first] >> HALF
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            hit = known[at] == own
-            rows["total"][hit], rows["backoff"][hit] = total[at[hit]], rest[at[hit]]
-        if len(rows) and len(seconds):
-            at = np.minimum(np.searchsorted(seconds, rows["hash"] >> HALF << HALF), len(seconds) - 1)
-            hit = seconds[at] == rows["hash"] >> HALF << HALF
-            rows["before"][hit] = before[at[hit]]
-        _save(f"{folder}/words-{shard}", rows)
-        return pa.table({"n": [[*_histogram(before), len(before)]]})
-
-    shards = spark.range(0, 1 << bits, 1, min(1 << bits, 64)).select(F.col("id").cast("int"))
-    done = shards.mapInArrow(followed, BLOCK).groupBy("shard").applyInArrow(finish, "n array<long>").collect()
-    *few, kinds = np.sum([row.n for row in done], 0).tolist()
-    word_cut = discounts(few)
-    rest = float(word_cut[1:] @ [few[0], few[1], kinds - few[0] - few[1]]) / n_pairs if n_pairs else 1.0
-    return BigramModel(folder, bits, tokens, vocabulary, n_pairs, cut, word_cut, rest)
+    for n in range(order, 0, -1):
+        counted = counted.groupBy("shard").applyInArrow(store(n), BLOCK)
+    sums = np.zeros((order + 1, 6), np.int64)
+    for row in counted.select("kind", "counts").collect():
+        sums[int(row.kind)] += np.frombuffer(row.counts, "<i8")
+    cuts = [discounts(found[2:].tolist()) for found in sums[1:]]
+    pairs, kinds, once, twice = sums[1, :4].tolist()
+    rest = float(cuts[0][1:] @ [once, twice, kinds - once - twice]) / pairs if pairs else 1.0
+    return NgramModel(folder, bits, order, *sums[0, :2].tolist(), pairs, rest, cuts)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -275,7 +288,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
 
     A null text is an empty one: its only token is the end. Repeated rows are scored each.
@@ -297,7 +310,7 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every document by a model that saw no held-out document."""
     docs = read_table(spark, root, "documents")
     held_out = remainder("doc_id", 10) == 0
-    model = train_bigrams(docs.where(~held_out))
+    model = train_ngrams(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",

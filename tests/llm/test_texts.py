@@ -165,7 +165,7 @@ def test_toxicity_learns_a_pair_that_neither_word_shows_alone(spark):
 def test_bigram_model_is_a_distribution(spark, odd):
     texts = ["a b a b c", "a b", "c a", "b b b", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = ngrams.train_bigrams(docs)
+    model = ngrams.train_ngrams(docs, 2)
     assert (model.tokens, model.vocabulary) == (17, 4)
     # "q" stands for all unknown words. The chances of all texts up to some length stay under one.
     every = [" ".join(t) for n in range(7) for t in product("abcq", repeat=n)]
@@ -174,4 +174,17 @@ def test_bigram_model_is_a_distribution(spark, odd):
     scored = ngrams.score_texts(odd, model)
     assert scored.count() == odd.count()
     assert scored.where("doc_id = 0").first().n_tokens == 1
-    assert ngrams.score_texts(docs, ngrams.train_bigrams(docs.limit(0))).where("score <= 0").count() == 5
+    assert ngrams.score_texts(docs, ngrams.train_ngrams(docs.limit(0), 2)).where("score <= 0").count() == 5
+
+
+def test_words_whose_hashes_begin_alike_keep_their_own_counts(spark):
+    half = F.shiftrightunsigned(F.xxhash64("word"), 32)
+    made = spark.range(400_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    one, other = made.groupBy(half).agg(F.sort_array(F.collect_list("word")).alias("w")).where("size(w) > 1").first().w[:2]
+    scores = []
+    for a, b in (("left", "right"), (one, other)):
+        texts = [f"{a} x", f"{a} x", f"{b} y", f"x {a}", f"y {a}", f"{b} {b}"]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = ngrams.score_texts(docs, ngrams.train_ngrams(docs, 2)).orderBy("doc_id").collect()
+        scores.append([r.score for r in found])
+    assert scores[0] == pytest.approx(scores[1])
