@@ -24,7 +24,7 @@ from fiscalflow.llm.text import lower_ascii, words
 from fiscalflow.session import fresh_dir, read_table
 
 #: Words that the model looks at together: the scored one and those before it.
-ORDER = 2
+ORDER = 3
 #: Hashes that stand for the start and the end of a text.
 START, END = np.uint64(1 << 32), np.uint64(2 << 32)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -79,14 +79,35 @@ def _keys(rows: np.ndarray, bits: int) -> np.ndarray:
     return (rows[0] >> rest << rest) | (_joined(rows[0], rows[-1]) >> np.uint64(bits))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Byte by byte of equal weight, which Spark's codecs compress."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
 def _pack(rows: np.ndarray) -> bytes:
-    """Hashes as differences, byte by byte of equal weight, which Spark's codecs compress."""
-    return b"".join(np.diff(row, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes() for row in rows)
+    """For each row its different hashes, as differences, and which of them stands where."""
+    parts = []
+    for row in rows:
+        hashes, places = np.unique(row, return_inverse=True)
+        parts += [np.uint64(len(hashes)).tobytes(), _planes(np.diff(hashes, prepend=np.uint64(0))), _planes(places.astype("<u4"))]
+    return b"".join(parts)
+
+
+def _unpack(data: bytes, size: int, width: int) -> np.ndarray:
+    """``width`` rows of ``size`` hashes."""
+    rows, at = np.empty((width, size), np.uint64), 0
 
+    def taken(kind: str, n: int) -> np.ndarray:
+        nonlocal at
+        step = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, np.uint8, n * step, at).reshape(step, n)
+        at += n * step
+        return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, 8, -1).transpose(0, 2, 1))
-    return np.cumsum(steps.view(np.uint64)[:, :, 0], axis=1, dtype=np.uint64)
+    for row in rows:
+        hashes = np.cumsum(taken("<u8", int(taken("<u8", 1)[0])), dtype=np.uint64)
+        row[:] = hashes[taken("<u4", size)]
+    return rows
 
 
 def _merged(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +131,7 @@ def _blocks(kind: str, rows: np.ndarray, counts: np.ndarray, bits: int) -> list[
 
 def _gathered(table: list[dict], kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = [row for row in table if row["kind"] == kind]
-    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], width) for row in found)]
+    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], len(row["counts"]) // 4, width) for row in found)]
     return _merged(np.concatenate(rows, 1), np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(row["counts"], "<u4") for row in found)]))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -188,3 +189,49 @@ def test_words_whose_hashes_begin_alike_keep_their_own_counts(spark):
         found = ngrams.score_texts(docs, ngrams.train_ngrams(docs, 2)).orderBy("doc_id").collect()
         scores.append([r.score for r in found])
     assert scores[0] == pytest.approx(scores[1])
+
+
+def plain_chances(texts, order):
+    """Interpolated modified Kneser-Ney chance of a word after others, by dictionaries."""
+    padded = [["<"] * (order - 1) + text.split() + [">"] for text in texts]
+    counts = {order: Counter(tuple(t[i : i + order]) for t in padded for i in range(len(t) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    cuts = {n: ngrams.discounts([list(c.values()).count(k) for k in (1, 2, 3, 4)]) for n, c in counts.items()}
+    follow = defaultdict(list)
+    for c in counts.values():
+        for gram, count in c.items():
+            follow[gram[:-1]].append(count)
+
+    def chance(gram):
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / (len(counts[1]) + 1)
+        after, cut = follow[gram[:-1]], cuts[len(gram)]
+        if not after:
+            return lower
+        count = counts[len(gram)][gram]
+        return (count - cut[min(count, 3)] + sum(cut[min(k, 3)] for k in after) * lower) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_plain_model_of_the_same_order(spark, order):
+    texts = ["a b c a b d", "b a c a b c", "c a b c", "d d a b", "a b c", "b c d a"]
+    asked = [*texts, "a c b", "c a b d", "a q b c", "q", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = ngrams.train_ngrams(docs, order)
+    found = ngrams.score_texts(spark.createDataFrame(list(enumerate(asked)), docs.schema), model).orderBy("doc_id").collect()
+    chance = plain_chances(texts, order)
+    for text, row in zip(asked, found, strict=True):
+        padded = ["<"] * (order - 1) + text.split() + [">"]
+        grams = [tuple(padded[i : i + order]) for i in range(len(padded) - order + 1)]
+        assert 10**row.score == pytest.approx(np.prod([chance(gram) for gram in grams]), rel=1e-6)
+
+
+def test_default_model_tells_longer_word_orders_apart(spark):
+    # Both texts have the same word pairs.
+    texts = ["a b a c a", "a c a b a"]
+    docs = spark.createDataFrame([(0, texts[0]), (1, texts[0]), (2, texts[0])], "doc_id long, text string")
+    found = ngrams.score_texts(spark.createDataFrame(list(enumerate(texts)), docs.schema), ngrams.train_ngrams(docs))
+    scores = {row.doc_id: row.score for row in found.collect()}
+    assert scores[0] > scores[1] + 0.1
