@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.sampling import bounded_sample, remainder
+from fiscalflow.llm.sampling import remainder, sample_of_each
 from fiscalflow.session import read_table
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Most labelled texts that the network is trained on, and windows taken from each.
+#: Most labelled texts that the network is trained on, dealt over all languages, and windows taken from each.
 SAMPLE_TEXTS = 3000
 WINDOWS_PER_TEXT = 2
 UNKNOWN = "und"
@@ -117,7 +117,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_network(labelled: DataFrame) -> ByteNetwork | None:
-    """Train on at most ``SAMPLE_TEXTS`` rows of ``doc_id``, ``text`` and ``lang``.
+    """Train on at most ``SAMPLE_TEXTS`` rows of ``doc_id``, ``text`` and ``lang``, some of each language.
 
     Rows without a text or language are left out; None if no row remains.
     """
@@ -126,7 +126,7 @@ def train_network(labelled: DataFrame) -> ByteNetwork | None:
     size = WINDOW * WINDOWS_PER_TEXT
     start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - size)) + 1
     part = F.substring(F.col("text"), start.cast("int"), F.lit(size))
-    sample = bounded_sample(rows, "doc_id", SAMPLE_TEXTS).select("lang", part.alias("text")).collect()
+    sample = sample_of_each(rows.select("doc_id", "lang", part.alias("text")), "doc_id", "lang", SAMPLE_TEXTS).collect()
     if not sample:
         return None
     sample.sort(key=lambda row: (row.lang, row.text))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fiscalflow.llm import bpe, language, ngrams, rules, simhash, toxicity
+from fiscalflow.llm import bpe, language, ngrams, rules, sampling, simhash, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ledger string, f string"
@@ -150,6 +150,28 @@ def test_languages_are_told_apart_and_letterless_texts_are_unknown(spark):
     assert language.train_network(docs.limit(0)) is None
 
 
+def test_rare_languages_are_learned_too(spark):
+    # Made-up languages; the rare one has 1 in 4,000 texts.
+    made = F.when(F.col("doc_id") % 4000 == 17, "zz").when(F.col("doc_id") % 2 == 0, "xx").otherwise("yy")
+    text = F.when(F.col("lang") == "zz", "gup woddi ").when(F.col("lang") == "xx", "kra zok vik ").otherwise("lemo nalu sema ")
+    docs = spark.range(40_000).toDF("doc_id").withColumn("lang", made).withColumn("text", F.repeat(text, 20))
+    network = language.train_network(docs)
+    assert network.languages == ["xx", "yy", "zz"]
+    asked = spark.createDataFrame([("gup woddi " * 20,), ("kra zok vik " * 20,)], "text string")
+    found = asked.select(language.identify(F.col("text"), network).alias("x")).collect()
+    assert [r.x.lang_pred for r in found] == ["zz", "xx"]
+
+
+def test_samples_of_each_group_stay_within_their_size(spark):
+    assert sampling.shares({"a": 5, "b": 1000, "c": 2000}, 105) == {"a": 5, "b": 50, "c": 50}
+    rows = spark.range(9000).select("id", F.when(F.col("id") < 5, "a").when(F.col("id") % 3 == 0, "b").otherwise("c").alias("g"))
+    alike = rows.select(F.lit(None).cast("long").alias("id"), "g")
+    for table in (rows, alike):
+        found = sampling.sample_of_each(table, "id", "g", 105).groupBy("g").count().collect()
+        assert {r.g: r["count"] for r in found} == {"a": 5, "b": 50, "c": 50}
+    assert sampling.sample_of_each(rows.limit(0), "id", "g", 105).count() == 0
+
+
 def test_toxicity_learns_a_pair_that_neither_word_shows_alone(spark):
     words = ["rude", "group"]
     rows = []
