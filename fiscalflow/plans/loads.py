@@ -11,26 +11,31 @@ The scope it replaces depends on the mode and the run's bounds:
 * mode 4: the keys of the removal list;
 * any other mode: nothing, the batch is appended.
 
-The new target is ``(target - scope) UNION ALL batch``, written as a new table version before a
-ledger row records the outcome, so a failure never leaves a half-replaced target behind.
+The target becomes ``(target - scope) UNION ALL batch``. It is a lasting table partitioned by receipt
+month, of which a load rewrites only the months that lose or gain rows
+(:mod:`fiscalflow.sinks.months`). Every run, whatever its outcome, adds one row with its counts to a
+lasting ledger, and the next run's gate is judged by it. A load that stops while it changes the target
+is finished by the next one, or by :func:`finish_stopped_load`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.fieldmap import KEY_COLUMN, RECEIPT_TIME, TARGET_COLUMNS
-from fiscalflow.functions.text import error_text
+from fiscalflow.functions.text import QUOTE_FROM, QUOTE_TO
 from fiscalflow.operators import ledger as ledger_ops
 from fiscalflow.operators import scopes
 from fiscalflow.operators.bounds import BatchStats, observed_stats, stats_of
 from fiscalflow.plans import params
 from fiscalflow.plans.batch import typed_batch
 from fiscalflow.session import fresh_dir, materialize, read_table, table_path, written
+from fiscalflow.sinks.months import PARTITION, Change, MonthTable, Writer, count_by_month, in_months
 from fiscalflow.sources.staged import read_index, read_staged
 
 _DIGITS = re.compile(r"[0-9]+")
@@ -270,35 +275,6 @@ def run_load(inputs: LoadInputs, mode: int, target: DataFrame | None = None) ->
     return outcome_of(decision, inputs, target, before, deleted)
 
 
-def ledger_record(spark: SparkSession, outcome: Outcome, as_of, routine: int = params.ROUTINE,
-                  run_id: int | None = None) -> DataFrame:
-    """One ledger row recording a load's outcome (status 1 succeeded, 2 failed)."""
-    d = outcome.decision
-    ok = d.route != FAILED
-    run = d.run
-    ts = as_of if isinstance(as_of, str) else as_of.isoformat(sep=" ")
-    row = (
-        run_id,
-        ts,
-        routine,
-        d.mode,
-        ledger_ops.SUCCEEDED if ok else ledger_ops.FAILED,
-        5 if ok else 3,
-        run.initial if run else None,
-        run.final if run else None,
-        None if ok else d.error,
-    )
-    df = spark.createDataFrame(
-        [row],
-        "run_id bigint, run_ts string, cod_rotina bigint, tip_execucao int, sts_rotina int, "
-        "cod_estagio int, cod_chave_inicial string, cod_chave_final string, dsc_erro string",
-    )
-    df = df.withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
-    if not ok:
-        df = df.withColumn("dsc_erro", error_text(F.lit("carga_totais.log"), F.col("dsc_erro")))
-    return df
-
-
 def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     return spark.createDataFrame(
         [o.report_row() for o in outcomes],
@@ -307,26 +283,31 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     )
 
 
-def write_outcome(spark: SparkSession, outcome: Outcome, as_of, out_dir: str | None = None,
-                  run_id: int | None = None, ledger_path: str | None = None) -> DataFrame:
-    """Write the new target version, then record the run; return the target as it now stands.
+# --- the lasting target and ledger ----------------------------------------------------------------
 
-    The target is written to a new folder first; only after that succeeds are the ledger row
-    (to ``ledger_path``) and the counts appended. A decision that changes nothing writes no
-    target. A closed gate is reported with its counts but gets no ledger row, which would
-    become the mode's latest run and so decide its next gate.
-    """
-    out_dir = out_dir or fresh_dir(spark, "load")
-    result = outcome.target
-    if outcome.decision.appends:
-        outcome.target.select(*TARGET_COLUMNS).write.parquet(f"{out_dir}/target")
-        result = spark.read.parquet(f"{out_dir}/target")
-    if outcome.decision.gate_open:
-        ledger_record(spark, outcome, as_of, run_id=run_id).write.mode("append").parquet(
-            ledger_path or f"{out_dir}/run_ledger"
-        )
-    report_frame(spark, [outcome]).write.mode("append").parquet(f"{out_dir}/load_report")
-    return result
+RUN_SCHEMA = (
+    "run_id bigint, run_ts timestamp_ntz, cod_rotina bigint, tip_execucao int, sts_rotina int, cod_estagio int, "
+    "cod_chave_inicial string, cod_chave_final string, dsc_erro string, deleted bigint, inserted bigint"
+)
+LOG_NAME = "carga_totais.log"
+
+
+@dataclass(frozen=True)
+class Home:
+    """Where a target lasts from load to load: its table, and the ledger of its runs."""
+
+    table: MonthTable
+    ledger_path: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str | None = None) -> Home:
+        """The tables in ``folder``, or new ones in a fresh folder of the shared work folder."""
+        folder = (folder or fresh_dir(spark, "warehouse")).rstrip("/")
+        return cls(MonthTable(spark, f"{folder}/target"), f"{folder}/run_ledger")
+
+    def rows(self, first: DataFrame) -> DataFrame:
+        """The target's rows; ``first`` as long as no load has written the table."""
+        return self.table.rows() if self.table.exists() else first.select(*TARGET_COLUMNS)
 
 
 def next_run_id(ledger: DataFrame) -> int:
@@ -334,52 +315,165 @@ def next_run_id(ledger: DataFrame) -> int:
     return (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
 
 
-def record_failure(spark: SparkSession, mode: int, run: Run | None, error: Exception, as_of,
-                   run_id: int, ledger_path: str | None = None) -> None:
-    """Record a load that an error ended; the target stays as it was."""
-    decision = Decision(mode, True, FAILED, run, error=f"{type(error).__name__}: {error}")
-    failed = Outcome(decision, 0, 0, 0, 0, None)
-    write_outcome(spark, failed, as_of, run_id=run_id, ledger_path=ledger_path)
+def gates(ledger: DataFrame, archives: DataFrame) -> dict[int, Row]:
+    """Each mode's latest run of the load, with ``gate_open``; one row per mode."""
+    latest = ledger_ops.latest_runs(ledger.where(F.col("cod_rotina") == params.ROUTINE))
+    return {r["tip_execucao"]: r for r in ledger_ops.gate_decisions(latest, archives).collect()}
+
 
+def failure_text(error: object) -> str:
+    """The ledger's text for an error, with quotes swapped for look-alikes."""
+    return f"{LOG_NAME} - {str(error).translate(str.maketrans(QUOTE_FROM, QUOTE_TO))}"
 
-def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF,
-              strict: bool = False, ledger_path: str | None = None, planned: bool = False) -> DataFrame:
-    """Run the load for one mode against the tables under ``root``; return the new target.
 
-    The gate comes first: where it is closed, the target is returned as it is, and no batch is
-    read. ``ledger_path`` is a lasting table of outcomes. Its rows count for the gate like those
-    of ``run_ledger``, and this run's outcome is appended to it, also when an error ends the run.
+def append_runs(spark: SparkSession, ledger_path: str, rows: list[tuple]) -> None:
+    """Append rows in the order of ``RUN_SCHEMA`` to a ledger."""
+    spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
 
-    With ``planned`` the gate and the bounds may come from a planned run. With ``strict`` the
-    pre-load checks run first; if any refusing check fails, the target is left unchanged and a
-    failed ledger row names the refused checks.
+
+def run_row(run_id: int, mode: int, last: Row | None, outcome: str, at: dt.datetime, error: str | None = None,
+            deleted: int = 0, inserted: int = 0) -> tuple:
+    """The ledger row of a run that ended, which becomes its mode's latest run.
+
+    It keeps the bounds and the stage of the run before it, so that the next load covers the same
+    range. A closed gate keeps the status it was judged by. A mode that never ran gets stage 0,
+    which keeps its gate closed.
     """
-    history = run_history(spark, root, ledger_path, planned)
-    runs = gate_runs(history, read_table(spark, root, "archive_blobs").select("path"))
-    if mode not in runs:
-        return read_table(spark, root, "tax_totals").select(*TARGET_COLUMNS)
-    run_id = next_run_id(history)
-    try:
-        inputs = LoadInputs.from_tables(spark, root, as_of, ledger=history, runs=runs)
-        outcome = (_refusal(spark, root, inputs, mode) if strict else None) or run_load(inputs, mode)
-        return write_outcome(spark, outcome, as_of, run_id=run_id, ledger_path=ledger_path)
-    except Exception as error:
-        record_failure(spark, mode, runs[mode], error, as_of, run_id, ledger_path)
-        raise
-
-
-def _refusal(spark: SparkSession, root: str, inputs: LoadInputs, mode: int) -> Outcome | None:
-    """The failed outcome of a load that the pre-load checks refuse; None if they let it pass."""
+    status = {"loaded": ledger_ops.SUCCEEDED, "empty": ledger_ops.SUCCEEDED}.get(outcome, ledger_ops.FAILED)
+    if last is None:
+        return (run_id, at, params.ROUTINE, mode, status, 0, None, None, error, deleted, inserted)
+    kept = last["sts_rotina"] if outcome == "closed" else status
+    return (run_id, max(at, last["run_ts"]), params.ROUTINE, mode, kept, last["cod_estagio"],
+            last["cod_chave_inicial"], last["cod_chave_final"], error, deleted, inserted)
+
+
+def as_time(as_of: str | dt.datetime) -> dt.datetime:
+    return dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+
+
+def record_finished(home: Home, change: Change) -> None:
+    """Record the load whose change was finished after it had stopped, unless it did so itself."""
+    row = change.note.get("run")
+    if not row:
+        return
+    spark = home.table.spark
+    if written(spark, home.ledger_path):
+        if not spark.read.parquet(home.ledger_path).where(F.col("run_id") == row[0]).isEmpty():
+            return
+    append_runs(spark, home.ledger_path, [(row[0], dt.datetime.fromisoformat(row[1]), *row[2:])])
+
+
+def rows_in_scope(decision: Decision, target: DataFrame, removal_keys: DataFrame) -> DataFrame | None:
+    """The rows of a month-partitioned target that a decision deletes; None if it deletes none."""
+    if decision.route == KEY_LIST:
+        return scopes.key_list_scope(target, removal_keys)
+    pred = scope_predicate(decision)
+    if pred is None:
+        return None
+    if decision.route == TIME_WINDOW:
+        # The window's months leave out all other partitions.
+        pred &= F.col(PARTITION).between(decision.time_lo[:7], decision.time_hi[:7])
+    return target.where(pred)
+
+
+def load_into(home: Home, decision: Decision, inputs: LoadInputs, run: tuple) -> tuple[int, int]:
+    """Apply a decision to the lasting target and record ``run`` with the rows deleted and inserted.
+
+    The first load writes the table from the inputs' target. Later ones rewrite the months that lose
+    rows or receive some, and a load that deletes nothing only adds files.
+    """
+    inserted = inputs.stats.rows
+    ended = lambda deleted: (*run[:-2], deleted, inserted)
+    if not home.table.exists():
+        _, (deleted,) = count_scopes(inputs.target, [decision], inputs.removal_keys)
+        home.table.create(new_content(decision, inputs.target, inputs.batch, inputs.removal_keys)[0])
+        append_runs(home.table.spark, home.ledger_path, [ended(deleted)])
+        return deleted, inserted
+    with home.table.writer(f"run {run[0]}", lambda change: record_finished(home, change)) as writer:
+        deleted = replace_scope(writer, decision, inputs, ended)
+        append_runs(home.table.spark, home.ledger_path, [ended(deleted)])
+    return deleted, inserted
+
+
+def plan_scope(writer: Writer, decision: Decision, inputs: LoadInputs, ended) -> tuple[Change, int]:
+    """Write the affected months' new rows aside and note the change; also the number of deleted rows."""
+    current = writer.table.read()
+    scope = rows_in_scope(decision, current, inputs.removal_keys)
+    lost = {} if scope is None else count_by_month(scope)
+    months, deleted = {*lost, *count_by_month(inputs.batch)}, sum(lost.values())
+    run_id, at, *rest = ended(deleted)
+    note = {"run": [run_id, at.isoformat(sep=" "), *rest]}
+    if not lost:
+        return writer.plan(months, inputs.batch, note, adds=True), deleted
+    affected = current.where(in_months(months))
+    rows, _ = new_content(decision, affected, inputs.batch, inputs.removal_keys)
+    return writer.plan(months, rows, note), deleted
+
+
+def replace_scope(writer: Writer, decision: Decision, inputs: LoadInputs, ended) -> int:
+    """Replace a decision's scope with the batch; the number of deleted rows."""
+    change, deleted = plan_scope(writer, decision, inputs, ended)
+    writer.apply(change)
+    return deleted
+
+
+def finish_stopped_load(spark: SparkSession, home: Home, stale_after: float = 3600) -> DataFrame:
+    """Finish the load that stopped while it changed the target; return the target with its months.
+
+    The writer that stopped may hold the table still: its lock counts as dead after ``stale_after``
+    seconds. A younger one raises ``TableLocked``. Without a stopped load nothing changes.
+    """
+    home.table.release(stale_after)
+    with home.table.writer("recovery", lambda change: record_finished(home, change)):
+        pass
+    return home.table.read()
+
+
+def load_mode(spark: SparkSession, root: str, mode: int, as_of=params.AS_OF, strict: bool = False,
+              ledger_path: str | None = None, planned: bool = False, home: Home | None = None) -> DataFrame:
+    """Run the load for one mode against the tables under ``root``; return the target's rows.
+
+    ``home`` is the lasting target and ledger. While it has no target yet, ``tax_totals`` is the one to
+    load into. The ledger's rows count for the gate like those of ``run_ledger``, and this run's outcome
+    is added to them, also when the gate is closed or an error ends the run. ``ledger_path`` names
+    another ledger than the home's own.
+
+    The gate comes first: where it is closed, no batch is read. With ``planned`` the gate and the bounds
+    may come from a planned run. With ``strict`` the pre-load checks run before anything is written; if a
+    refusing check fails, the target is left unchanged and the ledger names the refused checks.
+    """
+    home = home or Home.of(spark)
+    home = replace(home, ledger_path=ledger_path or home.ledger_path)
+    history = run_history(spark, root, home.ledger_path, planned)
+    last = gates(history, read_table(spark, root, "archive_blobs").select("path")).get(mode)
+    row = lambda outcome, error=None: run_row(next_run_id(history), mode, last, outcome, as_time(as_of), error)
+    outcome, error = "closed", None
+    if last is not None and last["gate_open"]:
+        try:
+            inputs = LoadInputs.from_tables(spark, root, as_of, ledger=history, runs={mode: Run.of(last)})
+            decision = decide(mode, inputs.runs[mode], inputs.stats)
+            refused = _refusal(spark, root, inputs, mode) if strict else None
+            if refused or decision.route == FAILED:
+                outcome, error = "failed", failure_text(refused or decision.error)
+            elif decision.appends:
+                load_into(home, decision, inputs, row("loaded"))
+                return home.table.rows()
+            else:
+                outcome = "empty"
+        except Exception as problem:
+            text = failure_text(f"{type(problem).__name__}: {problem}")
+            append_runs(spark, home.ledger_path, [row("failed", text)])
+            raise
+    append_runs(spark, home.ledger_path, [row(outcome, error)])
+    return home.rows(read_table(spark, root, "tax_totals"))
+
+
+def _refusal(spark: SparkSession, root: str, inputs: LoadInputs, mode: int) -> str | None:
+    """Why the pre-load checks refuse a load; None if they let it pass."""
     from fiscalflow.plans.checks import refusals
 
     refused = refusals(spark, root, inputs, mode)
-    if not refused:
-        return None
-    decision = replace(
-        decide(mode, inputs.runs.get(mode), inputs.stats), route=FAILED,
-        error="load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()),
-    )
-    return Outcome(decision, 0, 0, 0, 0, inputs.target)
+    return "load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()) if refused else None
 
 
 def load_key_range(spark: SparkSession, root: str, mode: int = 2, as_of=params.AS_OF) -> DataFrame:
@@ -420,27 +514,38 @@ def load_run_report(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataF
 
 
 def scheduled_loads_in_sequence(spark: SparkSession, root: str, as_of=params.AS_OF,
-                                modes: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+                                modes: tuple[int, ...] = (1, 2, 3, 4), home: Home | None = None) -> DataFrame:
     """The daily schedule: modes 1 to 4 one after another, each on the previous result.
 
-    Each step writes its target version before the next one reads it, so every step scans a
-    materialized table instead of a growing chain of unions. The gate is judged on the
-    original ledger; a closed gate leaves the current target as it is and unwritten. A failed
-    run is recorded and stops the sequence.
+    The gates are judged on the ledger as it was before. Every mode gets a ledger row; a closed gate
+    leaves the target as it is, and a failed run stops the sequence.
     """
-    inputs = LoadInputs.from_tables(spark, root, as_of)
-    current = inputs.target
-    run_id = next_run_id(inputs.ledger)
+    home = home or Home.of(spark)
+    history = run_history(spark, root, home.ledger_path)
+    latest = gates(history, read_table(spark, root, "archive_blobs").select("path"))
+    runs = {mode: Run.of(row) for mode, row in latest.items() if row["gate_open"]}
+    first = read_table(spark, root, "tax_totals")
+    inputs, run_id = None, next_run_id(history)
     for step, mode in enumerate(modes):
+        row = lambda outcome, error=None: run_row(run_id + step, mode, latest.get(mode), outcome, as_time(as_of), error)
+        if mode not in runs:
+            append_runs(spark, home.ledger_path, [row("closed")])
+            continue
         try:
-            outcome = run_load(inputs, mode, current)
-            current = write_outcome(spark, outcome, as_of, run_id=run_id + step)
-        except Exception as error:
-            record_failure(spark, mode, inputs.runs.get(mode), error, as_of, run_id + step)
+            inputs = inputs or LoadInputs.from_tables(spark, root, as_of, ledger=history, runs=runs)
+            decision = decide(mode, runs[mode], inputs.stats)
+            if decision.appends:
+                load_into(home, decision, inputs, row("loaded"))
+                continue
+        except Exception as problem:
+            text = failure_text(f"{type(problem).__name__}: {problem}")
+            append_runs(spark, home.ledger_path, [row("failed", text)])
             raise
-        if outcome.decision.route == FAILED:
+        if decision.route == FAILED:
+            append_runs(spark, home.ledger_path, [row("failed", failure_text(decision.error))])
             break
-    return current
+        append_runs(spark, home.ledger_path, [row("empty")])
+    return home.rows(first)
 
 
 # --- the same loads in SQL -------------------------------------------------------------------------
@@ -561,5 +666,9 @@ def restart_load(spark: SparkSession, root: str, target: DataFrame, ledger: Data
     ).collect()
     if not mark or mark[0]["sts_rotina"] != ledger_ops.RESTART:
         raise ValueError(f"no restart mark for mode {mode} in the ledger")
-    outcome = run_load(inputs, mode)
-    return write_outcome(spark, outcome, as_of, out_dir, run_id=next_run_id(inputs.ledger))
+    decision = decide(mode, inputs.runs.get(mode), inputs.stats)
+    row = run_row(next_run_id(inputs.ledger), mode, mark[0], "loaded", as_time(as_of))
+    home = Home.of(spark, out_dir)
+    if decision.appends:
+        load_into(home, decision, inputs, row)
+    return home.rows(target)

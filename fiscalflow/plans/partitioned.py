@@ -1,105 +1,14 @@
-"""Loads into a Parquet target partitioned by receipt month, rewriting only what changes.
+"""A load into a month-partitioned target that is there already.
 
-A partition is affected when it holds a target row in the load's scope or receives a batch row.
-Only affected partitions are read (partition pruning on a literal month list), their new
-content is staged in the shared work folder first, and then each affected partition is
-overwritten from the staged copy (dynamic partition overwrite). Affected partitions left with
-no rows are overwritten with nothing. Partitions the load does not touch keep their files.
-The staged copy stays in the work folder after the ledger row records success, so an
-interrupted overwrite can be finished from it; one writer per table is assumed.
+The load rewrites only affected months: those that hold a row to delete or receive a row of the batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fiscalflow.fieldmap import RECEIPT_TIME, TARGET_COLUMNS, target_schema
-from fiscalflow.functions.text import month_text
 from fiscalflow.plans import loads, params
-from fiscalflow.session import fresh_dir, read_table
-
-PARTITION = "receipt_month"
-
-
-def with_month(df: DataFrame) -> DataFrame:
-    return df.select(*TARGET_COLUMNS, month_text(F.col(RECEIPT_TIME)).alias(PARTITION))
-
-
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """Read the partitioned target with its declared schema (the month stays text)."""
-    schema = target_schema().add(PARTITION, "string")
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_partitioned(target: DataFrame, path: str) -> None:
-    """Write a target as a folder partitioned by receipt month (null times in the null month)."""
-    with_month(target).write.partitionBy(PARTITION).parquet(path)
-
-
-def _in_months(months: list[str | None]) -> F.Column:
-    named = [m for m in months if m is not None]
-    cond = F.col(PARTITION).isin(named) if named else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(PARTITION).isNull()
-    return cond
-
-
-def _empty_partitions(spark: SparkSession, path: str, months: list[str | None]) -> None:
-    """Overwrite each listed partition with no rows (Spark removes its old files)."""
-    if not months:
-        return
-    name = f"fiscalflow_target_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in target_schema().fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}, {PARTITION} string) USING parquet "
-        f"PARTITIONED BY ({PARTITION}) LOCATION '{path}'"
-    )
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nothing = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target_schema().fields
-        )
-        for m in months:
-            spec = "NULL" if m is None else f"'{m}'"
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = {spec}) "
-                f"SELECT {nothing} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def load_into_partitioned(spark: SparkSession, path: str, inputs: loads.LoadInputs, mode: int,
-                          stage_dir: str) -> loads.Decision:
-    """Apply one mode's load to the partitioned target at ``path``."""
-    decision = loads.decide(mode, inputs.runs.get(mode), inputs.stats)
-    if not decision.appends:
-        return decision
-    table = read_partitioned(spark, path)
-    current = table.select(*TARGET_COLUMNS)
-    _, deleted = loads.new_content(decision, current, inputs.batch, inputs.removal_keys)
-    if deleted is not None and decision.route == loads.TIME_WINDOW:
-        # The window's months bound the partitions that can hold rows in scope.
-        deleted = table.where(
-            F.col(PARTITION).between(decision.time_lo[:7], decision.time_hi[:7])
-        ).select(*TARGET_COLUMNS).where(loads.scope_predicate(decision))
-    touched = with_month(inputs.batch).select(PARTITION)
-    if deleted is not None:
-        touched = touched.unionByName(with_month(deleted).select(PARTITION))
-    months = [r[0] for r in touched.distinct().collect()]
-    affected = table.where(_in_months(months)).select(*TARGET_COLUMNS)
-    content, _ = loads.new_content(decision, affected, inputs.batch, inputs.removal_keys)
-    with_month(content).write.partitionBy(PARTITION).parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
-    kept_months = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        PARTITION
-    ).parquet(path)
-    _empty_partitions(spark, path, [m for m in months if m not in kept_months])
-    return decision
+from fiscalflow.session import read_table
 
 
 def write_target_partitioned(spark: SparkSession, root: str, mode: int = 1, as_of=params.AS_OF,
@@ -109,17 +18,10 @@ def write_target_partitioned(spark: SparkSession, root: str, mode: int = 1, as_o
     The target folder is first written from ``tax_totals``; the load then rewrites only the
     affected months. Returns the rows read back from the folder, with their month.
     """
-    out_dir = out_dir or fresh_dir(spark, "partitioned_target")
-    path = f"{out_dir}/target"
-    write_partitioned(read_table(spark, root, "tax_totals"), path)
-    inputs = loads.LoadInputs.from_tables(spark, root, as_of)
-    decision = load_into_partitioned(spark, path, inputs, mode, f"{out_dir}/staged")
-    if decision.gate_open:
-        outcome = loads.Outcome(decision, inputs.stats.rows, 0, inputs.stats.rows, 0, inputs.batch)
-        loads.ledger_record(spark, outcome, as_of, run_id=loads.next_run_id(inputs.ledger)).write.mode(
-            "append"
-        ).parquet(f"{out_dir}/run_ledger")
-    return read_partitioned(spark, path)
+    home = loads.Home.of(spark, out_dir)
+    home.table.create(read_table(spark, root, "tax_totals"))
+    loads.load_mode(spark, root, mode, as_of, home=home)
+    return home.table.read()
 
 
 WRITE_TARGET_PARTITIONED_SQL = (

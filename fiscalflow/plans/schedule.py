@@ -7,13 +7,10 @@ stage of the run before it, so the next day's load covers the same range again.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.fieldmap import TARGET_COLUMNS
-from fiscalflow.operators import ledger as ops
 from fiscalflow.plans import checks, loads, params
 from fiscalflow.session import fresh_dir, read_table
 
@@ -29,65 +26,46 @@ SELECT * FROM {loads.load_sql(2)}
 """
 
 
-def gates(ledger: DataFrame, archives: DataFrame) -> dict[int, Row]:
-    """Each mode's latest run of the load, with ``gate_open``; one row per mode."""
-    latest = ops.latest_runs(ledger.where(F.col("cod_rotina") == params.ROUTINE))
-    return {r["tip_execucao"]: r for r in ops.gate_decisions(latest, archives).collect()}
-
-
-def record(spark: SparkSession, ledger_path: str, run_id: int, mode: int, last: Row | None, outcome: str,
-           at: dt.datetime, error: str | None = None) -> None:
-    """Append a run's outcome to the ledger as the mode's latest run.
-
-    A closed gate keeps the status it was judged by. A mode that never ran gets stage 0, which
-    keeps its gate closed.
-    """
-    status = {"loaded": ops.SUCCEEDED, "empty": ops.SUCCEEDED}.get(outcome, ops.FAILED)
-    if last is None:
-        row = (run_id, at, params.ROUTINE, mode, status, 0, None, None, error)
-    else:
-        kept = last["sts_rotina"] if outcome == "closed" else status
-        row = (run_id, max(at, last["run_ts"]), params.ROUTINE, mode, kept, last["cod_estagio"],
-               last["cod_chave_inicial"], last["cod_chave_final"], error)
-    schema = spark.read.parquet(ledger_path).select(*ops.LEDGER_COLUMNS).schema
-    spark.createDataFrame([row], schema).write.mode("append").parquet(ledger_path)
+def start_ledger(history: DataFrame, ledger_path: str) -> None:
+    """Write a new ledger that begins with ``history``, whose counts are not known."""
+    unknown = F.lit(None).cast("bigint")
+    history.select("*", unknown.alias("deleted"), unknown.alias("inserted")).write.parquet(ledger_path)
 
 
 def loads_by_day(spark: SparkSession, root: str, days: int = 2, modes: tuple[int, ...] = (1, 2, 3, 4),
                  as_of: str = params.AS_OF, out_dir: str | None = None) -> DataFrame:
     """Run the schedule on several days, each on the target and ledger that the last one left.
 
-    Returns one row per day and mode: whether the load ran, and its counts. Target versions and
-    the ledger stay under ``out_dir``. A failed load leaves the target as it was, and later
-    modes still run. The batch is computed once, when the first gate opens.
+    Returns one row per day and mode: whether the load ran, and its counts. The target and the
+    ledger stay under ``out_dir``. A failed load leaves the target as it was, and later modes
+    still run. The batch is computed once, when the first gate opens.
     """
-    out_dir = out_dir or fresh_dir(spark, "daily_loads")
-    ledger_path = f"{out_dir}/run_ledger"
-    loads.run_history(spark, root, planned=True).write.parquet(ledger_path)
+    home = loads.Home.of(spark, out_dir)
+    ledger_path = home.ledger_path
+    start_ledger(loads.run_history(spark, root, planned=True), ledger_path)
     archives = read_table(spark, root, "archive_blobs").select("path")
-    target = read_table(spark, root, "tax_totals").select(*TARGET_COLUMNS)
-    rows, inputs, report = target.count(), None, []
+    rows, inputs, report = read_table(spark, root, "tax_totals").count(), None, []
     for day in range(1, days + 1):
         ledger = spark.read.parquet(ledger_path)
-        latest, run_id = gates(ledger, archives), loads.next_run_id(ledger)
+        latest, run_id = loads.gates(ledger, archives), loads.next_run_id(ledger)
         at = dt.datetime.fromisoformat(as_of) + dt.timedelta(days=day - 1)
         for step, mode in enumerate(modes):
             last, outcome, deleted, inserted, error = latest.get(mode), "closed", 0, 0, None
+            row = lambda outcome, error=None: loads.run_row(run_id + step, mode, last, outcome, at, error)
             if last is not None and last["gate_open"]:
                 try:
                     inputs = inputs or loads.LoadInputs.from_tables(spark, root, as_of, ledger=ledger, runs={})
-                    load = loads.run_load(replace(inputs, runs={mode: loads.Run.of(last)}), mode, target)
-                    outcome, error = "empty", load.decision.error
-                    if load.decision.route == loads.FAILED:
+                    decision = loads.decide(mode, loads.Run.of(last), inputs.stats)
+                    outcome, error = "empty", decision.error
+                    if decision.route == loads.FAILED:
                         outcome = "failed"
-                    elif load.decision.appends:
-                        path = f"{out_dir}/target-{day}-{mode}"
-                        load.target.write.parquet(path)
-                        target, rows = spark.read.parquet(path), load.final_rows
-                        outcome, deleted, inserted = "loaded", load.deleted, load.inserted
+                    elif decision.appends:
+                        deleted, inserted = loads.load_into(home, decision, inputs, row("loaded"))
+                        outcome, rows = "loaded", rows - deleted + inserted
                 except Exception as problem:
                     outcome, error = "failed", f"{type(problem).__name__}: {problem}"
-            record(spark, ledger_path, run_id + step, mode, last, outcome, at, error)
+            if outcome != "loaded":
+                loads.append_runs(spark, ledger_path, [row(outcome, error)])
             report.append((day, mode, outcome, deleted, inserted, rows))
     return spark.createDataFrame(
         report, "day int, mode int, outcome string, deleted bigint, inserted bigint, final_rows bigint"
@@ -103,8 +81,8 @@ def strict_loads(spark: SparkSession, root: str, as_of: str = params.AS_OF, out_
     out_dir = out_dir or fresh_dir(spark, "strict_loads")
     ledger_path = f"{out_dir}/run_ledger"
     ledger = loads.run_history(spark, root)
-    ledger.write.parquet(ledger_path)
-    latest = gates(ledger, read_table(spark, root, "archive_blobs").select("path"))
+    start_ledger(ledger, ledger_path)
+    latest = loads.gates(ledger, read_table(spark, root, "archive_blobs").select("path"))
     runs = {mode: loads.Run.of(row) for mode, row in latest.items() if row["gate_open"]}
     inputs = loads.LoadInputs.from_tables(spark, root, as_of, ledger=ledger, runs=runs)
     decisions = [loads.decide(mode, runs.get(mode), inputs.stats) for mode in params.ALL_MODES]
@@ -126,6 +104,8 @@ def strict_loads(spark: SparkSession, root: str, as_of: str = params.AS_OF, out_
             load = loads.outcome_of(decision, inputs, inputs.target, before, gone)
             load.target.write.parquet(f"{out_dir}/target-{mode}")
             outcome, rows = "loaded", load.final_rows
-        record(spark, ledger_path, run_id + step, mode, latest.get(mode), outcome, at, error)
+        row = loads.run_row(run_id + step, mode, latest.get(mode), outcome, at, error, gone if outcome == "loaded" else 0,
+                            inputs.stats.rows if outcome == "loaded" else 0)
+        loads.append_runs(spark, ledger_path, [row])
         report.append((mode, outcome, refused, rows))
     return spark.createDataFrame(report, "mode int, outcome string, failed_checks string, final_rows bigint")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 from fiscalflow.plans import loads, partitioned
+from fiscalflow.sinks import months
+from fiscalflow.sinks.months import MonthTable
 from tests.compare import assert_same
 
 
 def _files(path):
     out = {}
     for d in sorted(os.listdir(path)):
-        if d.startswith(partitioned.PARTITION + "="):
+        if d.startswith(months.PARTITION + "="):
             out[d] = sorted(os.listdir(os.path.join(path, d)))
     return out
 
@@ -28,23 +30,25 @@ def test_untouched_partitions_keep_their_files(spark, sf001, tmp_path):
 
     path = str(tmp_path / "target")
     target = spark.read.parquet(os.path.join(sf001, "tax_totals.parquet"))
-    partitioned.write_partitioned(target, path)
+    home = loads.Home(MonthTable(spark, path), str(tmp_path / "ledger"))
+    home.table.create(target)
     before = _files(path)
     full = loads.LoadInputs.from_tables(spark, sf001)
     lo, hi = 100000000000100, 100000000000600
     batch = full.batch.where((F.col("ID_NF3E") > lo) & (F.col("ID_NF3E") <= hi))
     inputs = loads.LoadInputs(spark, full.target, batch, batch_stats(batch), full.removal_keys,
                               {2: loads.Run(1, str(lo), str(hi))}, full.ledger)
-    decision = partitioned.load_into_partitioned(spark, path, inputs, 2, str(tmp_path / "stage"))
+    decision = loads.decide(2, inputs.runs[2], inputs.stats)
+    loads.load_into(home, decision, inputs, loads.run_row(1, 2, None, "loaded", loads.as_time("2026-08-01 00:00:00")))
     assert decision.route == loads.KEY_RANGE
     after = _files(path)
     in_scope = target.where((F.col("ID_NF3E") > lo) & (F.col("ID_NF3E") <= hi))
     affected = {
-        r[0] for r in partitioned.with_month(batch.unionByName(in_scope.select(*batch.columns)))
-        .select(partitioned.PARTITION).distinct().collect()
+        r[0] for r in months.with_month(batch.unionByName(in_scope.select(*batch.columns)))
+        .select(months.PARTITION).distinct().collect()
     }
     affected_dirs = {
-        f"{partitioned.PARTITION}={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in affected
+        f"{months.PARTITION}={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in affected
     }
     for d in set(before) | set(after):
         if d not in affected_dirs:
@@ -52,7 +56,7 @@ def test_untouched_partitions_keep_their_files(spark, sf001, tmp_path):
     assert set(before) - affected_dirs
     want = target.where(~((F.col("ID_NF3E") > lo) & (F.col("ID_NF3E") <= hi))).unionByName(
         batch.select(*target.columns))
-    got = partitioned.read_partitioned(spark, path).drop(partitioned.PARTITION)
+    got = MonthTable(spark, path).read().drop(months.PARTITION)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
@@ -68,7 +72,7 @@ def test_emptied_partition_is_removed(spark, tmp_path):
         F.lit("2024-03-01 00:00:00").cast("timestamp_ntz").alias("DAT_ULT_ALTERACAO"),
         F.col("t").cast("timestamp_ntz").alias("DAT_RECEBIMENTO_ES"),
     ).select(*TARGET_COLUMNS)
-    partitioned.write_partitioned(target, path)
-    partitioned._empty_partitions(spark, path, ["2024-01"])
-    left = partitioned.read_partitioned(spark, path).collect()
+    MonthTable(spark, path).create(target)
+    months.empty_months(spark, path, ["2024-01"])
+    left = MonthTable(spark, path).read().collect()
     assert [r["ID_NF3E"] for r in left] == [2]

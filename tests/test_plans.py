@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from fiscalflow.plans import batch, documents, loads, partitioned, replacement
+from fiscalflow.plans import batch, documents, loads, replacement
+from fiscalflow.sinks.months import PARTITION, MonthTable
 
 
 def _plan(df) -> str:
@@ -52,9 +53,9 @@ def test_receipt_join_reads_two_index_columns(spark, sf001):
 
 
 def test_month_filter_prunes_partitions(spark, sf001, tmp_path):
-    path = str(tmp_path / "target")
-    partitioned.write_partitioned(spark.read.parquet(os.path.join(sf001, "tax_totals.parquet")), path)
-    df = partitioned.read_partitioned(spark, path).where(F.col(partitioned.PARTITION) == "2026-03")
+    table = MonthTable(spark, str(tmp_path / "target"))
+    table.create(spark.read.parquet(os.path.join(sf001, "tax_totals.parquet")))
+    df = table.read().where(F.col(PARTITION) == "2026-03")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(receipt_month" in plan
 
