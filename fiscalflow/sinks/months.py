@@ -202,12 +202,14 @@ class Writer:
             raise TableLocked(f"{self.table.path} was released to another writer")
         self.table._mark(self.number, "plan", json.dumps(asdict(change)))
 
-    def apply(self, change: Change) -> None:
+    def apply(self, change: Change, only: list[str | None] | None = None) -> None:
         """Make the noted rows all that the table holds in the change's months, or add them.
 
         All other months keep their files, and months whose rows are added keep theirs beside new ones.
+        With ``only`` it stops after these of the months.
         """
-        staged = self._staged(change)
+        months = change.months if only is None else only
+        staged = self._staged(change).where(in_months(months))
         ordered = staged.sortWithinPartitions(PARTITION, KEY_COLUMN).write.partitionBy(PARTITION)
         if change.adds:
             ordered.mode("append").parquet(self.table.path)
@@ -215,7 +217,7 @@ class Writer:
         filled = {row[0] for row in staged.select(PARTITION).distinct().collect()}
         if filled:
             ordered.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.table.path)
-        empty_months(self.spark, self.table.path, [month for month in change.months if month not in filled])
+        empty_months(self.spark, self.table.path, [month for month in months if month not in filled])
 
     def replace(self, months: Iterable[str | None], rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` all that the table holds in ``months``."""
