@@ -40,7 +40,12 @@ def typed_batch(staged_rows: DataFrame, index: DataFrame, as_of=params.AS_OF,
     amount) are appended there as flattened text; the typing then runs once and is shared by
     the quarantine and the batch.
     """
-    flat = flatten(staged_rows)
+    return typed_rows(flatten(staged_rows), index, as_of, quarantine_path, quarantine_mode)
+
+
+def typed_rows(flat: DataFrame, index: DataFrame, as_of=params.AS_OF, quarantine_path: str | None = None,
+               quarantine_mode: str = "append") -> DataFrame:
+    """:func:`typed_batch` from rows that are flattened already."""
     if quarantine_path is None:
         typed = conform(flat)
     else:

@@ -287,7 +287,7 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
 
 RUN_SCHEMA = (
     "run_id bigint, run_ts timestamp_ntz, cod_rotina bigint, tip_execucao int, sts_rotina int, cod_estagio int, "
-    "cod_chave_inicial string, cod_chave_final string, dsc_erro string, deleted bigint, inserted bigint"
+    "cod_chave_inicial string, cod_chave_final string, dsc_erro string, updated bigint, deleted bigint, inserted bigint"
 )
 LOG_NAME = "carga_totais.log"
 
@@ -341,10 +341,16 @@ def run_row(run_id: int, mode: int, last: Row | None, outcome: str, at: dt.datet
     """
     status = {"loaded": ledger_ops.SUCCEEDED, "empty": ledger_ops.SUCCEEDED}.get(outcome, ledger_ops.FAILED)
     if last is None:
-        return (run_id, at, params.ROUTINE, mode, status, 0, None, None, error, deleted, inserted)
+        return (run_id, at, params.ROUTINE, mode, status, 0, None, None, error, None, deleted, inserted)
     kept = last["sts_rotina"] if outcome == "closed" else status
     return (run_id, max(at, last["run_ts"]), params.ROUTINE, mode, kept, last["cod_estagio"],
-            last["cod_chave_inicial"], last["cod_chave_final"], error, deleted, inserted)
+            last["cod_chave_inicial"], last["cod_chave_final"], error, None, deleted, inserted)
+
+
+def job_row(run_id: int, mode: int, at: dt.datetime, initial: str | None = None, final: str | None = None,
+            updated: int | None = None, deleted: int = 0, inserted: int = 0) -> tuple:
+    """The ledger row of a succeeded run that no earlier run planned."""
+    return (run_id, at, params.ROUTINE, mode, ledger_ops.SUCCEEDED, 5, initial, final, None, updated, deleted, inserted)
 
 
 def as_time(as_of: str | dt.datetime) -> dt.datetime:
@@ -353,14 +359,19 @@ def as_time(as_of: str | dt.datetime) -> dt.datetime:
 
 def record_finished(home: Home, change: Change) -> None:
     """Record the load whose change was finished after it had stopped, unless it did so itself."""
-    row = change.note.get("run")
-    if not row:
+    runs = [(run_id, dt.datetime.fromisoformat(at), *rest) for run_id, at, *rest in change.note.get("runs", [])]
+    if not runs:
         return
     spark = home.table.spark
     if written(spark, home.ledger_path):
-        if not spark.read.parquet(home.ledger_path).where(F.col("run_id") == row[0]).isEmpty():
+        if not spark.read.parquet(home.ledger_path).where(F.col("run_id") == runs[0][0]).isEmpty():
             return
-    append_runs(spark, home.ledger_path, [(row[0], dt.datetime.fromisoformat(row[1]), *row[2:])])
+    append_runs(spark, home.ledger_path, runs)
+
+
+def noted(runs: list[tuple]) -> dict:
+    """Ledger rows as a change notes them, for whoever has to finish it."""
+    return {"runs": [[run_id, at.isoformat(sep=" "), *rest] for run_id, at, *rest in runs]}
 
 
 def rows_in_scope(decision: Decision, target: DataFrame, removal_keys: DataFrame) -> DataFrame | None:
@@ -401,8 +412,7 @@ def plan_scope(writer: Writer, decision: Decision, inputs: LoadInputs, ended) ->
     scope = rows_in_scope(decision, current, inputs.removal_keys)
     lost = {} if scope is None else count_by_month(scope)
     months, deleted = {*lost, *count_by_month(inputs.batch)}, sum(lost.values())
-    run_id, at, *rest = ended(deleted)
-    note = {"run": [run_id, at.isoformat(sep=" "), *rest]}
+    note = noted([ended(deleted)])
     if not lost:
         return writer.plan(months, inputs.batch, note, adds=True), deleted
     affected = current.where(in_months(months))

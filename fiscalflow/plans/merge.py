@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.fieldmap import AMOUNT_COLUMNS, KEY_COLUMN, RECEIPT_TIME, TARGET_COLUMNS
 from fiscalflow.functions.text import month_text
+from fiscalflow.operators import ledger as ledger_ops
 from fiscalflow.operators import scopes
-from fiscalflow.plans import params, sqlparts
+from fiscalflow.plans import loads, params, sqlparts
 from fiscalflow.plans.batch import typed_tax_totals
-from fiscalflow.session import fresh_dir, materialize, read_table
+from fiscalflow.session import materialize, read_table, written
+from fiscalflow.sinks.months import count_by_month, in_months
 
 # Order that decides which batch row of a key wins a merge: later receipt, then greater
 # amounts in column order; nulls rank lowest.
@@ -42,25 +44,22 @@ def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_tax_totals(spark: SparkSession, root: str, as_of=params.AS_OF,
-                      out_dir: str | None = None) -> DataFrame:
-    """Merge the batch into the target by key; write the merged table and its counts.
+                      home: loads.Home | None = None) -> DataFrame:
+    """Merge the batch into the lasting target by key, and record how many keys were new or updated.
 
     Rerunning with the same batch gives the same table, and batch keys are unique in it.
     """
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
-    target = read_table(spark, root, "tax_totals")
-    out_dir = out_dir or fresh_dir(spark, "upsert")
-    upsert(target, batch).write.parquet(f"{out_dir}/target")
-    bkeys = batch.select(F.col(KEY_COLUMN).alias("_k")).distinct()
-    tkeys = target.select(KEY_COLUMN).distinct().withColumn("_hit", F.lit(True))
-    counts = bkeys.join(tkeys, bkeys["_k"] == tkeys[KEY_COLUMN], "left").agg(
-        F.count_if(F.col("_hit").isNull()).alias("inserted"),
-        F.count_if(F.col("_hit").isNotNull()).alias("updated"),
-    )
-    counts.withColumn("run_ts", F.lit(str(as_of)).cast("timestamp_ntz")).write.mode(
-        "append"
-    ).parquet(f"{out_dir}/merge_counts")
-    return spark.read.parquet(f"{out_dir}/target")
+    home = home or loads.Home.of(spark)
+    history = loads.run_history(spark, root, home.ledger_path)
+    # The keys to replace are those of the winning rows, so the merge is a load by key list.
+    winners = materialize(pick_per_key(typed_tax_totals(spark, root, as_of)), "winners")
+    keys = winners.select(KEY_COLUMN)
+    target = home.rows(read_table(spark, root, "tax_totals"))
+    inputs = loads.LoadInputs.build(spark, target, winners, keys, history, None, runs={})
+    updated = keys.join(target.select(KEY_COLUMN), KEY_COLUMN, "left_semi").count()
+    run = loads.job_row(loads.next_run_id(history), params.INCREMENTAL, loads.as_time(as_of), updated=updated)
+    loads.load_into(home, loads.Decision(params.INCREMENTAL, True, loads.KEY_LIST), inputs, run)
+    return home.table.rows()
 
 
 _WIN_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in WIN_ORDER)
@@ -93,6 +92,11 @@ def month_windows(batch: DataFrame) -> list[tuple[str, str, str, int]]:
     ]
 
 
+def in_windows(windows: list[tuple[str, str, str, int]]) -> Column:
+    """Whether a row's receipt time lies in any of the windows, of which there must be one."""
+    return reduce(or_, [scopes.time_window(F.col(RECEIPT_TIME), lo, hi) for _, lo, hi, _ in windows])
+
+
 def backfill(target: DataFrame, batch: DataFrame,
              windows: list[tuple[str, str, str, int]]) -> DataFrame:
     """Apply one time-window replacement per month, in order, as a single pass.
@@ -102,38 +106,90 @@ def backfill(target: DataFrame, batch: DataFrame,
     of the windows once and appending every batch row. The windows are literal ranges, which
     the Parquet scan uses to skip row groups.
     """
-    if not windows:
-        return target.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS))
-    ts = F.col(RECEIPT_TIME)
-    inside = reduce(lambda a, b: a | b, [scopes.time_window(ts, lo, hi) for _, lo, hi, _ in windows])
-    kept = target.where(scopes.outside(inside))
+    kept = target.where(scopes.outside(in_windows(windows))) if windows else target
     return kept.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS))
 
 
-def backfill_by_month(spark: SparkSession, root: str, as_of=params.AS_OF,
-                      out_dir: str | None = None, progress_path: str | None = None) -> DataFrame:
-    """Historical reload month by month: one window replacement per receipt month.
+# Months that a backfill replaces at once; each of them has its own ledger row.
+MONTHS_AT_ONCE = 12
+
 
-    Months already recorded in ``progress_path`` (by an earlier, stopped run over the same
-    batch) are not recorded again; after the new target is written, one progress row per
-    processed month is appended.
+def backfill_runs(spark: SparkSession, home: loads.Home, at) -> tuple[int, dict[tuple, tuple]]:
+    """How often this backfill was started, and the months that it recorded, by their window.
+
+    Its ledger rows are those of historical mode with its load time. Each start is marked for restart,
+    so one that stops leaves the mode in that state.
     """
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
-    target = read_table(spark, root, "tax_totals")
+    if not written(spark, home.ledger_path):
+        return 0, {}
+    own = (F.col("tip_execucao") == params.HISTORICAL) & (F.col("run_ts") == F.lit(at))
+    starts, recorded = 0, {}
+    for row in spark.read.parquet(home.ledger_path).where(own).orderBy("run_id").collect():
+        if row["sts_rotina"] == ledger_ops.RESTART:
+            starts += 1
+        else:
+            recorded[row["cod_chave_inicial"], row["cod_chave_final"]] = (starts, row["deleted"], row["inserted"])
+    return starts, recorded
+
+
+def backfill_months(home: loads.Home, batch: DataFrame, history: DataFrame, as_of=params.AS_OF,
+                    limit: int | None = None) -> DataFrame:
+    """Replace each receipt month's window in the lasting target with the batch's rows of that month.
+
+    Months run in ascending order, then the rows without receipt time are added. Each is recorded in the
+    ledger, and a backfill with the same load time that is started again goes on with the first month that
+    is not. With ``limit`` it ends after so many months. Returns, per month so far, the ``attempt`` that
+    loaded it and its rows ``deleted`` and ``inserted``.
+    """
+    spark, at = batch.sparkSession, loads.as_time(as_of)
+    finished = lambda change: loads.record_finished(home, change)
+    # Months that were being overwritten when the last attempt stopped are finished first.
+    with home.table.writer("backfill", finished):
+        pass
+    starts, recorded = backfill_runs(spark, home, at)
+    run_id = loads.next_run_id(history)
+    if written(spark, home.ledger_path):
+        run_id = max(run_id, loads.next_run_id(spark.read.parquet(home.ledger_path)))
+    start = list(loads.job_row(run_id, params.HISTORICAL, at))
+    start[4], start[5] = ledger_ops.RESTART, 3
+    loads.append_runs(spark, home.ledger_path, [tuple(start)])
+
     windows = month_windows(batch)
-    out_dir = out_dir or fresh_dir(spark, "backfill")
-    backfill(target, batch, windows).write.parquet(f"{out_dir}/target")
-    progress_path = progress_path or f"{out_dir}/progress"
-    try:
-        done = {r["month"] for r in spark.read.parquet(progress_path).select("month").collect()}
-    except AnalysisException:
-        done = set()
-    todo = [w for w in windows if w[0] not in done]
-    if todo:
-        spark.createDataFrame(todo, "month string, lo string, hi string, rows bigint").write.mode(
-            "append"
-        ).parquet(progress_path)
-    return spark.read.parquet(f"{out_dir}/target")
+    todo = [window for window in windows if window[1:3] not in recorded][:limit]
+    for first in range(0, len(todo), MONTHS_AT_ONCE):
+        part = todo[first : first + MONTHS_AT_ONCE]
+        months = [month for month, *_ in part]
+        with home.table.writer("backfill", finished) as writer:
+            current = home.table.read().where(in_months(months))
+            lost = count_by_month(current.where(in_windows(part)))
+            runs = [
+                loads.job_row(run_id + 1 + first + n, params.HISTORICAL, at, lo, hi, None, lost.get(month, 0), rows)
+                for n, (month, lo, hi, rows) in enumerate(part)
+            ]
+            loaded = batch.where(month_text(F.col(RECEIPT_TIME)).isin(months))
+            writer.replace(months, backfill(current, loaded, part), loads.noted(runs))
+            loads.append_runs(spark, home.ledger_path, runs)
+    untimed = batch.where(F.col(RECEIPT_TIME).isNull())
+    count = 0 if limit is not None or (None, None) in recorded else untimed.count()
+    if count:
+        run = loads.job_row(run_id + 1 + len(todo), params.HISTORICAL, at, inserted=count)
+        with home.table.writer("backfill", finished) as writer:
+            writer.apply(writer.plan([None], untimed, loads.noted([run]), adds=True))
+            loads.append_runs(spark, home.ledger_path, [run])
+    _, recorded = backfill_runs(spark, home, at)
+    month_of = {(lo, hi): month for month, lo, hi, _ in windows} | {(None, None): None}
+    report = [(month_of[window], *found) for window, found in recorded.items() if window in month_of]
+    return spark.createDataFrame(report, "receipt_month string, attempt int, deleted bigint, inserted bigint")
+
+
+def backfill_by_month(spark: SparkSession, root: str, as_of=params.AS_OF, home: loads.Home | None = None) -> DataFrame:
+    """Historical reload month by month: one window replacement and one ledger row per receipt month."""
+    home = home or loads.Home.of(spark)
+    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
+    if not home.table.exists():
+        home.table.create(read_table(spark, root, "tax_totals"))
+    backfill_months(home, batch, loads.run_history(spark, root), as_of)
+    return home.table.rows()
 
 
 BACKFILL_BY_MONTH_SQL = f"""

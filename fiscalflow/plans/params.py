@@ -12,5 +12,6 @@ TIME_HI = "2026-03-31 23:59:59.999999"
 ROUTINE = 7
 # Execution modes: 1 incremental, 2 interval, 3 historical, 4 list; others are unknown.
 KEY_RANGE_MODES = (1, 2, 3)
+INCREMENTAL, INTERVAL, HISTORICAL = KEY_RANGE_MODES
 LIST_MODE = 4
 ALL_MODES = (0, 1, 2, 3, 4, 5)

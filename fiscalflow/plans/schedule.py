@@ -29,7 +29,7 @@ SELECT * FROM {loads.load_sql(2)}
 def start_ledger(history: DataFrame, ledger_path: str) -> None:
     """Write a new ledger that begins with ``history``, whose counts are not known."""
     unknown = F.lit(None).cast("bigint")
-    history.select("*", unknown.alias("deleted"), unknown.alias("inserted")).write.parquet(ledger_path)
+    history.select("*", *[unknown.alias(name) for name in ("updated", "deleted", "inserted")]).write.parquet(ledger_path)
 
 
 def loads_by_day(spark: SparkSession, root: str, days: int = 2, modes: tuple[int, ...] = (1, 2, 3, 4),

@@ -223,3 +223,41 @@ def test_missing_and_empty_texts_are_malformed(spark):
 def test_each_text_is_parsed_once(spark, sf0001):
     plan = documents.parse_invoice_xml(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml") == 1
+
+
+def test_rebuild_takes_each_invoice_from_all_documents(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fiscalflow.fieldmap import AMOUNT_COLUMNS
+    from fiscalflow.plans import batch
+    from fiscalflow.sources.staged import read_staged
+
+    latest = {}
+    path = os.path.join(sf0001, "source_xml.parquet")
+    for nsu, text, ts in duckdb.sql(f"SELECT nsu, xml, updated_at FROM read_parquet('{path}')").fetchall():
+        latest[nsu] = max(latest.get(nsu, (ts, False, "")), (ts, text is not None, text or ""))
+    docs = [text for _, _, text in _expected_members(sf0001)] + [text for _, _, text in latest.values()]
+    _staged_from_plain_parse(spark, docs, str(tmp_path / "parsed"))
+    rows = read_staged(spark, os.path.join(sf0001, "staged_invoices.parquet")).unionByName(
+        read_staged(spark, str(tmp_path / "parsed"))
+    )
+    order = lambda row: tuple((row[c] is not None, row[c] or 0) for c in AMOUNT_COLUMNS)
+    want = {}
+    for row in batch.typed_batch(rows, batch.receipts(spark, sf0001)).collect():
+        time = row["DAT_RECEBIMENTO_ES"]
+        place = ((time is not None, str(time)), order(row))
+        if row["ID_NF3E"] not in want or place > want[row["ID_NF3E"]][0]:
+            want[row["ID_NF3E"]] = (place, row)
+    found = documents.rebuild_target_from_documents(spark, sf0001, out_dir=str(tmp_path / "rebuilt"))
+    assert rows_of_spark(found) == rows_of_spark(spark.createDataFrame([row for _, row in want.values()], found.schema))
+    ledger = spark.read.parquet(str(tmp_path / "rebuilt" / "run_ledger")).collect()
+    assert [row["inserted"] for row in ledger] == [len(want)]
+    rejects = spark.read.parquet(str(tmp_path / "rebuilt" / "rejects"))
+    assert {row[0] for row in rejects.select("origin").distinct().collect()} <= {"archive", "source"}
+
+    # The order in which documents are read does not matter.
+    for name in ("staged_invoices", "archive_blobs", "source_xml", "receipt_index"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.orderBy(F.rand(8)).write.parquet(str(tmp_path / "shuffled" / f"{name}.parquet"))
+    os.symlink(os.path.join(sf0001, "run_ledger.parquet"), tmp_path / "shuffled" / "run_ledger.parquet")
+    assert rows_of_spark(documents.rebuild_target_from_documents(spark, str(tmp_path / "shuffled"))) == rows_of_spark(found)
