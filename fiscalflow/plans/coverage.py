@@ -45,10 +45,11 @@ def loads_over(ranges: DataFrame, loads: DataFrame) -> DataFrame:
     blocks, however many loads overlap.
     """
     sizes = F.explode(F.sequence(F.lit(0), F.lit(62))).alias("size")
-    # The keys from lo + 1 to hi, as the blocks from ``first`` on and before ``end``.
+    # Key k has place k - 1, so a load covers the places from lo on and before hi. The blocks that lie
+    # in it whole are those from ``first`` on and before ``end``.
     spans = loads.select("lo", "hi", "run_ts", sizes).select(
-        "size", "run_ts", F.expr("shiftright(lo, size) + 1").alias("first"),
-        F.expr("shiftright(hi, size) + if((hi & (shiftleft(1L, size) - 1)) = shiftleft(1L, size) - 1, 1, 0)").alias("end"),
+        "size", "run_ts", F.expr("shiftright(hi, size)").alias("end"),
+        F.expr("shiftright(lo, size) + if((lo & (shiftleft(1L, size) - 1)) = 0, 0, 1)").alias("first"),
     )
     odd = lambda name: F.col(name).bitwiseAND(1) == 1
     ends = F.array(F.when(odd("first"), F.col("first")), F.when(odd("end"), F.col("end") - 1))
@@ -56,7 +57,7 @@ def loads_over(ranges: DataFrame, loads: DataFrame) -> DataFrame:
     per_block = blocks.groupBy("size", "block").agg(F.count("*").alias("loads"), F.max("run_ts").alias("last_load"))
     points = ranges.where("key_to IS NOT NULL").select("key_to", sizes)
     return (
-        points.withColumn("block", F.expr("shiftright(key_to, size)"))
+        points.withColumn("block", F.expr("shiftright(key_to - 1, size)"))
         .join(per_block, ["size", "block"])
         .groupBy("key_to")
         .agg(F.sum("loads").alias("loads"), F.max("last_load").alias("last_load"))
@@ -97,17 +98,13 @@ def load_coverage(spark: SparkSession, root: str) -> DataFrame:
     received = read_table(spark, root, "receipt_index").select(F.col("COD_NSU").alias("key")).where("key IS NOT NULL").distinct()
     held = read_table(spark, root, "tax_totals").select(F.col(KEY_COLUMN).alias("key")).distinct().withColumn("held", F.lit(True))
     keys = received.join(held, "key", "left").select("key", F.col("held").isNull().alias("missing"))
-    counts = keys_by_range(keys, ranges)
-    over = loads_over(ranges, loads)
-    by_end = lambda other: ranges["key_to"].eqNullSafe(other["key_to"])
-    return (
-        ranges.join(over, by_end(over), "left")
-        .join(counts, by_end(counts), "left")
-        .select(
-            ranges["key_from"], ranges["key_to"], F.coalesce(over["loads"], F.lit(0)).cast("bigint").alias("loads"),
-            over["last_load"], F.coalesce(counts["n"], F.lit(0)).cast("bigint").alias("received_keys"),
-            F.coalesce(counts["missing"], F.lit(0)).cast("bigint").alias("missing_keys"),
-        )
+    counts = keys_by_range(keys, ranges).withColumnRenamed("key_to", "counted_to")
+    over = loads_over(ranges, loads).withColumnRenamed("key_to", "covered_to")
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    found = ranges.join(over, F.col("key_to") == F.col("covered_to"), "left")
+    return found.join(counts, F.col("key_to").eqNullSafe(F.col("counted_to")), "left").select(
+        "key_from", "key_to", number("loads").alias("loads"), "last_load", number("n").alias("received_keys"),
+        number("missing").alias("missing_keys"),
     )
 
 

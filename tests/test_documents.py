@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from fiscalflow.plans import documents
-from fiscalflow.sources import xml
+from fiscalflow.sources import archives, xml
 from tests import xml_plain as ref
 from tests.compare import assert_same, rows_of_spark
 
@@ -221,7 +221,8 @@ def test_missing_and_empty_texts_are_malformed(spark):
 
 
 def test_each_text_is_parsed_once(spark, sf0001):
-    plan = documents.parse_invoice_xml(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    texts = archives.expand_archives(documents.blobs(spark, sf0001))
+    plan = xml.flat_rows(xml.parse(texts), "archive")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml") == 1
 
 
@@ -261,3 +262,39 @@ def test_rebuild_takes_each_invoice_from_all_documents(spark, sf0001, tmp_path):
         table.orderBy(F.rand(8)).write.parquet(str(tmp_path / "shuffled" / f"{name}.parquet"))
     os.symlink(os.path.join(sf0001, "run_ledger.parquet"), tmp_path / "shuffled" / "run_ledger.parquet")
     assert rows_of_spark(documents.rebuild_target_from_documents(spark, str(tmp_path / "shuffled"))) == rows_of_spark(found)
+
+
+def test_only_texts_with_a_plain_end_skip_the_check(spark):
+    plain = ["<doc NSU='1'><a>x</a></doc>", "<?xml version='1.0'?>\n<doc NSU='1' ></doc> \r\n", "<a:doc></a:doc>"]
+    other = ["<doc></doc>x", "<doc></doc ><doc></doc>", "<doc></doc>x</doc>", "x<doc></doc>", "<doc/><doc></doc>", "<doc/>", "", None, "doc"]
+    rows = spark.createDataFrame([(text,) for text in plain + other], "xml string")
+    found = [row[0] for row in rows.select(xml.ends_with_root(rows["xml"])).collect()]
+    assert found == [True] * len(plain) + [False] * len(other)
+    reasons = [row.reason for row in xml.parse(rows).collect()]
+    assert reasons[:3] == [None, None, "no_key"]
+    assert reasons[3:8] == ["malformed"] * 5
+
+
+def test_members_come_one_at_a_time():
+    import io
+    import tarfile
+
+    import pyarrow as pa
+
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as archive:
+        for n in range(900):
+            info = tarfile.TarInfo(f"{n}.xml")
+            info.size = 50_000
+            archive.addfile(info, io.BytesIO(b"x" * info.size))
+    content = pa.py_buffer(packed.getvalue())
+    members = archives.Members(content)
+    name, data = next(iter(members))
+    assert name == "0.xml" and data.address == content.address + 512
+    before = pa.total_allocated_bytes()
+    batch = pa.RecordBatch.from_pydict({"path": ["a"], "content": pa.array([packed.getvalue()], pa.binary())})
+    sizes = []
+    for found in archives._expanded_batches(iter([batch]), summaries=True):
+        sizes.append(found.num_rows)
+        assert pa.total_allocated_bytes() - before < len(packed.getvalue()) + 4 * archives.OUT_BATCH_BYTES
+    assert sum(sizes) == 901 and max(sizes) < 200
