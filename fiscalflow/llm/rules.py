@@ -151,4 +151,6 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows whose text passes the policy, with the columns of ``docs``."""
-    return rule_ledger(docs).where(passes(policy)).select(*(F.col(f"`{name}`") for name in docs.columns))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    # The row travels as one column, so that none of its names can meet the ledger's.
+    return rule_ledger(docs.select(row.alias("row"), "text")).where(passes(policy)).select("row.*")
