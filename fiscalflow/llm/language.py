@@ -18,9 +18,8 @@ from fiscalflow.session import read_table
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Most labelled texts that the network is trained on, dealt over all languages, and windows taken from each.
+#: Most labelled texts that the network is trained on, dealt over all languages.
 SAMPLE_TEXTS = 3000
-WINDOWS_PER_TEXT = 2
 UNKNOWN = "und"
 KIND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 #: Windows that the network reads at once, and texts that are cut into windows at once.
@@ -82,12 +81,15 @@ class ByteNetwork:
             found.append(response.max(1))
         return np.maximum(np.concatenate(found, 1) + self.bias, 0)
 
-    def train(self, rows: np.ndarray, labels: np.ndarray, epochs: int = 4, batch: int = 64, rate: float = 0.01) -> None:
-        """Minimise cross-entropy with Adam; only the places that won the pooling get gradients."""
+    def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.01) -> None:
+        """Minimise cross-entropy with Adam; only the places that won the pooling get gradients.
+
+        Every window is seen once, and again until there were ``steps`` batches.
+        """
         draw = np.random.default_rng(1)
         weights = [*self.kernels, self.bias, self.dense, self.offset]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        for _ in range(epochs):
+        for _ in range(max(1, -(-steps * batch // len(rows)))):
             for chosen in np.array_split(draw.permutation(len(rows)), max(1, len(rows) // batch)):
                 x, n = rows[chosen], len(chosen)
                 hidden, places = self.pooled(x)
@@ -122,17 +124,13 @@ def train_network(labelled: DataFrame) -> ByteNetwork | None:
     Rows without a text or language are left out; None if no row remains.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    # Windows are cut from the sampled texts at places that the text's hash chooses.
-    size = WINDOW * WINDOWS_PER_TEXT
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - size)) + 1
-    part = F.substring(F.col("text"), start.cast("int"), F.lit(size))
-    sample = sample_of_each(rows.select("doc_id", "lang", part.alias("text")), "doc_id", "lang", SAMPLE_TEXTS).collect()
+    sample = sample_of_each(rows, "doc_id", "lang", SAMPLE_TEXTS).collect()
     if not sample:
         return None
     sample.sort(key=lambda row: (row.lang, row.text))
     network = ByteNetwork(sorted({row.lang for row in sample}))
     number = {lang: i for i, lang in enumerate(network.languages)}
-    cut = [(windows(row.text)[:WINDOWS_PER_TEXT], number[row.lang]) for row in sample]
+    cut = [(windows(row.text), number[row.lang]) for row in sample]
     network.train(np.concatenate([w for w, _ in cut]), np.repeat([n for _, n in cut], [len(w) for w, _ in cut]))
     return network
 
