@@ -30,9 +30,9 @@ START, END = np.uint64(1 << 32), np.uint64(2 << 32)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens that a worker holds before it hands on their counts, and that it scores at once.
 FLUSH_TOKENS, SCORE_TOKENS = 2_000_000, 500_000
-WORD = np.dtype([("hash", "<u8"), ("count", "<u4"), ("before", "<u4")])
+WORD = np.dtype([("hash", "<u8"), ("count", "<u8"), ("before", "<u8")])
 #: What follows a context: how often in all, and how many n-grams have a count of 1, 2, and 3 or more.
-CONTEXT = np.dtype([("hash", "<u8"), ("total", "<u4"), ("few", "<u4", 3)])
+CONTEXT = np.dtype([("hash", "<u8"), ("total", "<u8"), ("few", "<u4", 3)])
 BLOCK = "shard int, kind string, hashes binary, counts binary"
 SMOOTHING = 0.1
 
@@ -124,15 +124,15 @@ def _blocks(kind: str, rows: np.ndarray, counts: np.ndarray, bits: int) -> list[
     """Cut sorted n-grams by the leading bits of their context."""
     ends = np.searchsorted(rows[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
     return [
-        {"shard": s, "kind": kind, "hashes": _pack(rows[:, a:b]), "counts": counts[a:b].astype("<u4").tobytes()}
+        {"shard": s, "kind": kind, "hashes": _pack(rows[:, a:b]), "counts": counts[a:b].astype("<u8").tobytes()}
         for s, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a
     ]
 
 
 def _gathered(table: list[dict], kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = [row for row in table if row["kind"] == kind]
-    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], len(row["counts"]) // 4, width) for row in found)]
-    return _merged(np.concatenate(rows, 1), np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(row["counts"], "<u4") for row in found)]))
+    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], len(row["counts"]) // 8, width) for row in found)]
+    return _merged(np.concatenate(rows, 1), np.concatenate([np.zeros(0, "<u8"), *(np.frombuffer(row["counts"], "<u8") for row in found)]))
 
 
 def _save(path: str, rows: np.ndarray) -> None:
@@ -180,7 +180,7 @@ class NgramModel:
     def files(self) -> dict[str, list[np.ndarray]]:
         kinds = {"words": WORD}
         for n in range(2, self.order + 1):
-            kinds |= {f"contexts{n}": CONTEXT, f"grams{n}": "<u8", f"counts{n}": "<u4"}
+            kinds |= {f"contexts{n}": CONTEXT, f"grams{n}": "<u8", f"counts{n}": "<u8"}
         return {name: [_load(f"{self.folder}/{name}-{s}", kind) for s in range(1 << self.bits)] for name, kind in kinds.items()}
 
     def __getstate__(self) -> dict:
@@ -281,7 +281,7 @@ def train_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
             by_key = np.argsort(keys)
             _save(f"{folder}/contexts{n}-{shard}", contexts)
             _save(f"{folder}/grams{n}-{shard}", keys[by_key])
-            _save(f"{folder}/counts{n}-{shard}", counts[by_key].astype("<u4"))
+            _save(f"{folder}/counts{n}-{shard}", counts[by_key].astype("<u8"))
             out += _blocks("word", words, amounts, bits)
             out += _blocks("gram", *_merged(rows[1:], np.ones(len(counts), "<u4")), bits)
             return pa.Table.from_pylist(out, block)

@@ -257,3 +257,25 @@ def test_default_model_tells_longer_word_orders_apart(spark):
     found = ngrams.score_texts(spark.createDataFrame(list(enumerate(texts)), docs.schema), ngrams.train_ngrams(docs))
     scores = {row.doc_id: row.score for row in found.collect()}
     assert scores[0] > scores[1] + 0.1
+
+
+def test_a_column_named_like_the_ledger_is_kept(spark):
+    text = " ".join(f"word{n}" for n in range(80)) + "."
+    docs = spark.createDataFrame([(1, text, "own", "r")], "doc_id long, text string, ledger string, row string")
+    assert [tuple(row) for row in rules.keep_good(docs).collect()] == [(1, text, "own", "r")]
+
+
+def test_word_counts_above_32_bits_are_stored():
+    hashes, counts = np.array([[5, 1 << 63]], np.uint64), np.array([2**32 + 5, 2**40])
+    blocks = ngrams._blocks("word", hashes, counts, 1)
+    assert [int(ngrams._gathered([block], "word", 1)[1][0]) for block in blocks] == counts.tolist()
+    for kind, name in ((ngrams.WORD, "count"), (ngrams.CONTEXT, "total")):
+        held = np.zeros(1, kind)
+        held[name] = counts[1]
+        assert held[name][0] == counts[1]
+
+
+def test_fast_pooling_equals_plain_pooling():
+    network = language.ByteNetwork(["x", "y"])
+    rows = language.windows("naïve text " * 90)
+    assert np.allclose(network._fast_pooled(rows), network.pooled(rows)[0], atol=1e-5)
