@@ -104,11 +104,6 @@ def quarantine(flat: DataFrame) -> DataFrame:
     return keep_where(typed, "_bad").select(*flat.columns)
 
 
-def typable_rows(flat: DataFrame) -> DataFrame:
-    """Rows of ``flat`` that :func:`conform` keeps, with their text unchanged."""
-    return keep_where(with_typing(flat), OK).select(*flat.columns)
-
-
 def amount_failures(flat: DataFrame) -> DataFrame:
     """One row per (row, amount column) whose text cannot become money.
 

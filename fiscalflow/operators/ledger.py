@@ -163,8 +163,3 @@ def failure_rows(ledger: DataFrame, errors: DataFrame) -> DataFrame:
         F.col("_prev.cod_chave_final").alias("cod_chave_final"),
         F.col("dsc_erro"),
     )
-
-
-def record_failures(ledger: DataFrame, errors: DataFrame) -> DataFrame:
-    """The ledger with one appended row per caught failure."""
-    return ledger.select(*LEDGER_COLUMNS).unionByName(failure_rows(ledger, errors))

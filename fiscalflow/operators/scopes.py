@@ -54,8 +54,3 @@ def key_list_kept(target: DataFrame, keys: DataFrame) -> DataFrame:
     """Target rows whose key is not listed; a null in the list removes nothing (unlike NOT IN)."""
     listed = _listed(keys)
     return target.join(listed, target[KEY_COLUMN] == listed["_listed_key"], "left_anti")
-
-
-def split_by_keys(target: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(matched, kept)``: a semi-join and an anti-join against the removal list."""
-    return key_list_scope(target, keys), key_list_kept(target, keys)

@@ -117,11 +117,19 @@ ENRICH_WITH_RECEIPTS_SQL = (
 )
 
 
-def typed_tax_totals(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
-    """Flagship batch: typed totals and receipt time of every received, typable staged invoice."""
+def received_totals(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
+    """Typed totals and receipt time of every received, typable staged invoice, as a lazy plan."""
     return typed_batch(staged(spark, root), receipts(spark, root), as_of)
 
 
+def typed_tax_totals(spark: SparkSession, root: str, as_of=params.AS_OF, quarantine_path: str | None = None) -> DataFrame:
+    """Flagship batch: :func:`received_totals`, with the staged rows that cannot be typed set aside.
+
+    They go to ``quarantine_path``, or to a fresh folder of the shared work folder.
+    """
+    return typed_batch(staged(spark, root), receipts(spark, root), as_of, quarantine_path or fresh_dir(spark, "quarantine"))
+
+
 TYPED_TAX_TOTALS_SQL = f"SELECT * FROM {sqlparts.batch(params.AS_OF)}"
 
 
@@ -137,7 +145,7 @@ STAMP_LOAD_TIME_SQL = (
 
 def batch_bounds(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
     """Least and greatest receipt time of the batch, its rows and null times, in one pass."""
-    return bounds_frame(typed_tax_totals(spark, root, as_of))
+    return bounds_frame(received_totals(spark, root, as_of))
 
 
 BATCH_BOUNDS_SQL = (
@@ -152,7 +160,7 @@ def batch_has_rows(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFr
 
     ``limit(1)`` lets Spark stop scanning as soon as one joined row exists.
     """
-    batch = typed_tax_totals(spark, root, as_of)
+    batch = received_totals(spark, root, as_of)
     probe = batch.select(F.lit(1).alias("one")).limit(1)
     return probe.agg((F.count(F.lit(1)) > 0).alias("has_rows"))
 

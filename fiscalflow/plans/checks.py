@@ -144,13 +144,25 @@ def refusals(spark: SparkSession, root: str, inputs: loads.LoadInputs, mode: int
     return {c: n for c, n, refuse in validation_rows(spark, root, inputs, mode, common) if refuse}
 
 
-def load_validation_report(spark: SparkSession, root: str, mode: int = 1,
-                           as_of=params.AS_OF) -> DataFrame:
+def load_validation_report(spark: SparkSession, root: str, mode: int = 1, as_of=params.AS_OF,
+                           home: loads.Home | None = None) -> DataFrame:
     """Counts of every condition under which a careful load of ``mode`` refuses to write.
 
-    Quarantined rows and unmatched invoices are reported but do not refuse the load.
+    Quarantined rows and unmatched invoices are reported but do not refuse the load. A refusal is
+    recorded in the ledger of ``home`` as the mode's failed run.
     """
-    rows = validation_rows(spark, root, _inputs(spark, root, as_of), mode)
+    home = home or loads.Home.of(spark)
+    history = loads.run_history(spark, root, home.ledger_path)
+    archives = read_table(spark, root, "archive_blobs").select("path")
+    latest = loads.gates(history, archives)
+    runs = {m: loads.Run.of(row) for m, row in latest.items() if row["gate_open"]}
+    inputs = loads.LoadInputs.from_tables(spark, root, as_of, ledger=history, runs=runs)
+    rows = validation_rows(spark, root, inputs, mode)
+    refused = {check: count for check, count, refuse in rows if refuse}
+    if refused:
+        error = loads.failure_text(loads.refusal_text(refused))
+        run = loads.run_row(loads.next_run_id(history), mode, latest.get(mode), "failed", loads.as_time(as_of), error)
+        loads.append_runs(spark, home.ledger_path, [run])
     return spark.createDataFrame(rows, "check string, violations bigint, refuse boolean")
 
 
@@ -253,9 +265,9 @@ def reconcile(staged_rows: DataFrame, target: DataFrame) -> DataFrame:
 
 def reconcile_target_with_staged(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
     """Per key of the typed batch or the target: missing, extra, equal or different."""
-    from fiscalflow.plans.batch import typed_tax_totals
+    from fiscalflow.plans.batch import received_totals
 
-    return reconcile(typed_tax_totals(spark, root, as_of), read_table(spark, root, "tax_totals"))
+    return reconcile(received_totals(spark, root, as_of), read_table(spark, root, "tax_totals"))
 
 
 RECONCILE_TARGET_WITH_STAGED_SQL = f"""

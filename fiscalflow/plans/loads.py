@@ -483,7 +483,11 @@ def _refusal(spark: SparkSession, root: str, inputs: LoadInputs, mode: int) -> s
     from fiscalflow.plans.checks import refusals
 
     refused = refusals(spark, root, inputs, mode)
-    return "load refused: " + ", ".join(f"{k}={v}" for k, v in refused.items()) if refused else None
+    return refusal_text(refused) if refused else None
+
+
+def refusal_text(refused: dict[str, int]) -> str:
+    return "load refused: " + ", ".join(f"{check}={count}" for check, count in refused.items())
 
 
 def load_key_range(spark: SparkSession, root: str, mode: int = 2, as_of=params.AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ from fiscalflow.functions.text import month_text
 from fiscalflow.operators import ledger as ledger_ops
 from fiscalflow.operators import scopes
 from fiscalflow.plans import loads, params, sqlparts
-from fiscalflow.plans.batch import typed_tax_totals
+from fiscalflow.plans.batch import received_totals
 from fiscalflow.session import materialize, read_table, written
 from fiscalflow.sinks.months import count_by_month, in_months
 
@@ -52,7 +52,7 @@ def upsert_tax_totals(spark: SparkSession, root: str, as_of=params.AS_OF,
     home = home or loads.Home.of(spark)
     history = loads.run_history(spark, root, home.ledger_path)
     # The keys to replace are those of the winning rows, so the merge is a load by key list.
-    winners = materialize(pick_per_key(typed_tax_totals(spark, root, as_of)), "winners")
+    winners = materialize(pick_per_key(received_totals(spark, root, as_of)), "winners")
     keys = winners.select(KEY_COLUMN)
     target = home.rows(read_table(spark, root, "tax_totals"))
     inputs = loads.LoadInputs.build(spark, target, winners, keys, history, None, runs={})
@@ -185,7 +185,7 @@ def backfill_months(home: loads.Home, batch: DataFrame, history: DataFrame, as_o
 def backfill_by_month(spark: SparkSession, root: str, as_of=params.AS_OF, home: loads.Home | None = None) -> DataFrame:
     """Historical reload month by month: one window replacement and one ledger row per receipt month."""
     home = home or loads.Home.of(spark)
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
+    batch = materialize(received_totals(spark, root, as_of), "batch")
     if not home.table.exists():
         home.table.create(read_table(spark, root, "tax_totals"))
     backfill_months(home, batch, loads.run_history(spark, root), as_of)

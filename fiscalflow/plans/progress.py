@@ -12,7 +12,7 @@ from fiscalflow.functions.text import error_text
 from fiscalflow.operators.conform import OK, with_typing
 from fiscalflow.operators.flatten import flatten
 from fiscalflow.plans import merge, params, sqlparts
-from fiscalflow.plans.batch import receipts, staged, typed_tax_totals
+from fiscalflow.plans.batch import receipts, staged, received_totals
 from fiscalflow.plans.documents import parsed_members
 from fiscalflow.plans.ledger import ledger_table
 from fiscalflow.plans.reports import CNPJ_PATH, DEDUPE_TARGET_LATEST_SQL, SUM_TYPE, latest_per_key
@@ -73,7 +73,7 @@ def migration_control_totals(spark: SparkSession, root: str, as_of=params.AS_OF)
     Documents and target count once per key. Sums and differences cover the keys on both sides;
     document keys that the target lacks are counted apart.
     """
-    documents = merge.pick_per_key(typed_tax_totals(spark, root, as_of)).alias("d")
+    documents = merge.pick_per_key(received_totals(spark, root, as_of)).alias("d")
     target = latest_per_key(read_table(spark, root, "tax_totals")).alias("t")
     pairs = documents.join(target, F.col(f"d.{KEY_COLUMN}") == F.col(f"t.{KEY_COLUMN}"), "left")
     found = F.col(f"t.{KEY_COLUMN}").isNotNull()

@@ -9,7 +9,7 @@ from fiscalflow.fieldmap import KEY_COLUMN, RECEIPT_TIME
 from fiscalflow.operators import replace, scopes
 from fiscalflow.operators.bounds import batch_stats
 from fiscalflow.plans import params, sqlparts
-from fiscalflow.plans.batch import typed_tax_totals
+from fiscalflow.plans.batch import received_totals
 from fiscalflow.session import materialize, read_table
 
 
@@ -73,7 +73,7 @@ def deleted_count(spark: SparkSession, root: str, lo: int = params.KEY_LO, hi: i
     The removal list is reduced to distinct keys and left-joined, so each target row is seen
     once and flagged for all three scopes; the time window comes from the batch's bounds.
     """
-    stats = batch_stats(typed_tax_totals(spark, root, as_of))
+    stats = batch_stats(received_totals(spark, root, as_of))
     t = target(spark, root)
     listed = (
         removal_keys(spark, root)
@@ -116,7 +116,7 @@ SELECT 'key_list', count(*) FROM tax_totals t
 def replace_key_range(spark: SparkSession, root: str, lo: int = params.KEY_LO,
                       hi: int = params.KEY_HI, as_of=params.AS_OF) -> DataFrame:
     """Target without keys in ``(lo, hi]``, plus the batch; unchanged when the batch is empty."""
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
+    batch = materialize(received_totals(spark, root, as_of), "batch")
     stats = batch_stats(batch)
     return replace.replace_key_range(target(spark, root), batch, lo, hi, stats.has_rows)
 
@@ -136,7 +136,7 @@ SELECT * FROM {sqlparts.batch(params.AS_OF)}
 
 def replace_time_window(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
     """Target without rows inside the batch's receipt-time window, plus the batch."""
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
+    batch = materialize(received_totals(spark, root, as_of), "batch")
     stats = batch_stats(batch)
     return replace.replace_time_window(
         target(spark, root), batch, stats.lo_text, stats.hi_text, stats.has_rows
@@ -156,7 +156,7 @@ SELECT * FROM {sqlparts.batch(params.AS_OF)}
 
 def replace_key_list(spark: SparkSession, root: str, as_of=params.AS_OF) -> DataFrame:
     """Target without listed keys, plus the batch; an empty batch deletes nothing."""
-    batch = materialize(typed_tax_totals(spark, root, as_of), "batch")
+    batch = materialize(received_totals(spark, root, as_of), "batch")
     stats = batch_stats(batch)
     return replace.replace_key_list(
         target(spark, root), batch, removal_keys(spark, root), stats.has_rows

@@ -67,4 +67,5 @@ def heavy_hitters(values: DataFrame, share: float, error: float) -> DataFrame:
 def approx_heavy_issuers(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
     """Issuers sending at least ``share`` of all staged invoices, with approximate counts."""
     values = staged(spark, root).select(F.col("NF3eProc.NF3e.infNF3e.emit.CNPJ").alias("cnpj"))
-    return heavy_hitters(values, share, 0.005)
+    # A tenth of the share at most, so that small shares stay apart from the error.
+    return heavy_hitters(values, share, min(0.005, share / 10))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.fieldmap import RECEIPT_TIME
-from fiscalflow.streaming import run_available
+from fiscalflow.streaming import run_available, state_on_disk
 
 
 def _overwrite_to(path: str):
@@ -23,7 +23,7 @@ def update_receipt_counts(stream: DataFrame, out_dir: str) -> DataFrame:
     dropped for being late: rows per day, and distinct keys per day (a streaming de-duplication
     of ``(day, key)`` pairs, whose state is spread over tasks by the pair's hash, then a count).
     Each query's complete result (one row per day) replaces its output table after every
-    micro-batch; the state lives in the checkpoints, so a restart keeps the counts.
+    micro-batch; the state lives in RocksDB and the checkpoints, so a restart keeps the counts.
     """
     days = stream.select(F.to_date(F.col(RECEIPT_TIME)).alias("receipt_day"), "COD_NSU")
     rows = days.groupBy("receipt_day").agg(F.count(F.lit(1)).alias("receipts"))
@@ -34,11 +34,12 @@ def update_receipt_counts(stream: DataFrame, out_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("keys"))
     )
     for name, agg in (("receipts", rows), ("keys", keys)):
-        run_available(
-            agg.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-            .foreachBatch(_overwrite_to(f"{out_dir}/{name}"))
-        )
+        with state_on_disk(stream.sparkSession):
+            run_available(
+                agg.writeStream.outputMode("complete")
+                .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+                .foreachBatch(_overwrite_to(f"{out_dir}/{name}"))
+            )
     return read_receipt_counts(stream.sparkSession, out_dir)
 
 

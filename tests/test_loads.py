@@ -93,3 +93,25 @@ def test_load_decision_routes():
     assert loads.decide(0, run(1, "1", "2"), stats).route == loads.APPEND
     assert loads.decide(5, run(1, "1", "2"), stats).route == loads.APPEND
     assert loads.decide(1, run(1, "9" * 30, "9" * 31), stats).key_lo == 2**63 - 1
+
+
+def test_a_refusal_is_recorded(spark, sf0001, tmp_path):
+    from fiscalflow.plans import checks
+
+    home = loads.Home.of(spark, str(tmp_path / "home"))
+    report = checks.load_validation_report(spark, sf0001, 1, home=home).where("refuse").collect()
+    assert report
+    row = spark.read.parquet(home.ledger_path).first()
+    assert (row.tip_execucao, row.sts_rotina) == (1, 2)
+    assert all(f"{check.check}={check.violations}" in row.dsc_erro for check in report)
+
+
+def test_untypable_staged_rows_are_set_aside(spark, sf0001, tmp_path):
+    from fiscalflow.operators.conform import quarantine
+    from fiscalflow.operators.flatten import flatten
+    from fiscalflow.plans import batch
+    from tests.compare import rows_of_spark
+
+    batch.typed_tax_totals(spark, sf0001, quarantine_path=str(tmp_path / "aside"))
+    aside = rows_of_spark(spark.read.parquet(str(tmp_path / "aside")))
+    assert aside and aside == rows_of_spark(quarantine(flatten(batch.staged(spark, sf0001))))
