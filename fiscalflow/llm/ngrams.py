@@ -1,7 +1,8 @@
 """Language-model scores by an interpolated modified Kneser-Ney model of any order from 2 on.
 
-Spark counts words and n-grams. The counts become sorted arrays of hashes in files of the shared
-folder, a few files for each range of hashes, and the workers that score texts map those
+Spark first counts words and numbers them, frequent ones low, then counts n-grams as rows of word
+numbers, which take little room in a shuffle. The counts become sorted arrays of hashes in files of
+the shared folder, a few files for each range of hashes, and the workers that score texts map those
 files into memory, so a worker holds only the pages it reads. The shared folder therefore has to be
 mounted on the workers (a ``file:`` location).
 """
@@ -11,11 +12,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +26,14 @@ from fiscalflow.session import fresh_dir, read_table
 
 #: Words that the model looks at together: the scored one and those before it.
 ORDER = 3
-#: Hashes that stand for the start and the end of a text.
-START, END = np.uint64(1 << 32), np.uint64(2 << 32)
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Hashes that stand for the start and the end of a text, and the number of the start. Unknown words have number 0.
+START, END, START_NUMBER = np.uint64(1 << 32), np.uint64(2 << 32), np.uint64(1)
+FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 #: Tokens that a worker holds before it hands on their counts, and that it scores at once.
 FLUSH_TOKENS, SCORE_TOKENS = 2_000_000, 500_000
-WORD = np.dtype([("hash", "<u8"), ("count", "<u8"), ("before", "<u8")])
-#: What follows a context: how often in all, and how many n-grams have a count of 1, 2, and 3 or more.
-CONTEXT = np.dtype([("hash", "<u8"), ("total", "<u8"), ("few", "<u4", 3)])
-BLOCK = "shard int, kind string, hashes binary, counts binary"
+#: Packed n-grams of a shard, or for the n-grams of a length their sum, number, and how many have a count of 1 to 4.
+BLOCK = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), ("length", pa.int32()), ("sums", pa.list_(pa.int64()))])
+BLOCK_DDL = "shard int, grams binary, length int, sums array<long>"
 SMOOTHING = 0.1
 
 
@@ -56,102 +56,175 @@ def _with_ends(rows: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return flat, begins
 
 
-def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """64-bit hash of a context and the word after it."""
-    return context * FACTOR + word
+def _grams(numbers: np.ndarray, order: int) -> np.ndarray:
+    """A column for each token: the numbers of the ``order - 1`` words before it, and its own."""
+    padded = np.r_[np.full(order - 1, START_NUMBER), numbers]
+    return np.stack([padded[i : i + len(numbers)] for i in range(order)])
 
 
-def _grams(flat: np.ndarray, order: int) -> np.ndarray:
-    """A column for each token: hashes of the ``order - 1`` words before it, of one word less each, and its own.
-
-    Without its first row, a column is that of the n-gram without its first word.
-    """
-    before = np.r_[START, flat[:-1]]
-    rows = [before, flat]
-    for _ in range(order - 2):
-        rows.insert(0, _joined(np.r_[START, rows[0][:-1]], before))
-    return np.stack(rows)
+def _hash(rows: np.ndarray) -> np.ndarray:
+    """64-bit hash of each column."""
+    found = np.zeros(rows.shape[1], np.uint64)
+    for row in rows:
+        found = found ^ row
+        for factor in FACTORS:
+            found = (found + factor) * factor
+            found ^= found >> np.uint64(32)
+    return found
 
 
-def _keys(rows: np.ndarray, bits: int) -> np.ndarray:
-    """Hash of each n-gram, whose leading bits are those of its context."""
+def _keys(context: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """Hash of each n-gram, whose leading bits are those of its context's hash."""
     rest = np.uint64(64 - bits)
-    return (rows[0] >> rest << rest) | (_joined(rows[0], rows[-1]) >> np.uint64(bits))
-
+    return (context >> rest << rest) | (_hash(np.stack([context, word])) >> np.uint64(bits))
 
-def _planes(values: np.ndarray) -> bytes:
-    """Byte by byte of equal weight, which Spark's codecs compress."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _pack(rows: np.ndarray) -> bytes:
-    """For each row its different hashes, as differences, and which of them stands where."""
-    parts = []
-    for row in rows:
-        hashes, places = np.unique(row, return_inverse=True)
-        parts += [np.uint64(len(hashes)).tobytes(), _planes(np.diff(hashes, prepend=np.uint64(0))), _planes(places.astype("<u4"))]
-    return b"".join(parts)
 
+def _places(rows: np.ndarray, bits: int) -> np.ndarray:
+    """Sort keys that begin with the shard and keep n-grams with the same last word but one together."""
+    rest = np.uint64(64 - bits)
+    if len(rows) == 1:
+        return rows[0] << rest | rows[0] >> np.uint64(bits)
+    near = rows[-2] << np.uint64(40) >> np.uint64(bits)
+    return (_hash(rows[:-1]) >> rest << rest) | near | _hash(rows) >> np.uint64(24 + bits)
 
-def _unpack(data: bytes, size: int, width: int) -> np.ndarray:
-    """``width`` rows of ``size`` hashes."""
-    rows, at = np.empty((width, size), np.uint64), 0
 
-    def taken(kind: str, n: int) -> np.ndarray:
-        nonlocal at
-        step = np.dtype(kind).itemsize
-        planes = np.frombuffer(data, np.uint8, n * step, at).reshape(step, n)
-        at += n * step
-        return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+def _blocks(rows: np.ndarray, counts: np.ndarray, places: np.ndarray, bits: int) -> list[dict]:
+    """Sort n-grams by ``places``, add up equal neighbours and cut them by the leading bits."""
+    if not len(counts):
+        return []
+    order = np.argsort(places)
+    rows, places = rows[:, order], places[order]
+    first = np.flatnonzero(np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(0)])
+    rows, counts = rows[:, first], np.add.reduceat(counts[order].astype(np.uint64), first)
+    ends = np.searchsorted(places[first] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return [{"shard": s, "grams": _pack(rows[:, a:b], counts[a:b])} for s, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
 
-    for row in rows:
-        hashes = np.cumsum(taken("<u8", int(taken("<u8", 1)[0])), dtype=np.uint64)
-        row[:] = hashes[taken("<u4", size)]
-    return rows
 
+def _pack(rows: np.ndarray, counts: np.ndarray) -> bytes:
+    """N-grams and counts, bytes of equal weight together; the ordered row as differences."""
+    table = np.ascontiguousarray(np.vstack([rows, counts]))
+    near = max(0, len(rows) - 2)
+    table[near] = np.diff(table[near], prepend=np.uint64(0))
+    return zstandard.compress(table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).tobytes(), 3)
 
-def _merged(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by context and word, and sum the counts of equal n-grams."""
-    if not len(counts):
-        return rows, counts.astype(np.int64)
-    order = np.lexsort((rows[-1], rows[0])) if len(rows) > 1 else np.argsort(rows[0])
-    context, word = rows[0][order], rows[-1][order]
-    first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
-    return rows[:, order[first]], np.add.reduceat(counts[order].astype(np.int64), first)
 
+def _unpack(data: bytes, length: int) -> np.ndarray:
+    """``length`` rows of numbers and one of counts."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(length + 1, 8, -1)
+    table = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    near = max(0, length - 2)
+    table[near] = np.cumsum(table[near], dtype=np.uint64)
+    return table
 
-def _blocks(kind: str, rows: np.ndarray, counts: np.ndarray, bits: int) -> list[dict]:
-    """Cut sorted n-grams by the leading bits of their context."""
-    ends = np.searchsorted(rows[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-    return [
-        {"shard": s, "kind": kind, "hashes": _pack(rows[:, a:b]), "counts": counts[a:b].astype("<u8").tobytes()}
-        for s, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a
-    ]
 
+def _merged(blocks: list[dict], length: int, keys: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Different n-grams of all blocks by ascending key, their counts and their keys."""
+    parts = [_unpack(block["grams"], length) for block in blocks if block["grams"] is not None]
+    table = np.concatenate([np.zeros((length + 1, 0), np.uint64), *parts], 1)
+    found = keys(table[:-1])
+    order = np.argsort(found)
+    found = found[order]
+    first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+    counts = np.add.reduceat(table[-1][order], first) if len(first) else table[-1]
+    return table[:-1, order[first]], counts, found[first]
 
-def _gathered(table: list[dict], kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    found = [row for row in table if row["kind"] == kind]
-    rows = [np.zeros((width, 0), np.uint64), *(_unpack(row["hashes"], len(row["counts"]) // 8, width) for row in found)]
-    return _merged(np.concatenate(rows, 1), np.concatenate([np.zeros(0, "<u8"), *(np.frombuffer(row["counts"], "<u8") for row in found)]))
 
+def _sums(counts: np.ndarray) -> list[int]:
+    return [int(counts.sum()), len(counts), *(int((counts == n).sum()) for n in (1, 2, 3, 4))]
 
-def _save(path: str, rows: np.ndarray) -> None:
-    """Write in one step, so that a repeated task replaces a file by an equal one."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    part = f"{path}.{os.getpid()}"
-    rows.tofile(part)
-    os.replace(part, path)
 
+class HashArrays:
+    """Sorted arrays of a model in a folder, one set for each shard, mapped into memory where they are read."""
 
-def _load(path: str, kind: np.dtype | str) -> np.ndarray:
-    if not os.path.exists(path) or not os.path.getsize(path):
-        return np.zeros(0, kind)
-    return np.memmap(path, kind, "r")
+    def __init__(self, folder: str, bits: int) -> None:
+        self.folder, self.bits, self.mapped = folder, bits, {}
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"mapped": {}}
+
+    def save(self, name: str, shard: int, values: np.ndarray) -> None:
+        """Write in one step, so that a repeated task replaces a file by an equal one; numbers take the least bytes they need."""
+        os.makedirs(self.folder, exist_ok=True)
+        path = f"{self.folder}/{name}-{shard}.npy"
+        part = f"{path}.{os.getpid()}"
+        with open(part, "wb") as file:
+            np.save(file, values.astype(np.min_scalar_type(values.max())))
+        os.replace(part, path)
+
+    def get(self, name: str, shard: int) -> np.ndarray | None:
+        """An array, or None where the shard has nothing."""
+        path = f"{self.folder}/{name}-{shard}.npy"
+        if path not in self.mapped:
+            self.mapped[path] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+        return self.mapped[path]
+
+    def _asked(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard the places of its hashes, and the hashes in order."""
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        ends = np.searchsorted(ordered >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
+        for shard, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
+            if b > a:
+                yield shard, order[a:b], ordered[a:b]
+
+    def save_words(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Words by ascending hash, with their counts and their ranks by count."""
+        ranks = np.empty(len(counts), np.uint64)
+        ranks[np.argsort(counts.max() - counts, kind="stable")] = np.arange(len(counts))
+        for name, values in (("hashes", hashes), ("counts", counts), ("ranks", ranks)):
+            self.save(name, shard, values)
+
+    def words(self, hashes: np.ndarray, *names: str) -> list[np.ndarray]:
+        """The number of each word (0: unknown), and what the arrays ``names`` hold for it."""
+        found = [np.zeros(len(hashes), np.uint64) for _ in ("ranks", *names)]
+        for shard, places, asked in self._asked(hashes):
+            held = self.get("hashes", shard)
+            if held is not None:
+                at = np.minimum(np.searchsorted(held, asked), len(held) - 1)
+                hit = held[at] == asked
+                for values, name in zip(found, ("ranks", *names), strict=True):
+                    values[places[hit]] = self.get(name, shard)[at[hit]]
+                found[0][places[hit]] = found[0][places[hit]] + np.uint64(1) << np.uint64(self.bits) | np.uint64(shard)
+        found[0][hashes == START] = START_NUMBER
+        return found
 
-def _histogram(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+    def save_table(self, name: str, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
+        """Ascending keys of one shard with a row of values each; equal rows are stored once.
+
+        The leading bits of a key are given by its place: the keys lie in about a sixteenth to an eighth as many
+        buckets, and the 32 bits after those of the bucket are stored. So an unknown key is taken for a known one
+        in under 4 of 10^9 cases, whatever the size of the table.
+        """
+        _, first, codes = np.unique(_hash(values.T), return_index=True, return_inverse=True)
+        depth = np.uint64(max(1, len(keys).bit_length() - 4))
+        keys = keys << np.uint64(self.bits)
+        buckets = np.arange(1 << int(depth), dtype=np.uint64) << np.uint64(64) - depth
+        self.save(f"{name}-starts", shard, np.r_[np.searchsorted(keys, buckets), len(keys)])
+        self.save(f"{name}-keys", shard, keys << depth >> np.uint64(32))
+        self.save(f"{name}-codes", shard, codes)
+        self.save(f"{name}-values", shard, values[first])
+
+    def find(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
+        """Rows of ``width`` values for ``keys``; zeros where a key is missing."""
+        found = np.zeros((len(keys), width), np.uint64)
+        for shard, places, asked in self._asked(keys):
+            starts = self.get(f"{name}-starts", shard)
+            if starts is None:
+                continue
+            held = self.get(f"{name}-keys", shard)
+            depth = np.uint64((len(starts) - 1).bit_length() - 1)
+            asked = asked << np.uint64(self.bits)
+            bucket = (asked >> np.uint64(64) - depth).astype(np.int64)
+            asked = asked << depth >> np.uint64(32)
+            low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+            high = end
+            for _ in range(int((high - low).max()).bit_length()):
+                middle = (low + high) // 2
+                under = (low < high) & (held[np.minimum(middle, len(held) - 1)] < asked)
+                low, high = np.where(under, middle + 1, low), np.where(under, high, middle)
+            hit = (low < end) & (held[np.minimum(low, len(held) - 1)] == asked)
+            found[places[hit]] = self.get(f"{name}-values", shard)[self.get(f"{name}-codes", shard)[low[hit]]]
+        return found
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -163,10 +236,9 @@ def discounts(n: list[int]) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """Totals of a model and the folder of its arrays; the arrays are mapped where they are used."""
+    """Totals of a model and its arrays."""
 
-    folder: str
-    bits: int
+    arrays: HashArrays
     order: int
     tokens: int
     vocabulary: int
@@ -176,49 +248,57 @@ class NgramModel:
     #: Discounts for n-grams of each length from 1 on.
     discounts: list[np.ndarray]
 
-    @cached_property
-    def files(self) -> dict[str, list[np.ndarray]]:
-        kinds = {"words": WORD}
-        for n in range(2, self.order + 1):
-            kinds |= {f"contexts{n}": CONTEXT, f"grams{n}": "<u8", f"counts{n}": "<u8"}
-        return {name: [_load(f"{self.folder}/{name}-{s}", kind) for s in range(1 << self.bits)] for name, kind in kinds.items()}
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "files"}
-
-    def _find(self, keys: np.ndarray, held: str, wanted: str) -> np.ndarray:
-        """Rows of ``wanted`` where the sorted arrays ``held`` have ``keys``; zeros where a key is missing."""
-        order = np.argsort(keys)
-        ordered = keys[order]
-        ends = np.searchsorted(ordered >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
-        found = np.zeros(len(keys), self.files[wanted][0].dtype)
-        for rows, values, a, b in zip(self.files[held], self.files[wanted], ends, ends[1:], strict=False):
-            if b > a and len(rows):
-                hashes = rows["hash"] if rows.dtype.names else rows
-                at = np.minimum(np.searchsorted(hashes, ordered[a:b]), len(hashes) - 1)
-                hit = hashes[at] == ordered[a:b]
-                found[order[a:b][hit]] = values[at[hit]]
-        return found
-
     def score(self, rows: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability by smoothed words and by the model."""
         flat, begins = _with_ends(rows, self.order)
         token = flat != START
-        word, grams = self._find(flat, "words", "words"), _grams(flat, self.order)
-        known = (word["count"] > 0) & token
-        base = np.log10((word["count"] + SMOOTHING) / (self.tokens + SMOOTHING * (self.vocabulary + 1)))
-        chance = (word["before"] - self.discounts[0][np.minimum(word["before"], 3)]) / max(self.pairs, 1)
+        numbers, count, before = self.arrays.words(flat, "counts", "before")
+        known, grams = (count > 0) & token, _grams(numbers, self.order)
+        base = np.log10((count + SMOOTHING) / (self.tokens + SMOOTHING * (self.vocabulary + 1)))
+        chance = (before - self.discounts[0][np.minimum(before, 3)]) / max(self.pairs, 1)
         chance += self.word_rest / (self.vocabulary + 1)
         for n, cut in enumerate(self.discounts[1:], 2):
-            own = grams[-n:]
-            context = self._find(own[0], f"contexts{n}", f"contexts{n}")
-            count = self._find(_keys(own, self.bits), f"grams{n}", f"counts{n}")
-            seen = count - cut[np.minimum(count, 3)] + context["few"] @ cut[1:] * chance
-            chance = np.where(context["total"] > 0, seen / np.maximum(context["total"], 1), chance)
+            context = _hash(grams[-n:-1])
+            after = self.arrays.find(f"contexts{n}", context, 4)
+            count = self.arrays.find(f"grams{n}", _keys(context, grams[-1], self.arrays.bits), 1)[:, 0]
+            seen = count - cut[np.minimum(count, 3)] + after[:, 1:] @ cut[1:] * chance
+            chance = np.where(after[:, 0] > 0, seen / np.maximum(after[:, 0], 1), chance)
         add = lambda x: np.add.reduceat(np.where(token, x, 0), begins)
         return {"n_tokens": add(1), "n_known": add(known), "base_score": add(base), "score": add(np.log10(chance))}
 
 
+def _flushes(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
+    """Hashes of whole texts, about ``FLUSH_TOKENS`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(_with_ends(batch.column(0), order)[0])
+        size += len(held[-1])
+        if size >= FLUSH_TOKENS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def _number_words(hashed: DataFrame, arrays: HashArrays) -> tuple[int, int]:
+    """Write the arrays of all words; the numbers of tokens and of different words."""
+    bits = arrays.bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for flat in _flushes(batches, 1):
+            yield pa.RecordBatch.from_pylist(_blocks(flat[None], np.ones(len(flat), np.uint64), flat, bits), BLOCK)
+
+    def store(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        _, counts, hashes = _merged(table.to_pylist(), 1, lambda rows: rows[0])
+        arrays.save_words(shard, hashes, counts)
+        return pa.Table.from_pylist([{"shard": shard, "length": 0, "sums": _sums(counts)}], BLOCK)
+
+    stored = hashed.mapInArrow(count, BLOCK_DDL).groupBy("shard").applyInArrow(store, BLOCK_DDL)
+    found = stored.agg(F.sum(F.col("sums")[0]), F.sum(F.col("sums")[1])).first()
+    return found[0] or 0, found[1] or 0
+
+
 def train_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
     """Count all words and n-grams of ``text`` up to ``order`` words and write the model's arrays.
 
@@ -230,74 +310,55 @@ def train_ngrams(texts: DataFrame, order: int = ORDER) -> NgramModel:
     location = urlparse(fresh_dir(spark, "ngrams"))
     if location.scheme not in ("", "file"):
         raise ValueError("the folder in spark.checkpoint.dir must be mounted on the workers")
-    folder = location.path
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    block = pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("hashes", pa.binary()), ("counts", pa.binary())])
+    arrays = HashArrays(location.path, bits)
+    hashed = texts.select(hashed_words(F.col("text")))
+    tokens, vocabulary = _number_words(hashed, arrays)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flushed() -> Iterator[pa.RecordBatch]:
-            flat = np.concatenate(held)
-            held.clear()
-            rows = _grams(flat, order)[:, flat != START]
-            for kind, part in (("word", rows[-1:]), ("gram", rows)):
-                yield pa.RecordBatch.from_pylist(_blocks(kind, *_merged(part, np.ones(part.shape[1], "<u4")), bits), block)
-
-        for batch in batches:
-            held.append(_with_ends(batch.column(0), order)[0])
-            size += len(held[-1])
-            if size >= FLUSH_TOKENS:
-                yield from flushed()
-                size = 0
-        if size:
-            yield from flushed()
+        for flat in _flushes(batches, order):
+            rows = _grams(arrays.words(flat)[0], order)[:, flat != START]
+            yield pa.RecordBatch.from_pylist(_blocks(rows, np.ones(rows.shape[1], np.uint64), _places(rows, bits), bits), BLOCK)
 
     def store(n: int) -> Callable[[pa.Table], pa.Table]:
         """Write a shard's n-grams of ``n`` words, and count for each shorter one the words seen before it."""
 
         def stored(table: pa.Table) -> pa.Table:
             shard, given = table.column("shard")[0].as_py(), table.to_pylist()
-            words, amounts = _gathered(given, "word", 1)
-            rows, counts = _gathered(given, "gram", n)
-            sums = [int(counts.sum()), len(counts), *_histogram(counts)]
-            out = [row for row in given if row["kind"].isdigit()]
-            out.append({"shard": shard, "kind": str(n), "hashes": b"", "counts": np.array(sums, "<i8").tobytes()})
+            out = [row for row in given if row["sums"]]
             if n == 1:
-                known = np.zeros(len(amounts), WORD)
-                known["hash"], known["count"] = words[0], amounts
-                known["before"][np.searchsorted(words[0], rows[0])] = counts
-                _save(f"{folder}/words-{shard}", known)
-                sums = np.array([amounts.sum(), len(amounts), 0, 0, 0, 0], "<i8")
-                out.append({"shard": shard, "kind": "0", "hashes": b"", "counts": sums.tobytes()})
-                return pa.Table.from_pylist(out, block)
-            first = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]][: len(counts)])
-            contexts = np.zeros(len(first), CONTEXT)
-            if len(first):
-                contexts["hash"], contexts["total"] = rows[0][first], np.add.reduceat(counts, first)
-                for i in range(3):
-                    contexts["few"][:, i] = np.add.reduceat(np.minimum(counts, 3) == i + 1, first, dtype=np.int64)
-            keys = _keys(rows, bits)
-            by_key = np.argsort(keys)
-            _save(f"{folder}/contexts{n}-{shard}", contexts)
-            _save(f"{folder}/grams{n}-{shard}", keys[by_key])
-            _save(f"{folder}/counts{n}-{shard}", counts[by_key].astype("<u8"))
-            out += _blocks("word", words, amounts, bits)
-            out += _blocks("gram", *_merged(rows[1:], np.ones(len(counts), "<u4")), bits)
-            return pa.Table.from_pylist(out, block)
+                rows, counts, _ = _merged(given, 1, lambda rows: rows[0])
+                if len(counts):
+                    ranks = arrays.get("ranks", shard)
+                    before = np.zeros(len(ranks), np.uint64)
+                    before[(rows[0] >> np.uint64(bits)) - np.uint64(1)] = counts
+                    arrays.save("before", shard, before[ranks])
+            else:
+                rows, counts, keys = _merged(given, n, lambda rows: _keys(_hash(rows[:-1]), rows[-1], bits))
+                if len(counts):
+                    arrays.save_table(f"grams{n}", shard, keys, counts[:, None])
+                    context = _hash(rows[:-1])
+                    by_context = np.argsort(context)
+                    context, seen = context[by_context], counts[by_context]
+                    first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+                    few = [np.add.reduceat(np.minimum(seen, 3) == i, first, dtype=np.uint64) for i in (1, 2, 3)]
+                    arrays.save_table(f"contexts{n}", shard, context[first], np.stack([np.add.reduceat(seen, first), *few], 1))
+                out += _blocks(rows[1:], np.ones(len(counts), np.uint64), _places(rows[1:], bits), bits)
+            out.append({"shard": shard, "length": n, "sums": _sums(counts)})
+            return pa.Table.from_pylist(out, BLOCK)
 
         return stored
 
-    counted = texts.select(hashed_words(F.col("text"))).mapInArrow(count, BLOCK)
+    counted = hashed.mapInArrow(count, BLOCK_DDL)
     for n in range(order, 0, -1):
-        counted = counted.groupBy("shard").applyInArrow(store(n), BLOCK)
+        counted = counted.groupBy("shard").applyInArrow(store(n), BLOCK_DDL)
     sums = np.zeros((order + 1, 6), np.int64)
-    for row in counted.select("kind", "counts").collect():
-        sums[int(row.kind)] += np.frombuffer(row.counts, "<i8")
+    for length, *found in counted.groupBy("length").agg(*(F.sum(F.col("sums")[i]) for i in range(6))).collect():
+        sums[length] = found
     cuts = [discounts(found[2:].tolist()) for found in sums[1:]]
     pairs, kinds, once, twice = sums[1, :4].tolist()
     rest = float(cuts[0][1:] @ [once, twice, kinds - once - twice]) / pairs if pairs else 1.0
-    return NgramModel(folder, bits, order, *sums[0, :2].tolist(), pairs, rest, cuts)
+    return NgramModel(arrays, order, tokens, vocabulary, pairs, rest, cuts)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -265,14 +265,30 @@ def test_a_column_named_like_the_ledger_is_kept(spark):
     assert [tuple(row) for row in rules.keep_good(docs).collect()] == [(1, text, "own", "r")]
 
 
-def test_word_counts_above_32_bits_are_stored():
-    hashes, counts = np.array([[5, 1 << 63]], np.uint64), np.array([2**32 + 5, 2**40])
-    blocks = ngrams._blocks("word", hashes, counts, 1)
-    assert [int(ngrams._gathered([block], "word", 1)[1][0]) for block in blocks] == counts.tolist()
-    for kind, name in ((ngrams.WORD, "count"), (ngrams.CONTEXT, "total")):
-        held = np.zeros(1, kind)
-        held[name] = counts[1]
-        assert held[name][0] == counts[1]
+def test_word_counts_above_32_bits_are_stored(tmp_path):
+    hashes, counts = np.array([5 << 40, 9 << 40, 1 << 63], np.uint64), np.array([2**32 + 5, 1, 2**40], np.uint64)
+    blocks = ngrams._blocks(hashes[None], counts, hashes, 1)
+    arrays = ngrams.HashArrays(str(tmp_path), 1)
+    for block in blocks:
+        _, found, keys = ngrams._merged([block], 1, lambda rows: rows[0])
+        arrays.save_words(block["shard"], keys, found)
+        arrays.save_table("sums", block["shard"], keys, found[:, None])
+    assert arrays.words(hashes, "counts")[1].tolist() == counts.tolist()
+    assert arrays.find("sums", hashes, 1)[:, 0].tolist() == counts.tolist()
+
+
+def test_hash_arrays_find_every_key_and_no_other(tmp_path):
+    draw = np.random.default_rng(3)
+    keys = np.unique(draw.integers(0, 1 << 64, 50_000, np.uint64, endpoint=False))
+    values = np.stack([draw.integers(0, 9, len(keys)), draw.integers(0, 1 << 40, len(keys))], 1).astype(np.uint64)
+    arrays = ngrams.HashArrays(str(tmp_path), 2)
+    shards = keys >> np.uint64(62)
+    # The second shard stays empty.
+    for shard in (0, 2, 3):
+        arrays.save_table("t", shard, keys[shards == shard], values[shards == shard])
+    asked = draw.permutation(len(keys))
+    assert (arrays.find("t", keys[asked], 2) == np.where(shards == 1, 0, values.T).T[asked]).all()
+    assert not arrays.find("t", keys + np.uint64(1 << 20), 2).any()
 
 
 def test_fast_pooling_equals_plain_pooling():
