@@ -28,7 +28,7 @@ from fiscalflow.operators.enrich import enrich
 from fiscalflow.operators.flatten import flatten
 from fiscalflow.plans import params, sqlparts
 from fiscalflow.plans.batch import AMOUNT_PARSE_FAILURES_SQL, receipts, staged
-from fiscalflow.session import fresh_dir, read_table
+from fiscalflow.session import fresh_dir, materialize, read_table
 
 SUM_TYPE = "decimal(26,2)"
 
@@ -141,16 +141,27 @@ FROM tax_totals GROUP BY 1
 """
 
 
+def with_repeated_keys(rows: DataFrame) -> DataFrame:
+    """The rows whose key, which may be null, occurs more than once.
+
+    The repeated keys are found by a scan of the key column alone and written. So Spark knows their
+    size before it joins: it sends few keys to all tasks, and the other rows' amounts are never shuffled.
+    """
+    counted = rows.groupBy(F.col(KEY_COLUMN).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = materialize(counted.where(F.col("_rows") > 1).select("_key"), "repeated_keys")
+    return rows.join(repeated, F.col(KEY_COLUMN).eqNullSafe(F.col("_key")), "left_semi")
+
+
 def target_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys the target holds more than once; whether all their rows are identical."""
-    t = read_table(spark, root, "tax_totals")
+    t = with_repeated_keys(read_table(spark, root, "tax_totals"))
     versions = t.groupBy(*TARGET_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(KEY_COLUMN).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("_versions"),
         F.max(LOAD_TIME).alias("latest_load"),
     )
-    return per_key.where(F.col("rows") > 1).select(
+    return per_key.select(
         KEY_COLUMN, "rows", (F.col("_versions") == 1).alias("identical"), "latest_load"
     )
 
@@ -288,12 +299,11 @@ FROM staged_invoices GROUP BY 1
 
 def duplicate_staged_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys staged more than once: row count and number of distinct amount tuples."""
-    flat = flatten(staged(spark, root)).where(F.col(KEY_COLUMN).isNotNull())
+    flat = with_repeated_keys(flatten(staged(spark, root)).where(F.col(KEY_COLUMN).isNotNull()))
     versions = flat.groupBy(KEY_COLUMN, *AMOUNT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_key = versions.groupBy(KEY_COLUMN).agg(
+    return versions.groupBy(KEY_COLUMN).agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
-    return per_key.where(F.col("rows") > 1)
 
 
 DUPLICATE_STAGED_KEYS_SQL = f"""

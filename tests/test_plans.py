@@ -73,3 +73,11 @@ def test_run_report_counts_add_up(spark, sf001):
         assert r["final_rows"] == target_rows - r["deleted"] + r["inserted"]
         if r["route"] == "none":
             assert r["deleted"] == 0 and r["inserted"] == 0
+
+
+def test_rows_with_single_keys_are_not_shuffled(spark, sf001):
+    from fiscalflow.plans import reports
+
+    for report in (reports.duplicate_staged_keys, reports.target_duplicate_keys):
+        plan = _plan(report(spark, sf001))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
