@@ -67,23 +67,24 @@ def loads_over(ranges: DataFrame, loads: DataFrame) -> DataFrame:
 def keys_by_range(keys: DataFrame, ranges: DataFrame) -> DataFrame:
     """Count distinct ``key`` and ``missing`` ones per range, by ``key_to``.
 
-    A key's range ends at the next bound. It is found by going through keys and bounds in order, first
-    within blocks of 2^20 keys and then, for keys with no bound after them in their block, over one row
-    per block. Keys are numbered in sequence, so there are few blocks.
+    A key's range ends at the next bound. It is found by going through keys and bounds from the greatest
+    down, first within blocks of 2^20 keys and then, for keys with no bound after them in their block, over
+    one row per block. Keys are numbered in sequence, so there are few blocks.
     """
     block = F.expr(f"shiftright(key, {BLOCK_BITS})").alias("block")
     bounds = ranges.where("key_to IS NOT NULL").select(F.col("key_to").alias("key"), F.col("key_to").alias("bound"), block)
     none = F.lit(None).cast("bigint")
     one = keys.select("key", none.alias("bound"), block, F.lit(1).alias("n"), F.col("missing").cast("int").alias("missing"))
     rows = one.unionByName(bounds.withColumns({"n": F.lit(0), "missing": F.lit(0)}))
-    onward = lambda window: window.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    inside = onward(Window.partitionBy("block").orderBy("key", F.col("bound").asc_nulls_first()))
-    found = rows.withColumn("key_to", F.first("bound", ignorenulls=True).over(inside))
+    # The last bound met so far is carried on. Looking ahead instead would read the rest of the block for each row.
+    met = lambda window: window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = met(Window.partitionBy("block").orderBy(F.desc("key"), F.col("bound").desc_nulls_last()))
+    found = rows.withColumn("key_to", F.last("bound", ignorenulls=True).over(inside))
     sums = [F.sum("n").alias("n"), F.sum("missing").alias("missing")]
     per_block = found.groupBy("block", "key_to").agg(*sums, F.min("bound").alias("bound"))
     # Keys after a block's last bound belong to the first bound of a later block.
-    later = onward(Window.orderBy("block", F.col("key_to").asc_nulls_last()))
-    end = F.coalesce("key_to", F.first("key_to", ignorenulls=True).over(later))
+    later = met(Window.orderBy(F.desc("block"), F.col("key_to").desc_nulls_first()))
+    end = F.coalesce("key_to", F.last("key_to", ignorenulls=True).over(later))
     return per_block.withColumn("key_to", end).groupBy("key_to").agg(*sums)
 
 

@@ -41,3 +41,9 @@ def test_overlapping_loads_and_far_keys(spark):
 def test_keys_and_ranges_meet_without_comparing_pairs(spark, sf0001):
     plan = coverage.load_coverage(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_each_key_is_read_once_to_find_its_range(spark, sf0001):
+    # A frame that ends with the last row is summed up anew for each row, which squares the work.
+    plan = coverage.load_coverage(spark, sf0001)._jdf.queryExecution().analyzed().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
