@@ -6,9 +6,12 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fiscalflow.plans import documents
+from fiscalflow.session import materialize, small_arrow_batches
 from fiscalflow.sources import archives, xml
 from tests import xml_plain as ref
 from tests.compare import assert_same, rows_of_spark
@@ -298,3 +301,30 @@ def test_members_come_one_at_a_time():
         sizes.append(found.num_rows)
         assert pa.total_allocated_bytes() - before < len(packed.getvalue()) + 4 * archives.OUT_BATCH_BYTES
     assert sum(sizes) == 901 and max(sizes) < 200
+
+
+def test_archives_reach_python_in_small_batches(spark, sf0001, monkeypatch):
+    seen = []
+
+    def batch_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    def spy(df, label):
+        rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("value"))
+        seen.append(max(row[0] for row in rows.mapInArrow(batch_bytes, "size long").collect()))
+        return materialize(df, label)
+
+    monkeypatch.setattr(documents, "materialize", spy)
+    documents.parse_archives_to_staged(spark, sf0001).count()
+    documents.orphan_receipts(spark, sf0001).count()
+    documents.expand_archives(spark, sf0001).count()
+    assert len(seen) == 3 and max(seen) < 8 << 20
+
+
+def test_batch_size_is_put_back(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    with small_arrow_batches(spark, "1m"):
+        assert spark.conf.get(name) == "1m"
+    assert spark.conf.get(name) == before
