@@ -22,7 +22,7 @@ def _pattern(root: str, name: str) -> str:
 
 
 def stream_receipt_counts_by_day(spark: SparkSession, root: str, out_dir: str | None = None,
-                                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Receipts and distinct keys per receipt day, kept current as receipt files arrive."""
     schema = read_table(spark, root, "receipt_index").schema
     stream = file_stream(spark, _pattern(root, "receipt_index"), schema, max_files_per_trigger)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
+# Most bytes of files in a micro-batch. Each has fixed costs, so small files should share one.
+BATCH_BYTES = 4 << 30
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,8 +43,9 @@ def run_available(writer: DataStreamWriter) -> None:
 
 def file_stream(spark, pattern: str, schema, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """A streaming read of the files matching ``pattern``; each file is read once."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(pattern)
+    """A streaming read of the files matching ``pattern``; each file is read once.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or as many as ``BATCH_BYTES`` allows.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).format(fmt).option(*limit).load(pattern)

@@ -98,3 +98,13 @@ def test_upsert_finishes_an_interrupted_replacement(spark, sf0001, tmp_path):
     spark.catalog.refreshByPath(str(tmp_path))
     write(staged_rows, 0)
     assert sorted(map(str, staged_upsert.read_target(spark, str(tmp_path)).collect())) == whole
+
+
+def test_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "receipt_index")
+    rows.repartition(5).write.parquet(str(tmp_path / "receipt_index.parquet"))
+    root = str(tmp_path)
+    counts = streams.stream_receipt_counts_by_day(spark, root, f"{root}/counts")
+    assert_same(counts, sf0001, streams.STREAM_RECEIPT_COUNTS_BY_DAY_SQL)
+    for progress in ("counts/_checkpoints/receipts", "counts/_checkpoints/keys"):
+        assert [n for n in os.listdir(tmp_path / progress / "commits") if n.isdigit()] == ["0"]
