@@ -101,10 +101,12 @@ def test_upsert_finishes_an_interrupted_replacement(spark, sf0001, tmp_path):
 
 
 def test_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
-    rows = read_table(spark, sf0001, "receipt_index")
-    rows.repartition(5).write.parquet(str(tmp_path / "receipt_index.parquet"))
+    for name in ("receipt_index", "staged_invoices", "tax_totals"):
+        rows = read_table(spark, sf0001, name)
+        rows.repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
     root = str(tmp_path)
     counts = streams.stream_receipt_counts_by_day(spark, root, f"{root}/counts")
     assert_same(counts, sf0001, streams.STREAM_RECEIPT_COUNTS_BY_DAY_SQL)
-    for progress in ("counts/_checkpoints/receipts", "counts/_checkpoints/keys"):
+    assert_same(streams.stream_staged_upsert(spark, root, out_dir=f"{root}/merge"), sf0001, streams.STREAM_STAGED_UPSERT_SQL)
+    for progress in ("counts/_checkpoints/receipts", "counts/_checkpoints/keys", "merge/_checkpoints/merge"):
         assert [n for n in os.listdir(tmp_path / progress / "commits") if n.isdigit()] == ["0"]
