@@ -37,27 +37,40 @@ def ranges_between(loads: DataFrame) -> DataFrame:
     return bounds.unionByName(last).select(F.lag("key_to").over(order).alias("key_from"), "key_to")
 
 
-def loads_over(ranges: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per covered range, by ``key_to``: the number of loads over it and the last one's time.
+def blocks_within(spans: DataFrame) -> DataFrame:
+    """Cut each range ``(lo, hi]`` into blocks of 1, 2, 4, ... keys that lie side by side, at most two of each size.
 
-    Every load's keys are cut into blocks of 1, 2, 4, ... keys that lie side by side, at most two of each
-    size, and the last key of a range lies in one block of each size. So ranges meet loads by equal
-    blocks, however many loads overlap.
+    Returns ``size``, ``block`` and the other columns. Key k lies in block ``(k - 1) >> size`` of each size.
     """
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(62))).alias("size")
-    # Key k has place k - 1, so a load covers the places from lo on and before hi. The blocks that lie
+    # Key k has place k - 1, so a range covers the places from lo on and before hi. The blocks that lie
     # in it whole are those from ``first`` on and before ``end``.
-    spans = loads.select("lo", "hi", "run_ts", sizes).select(
-        "size", "run_ts", F.expr("shiftright(hi, size)").alias("end"),
+    others = [name for name in spans.columns if name not in ("lo", "hi")]
+    sized = spans.select("*", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("size")).select(
+        "size", *others, F.expr("shiftright(hi, size)").alias("end"),
         F.expr("shiftright(lo, size) + if((lo & (shiftleft(1L, size) - 1)) = 0, 0, 1)").alias("first"),
     )
     odd = lambda name: F.col(name).bitwiseAND(1) == 1
     ends = F.array(F.when(odd("first"), F.col("first")), F.when(odd("end"), F.col("end") - 1))
-    blocks = spans.where("first < end").select("size", "run_ts", F.explode(F.array_compact(ends)).alias("block"))
+    return sized.where("first < end").select("size", *others, F.explode(F.array_compact(ends)).alias("block"))
+
+
+def blocks_around(points: DataFrame, key: str) -> DataFrame:
+    """Each row once per block size, with the ``size`` and ``block`` that its ``key`` lies in."""
+    sized = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("size"))
+    return sized.withColumn("block", F.expr(f"shiftright({key} - 1, size)"))
+
+
+def loads_over(ranges: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per covered range, by ``key_to``: the number of loads over it and the last one's time.
+
+    The last key of a range lies in one block of each size, and at most one of them is a block of a given
+    load. So ranges meet loads by equal blocks, however many loads overlap.
+    """
+    blocks = blocks_within(loads.select("lo", "hi", "run_ts"))
     per_block = blocks.groupBy("size", "block").agg(F.count("*").alias("loads"), F.max("run_ts").alias("last_load"))
-    points = ranges.where("key_to IS NOT NULL").select("key_to", sizes)
+    points = ranges.where("key_to IS NOT NULL").select("key_to")
     return (
-        points.withColumn("block", F.expr("shiftright(key_to - 1, size)"))
+        blocks_around(points, "key_to")
         .join(per_block, ["size", "block"])
         .groupBy("key_to")
         .agg(F.sum("loads").alias("loads"), F.max("last_load").alias("last_load"))
