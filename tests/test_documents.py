@@ -303,6 +303,46 @@ def test_members_come_one_at_a_time():
     assert sum(sizes) == 901 and max(sizes) < 200
 
 
+def packed_files(*files: tuple[str, int]) -> bytes:
+    """A tar archive of made-up files, given by name and size."""
+    import io
+    import tarfile
+
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as archive:
+        for name, size in files:
+            info = tarfile.TarInfo(name)
+            info.size = size
+            archive.addfile(info, io.BytesIO(name[:1].encode() * size))
+    return packed.getvalue()
+
+
+def test_pieces_give_the_same_members_as_whole_archives():
+    packed = packed_files(("a.xml", 700), ("b" * 150 + ".xml", 1024), ("c.pdf", 5000), ("d.xml", 0), ("e.xml", 3000), ("f.txt", 512))
+    for end in (len(packed), 9216, 9000, 8000, 5000, 1500, 1300, 700, 512, 100, 0, *range(10240, len(packed), 512)):
+        found = []
+        for size in (1 << 20, 512, 700, 7):
+            parts = [pa.py_buffer(packed[at : min(at + size, end)]) for at in range(0, max(end, 1), size)]
+            members = archives.Members(parts[0], parts[1:])
+            found.append(([(name, data and data.to_pybytes()) for name, data in members], members.cut_short))
+        assert found[1:] == found[:1] * 3
+    assert found[0][0][-1][0] == "f.txt"
+
+
+def test_large_archives_reach_python_in_pieces(spark):
+    files = [("a.xml", 3 << 20), ("b.pdf", 9 << 20), ("c.xml", 10)]
+    blobs = spark.createDataFrame(
+        [("x/1.tar", packed_files(*files)), ("x/2.tar", None), ("x/3.tar", packed_files(*files)[: 5 << 20])], "path string, content binary"
+    ).coalesce(1)
+    largest = archives._pieces(blobs).selectExpr("max(length(content))").first()[0]
+    assert largest <= archives.PIECE_BYTES
+    rows = archives.expand_with_summaries(blobs).collect()
+    members = [(row.archive, row.member, len(row.xml)) for row in rows if row.member]
+    assert members == [("x/1.tar", "a.xml", 3 << 20), ("x/1.tar", "c.xml", 10), ("x/3.tar", "a.xml", 3 << 20)]
+    summaries = [(row.archive, row.xml_members, row.other_members, row.cut_short) for row in rows if not row.member]
+    assert summaries == [("x/1.tar", 2, 1, False), ("x/2.tar", 0, 0, True), ("x/3.tar", 1, 0, True)]
+
+
 def test_archives_reach_python_in_small_batches(spark, sf0001, monkeypatch):
     seen = []
 
