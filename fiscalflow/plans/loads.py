@@ -133,6 +133,8 @@ class LoadInputs:
     removal_keys: DataFrame
     runs: dict[int, Run] = field(default_factory=dict)
     ledger: DataFrame | None = None
+    #: Where the batch lies by month and key, once a load has put it there for itself and later ones.
+    staged_batch: str | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, as_of=params.AS_OF,
@@ -413,11 +415,16 @@ def plan_scope(writer: Writer, decision: Decision, inputs: LoadInputs, ended) ->
     lost = {} if scope is None else count_by_month(scope)
     months, deleted = {*lost, *count_by_month(inputs.batch)}, sum(lost.values())
     note = noted([ended(deleted)])
+    inputs.staged_batch = inputs.staged_batch or writer.aside(inputs.batch)
     if not lost:
-        return writer.plan(months, inputs.batch, note, adds=True), deleted
+        return writer.plan_staged(months, inputs.staged_batch, note, adds=True), deleted
     affected = current.where(in_months(months))
-    rows, _ = new_content(decision, affected, inputs.batch, inputs.removal_keys)
-    return writer.plan(months, rows, note), deleted
+    if decision.route == KEY_LIST:
+        # A long removal list is joined by a shuffle, which leaves the rows out of order.
+        kept = writer.aside(scopes.key_list_kept(affected, inputs.removal_keys))
+    else:
+        kept = writer.aside(affected.where(scopes.outside(scope_predicate(decision))), in_order=True)
+    return writer.plan_staged(months, kept, note, shared=inputs.staged_batch), deleted
 
 
 def replace_scope(writer: Writer, decision: Decision, inputs: LoadInputs, ended) -> int:

@@ -70,6 +70,8 @@ class Change:
     files: list[str] = field(default_factory=list)
     #: What the caller wants to know again if it has to finish the change.
     note: dict = field(default_factory=dict)
+    #: A second folder of new rows, which several changes may have in common.
+    shared: str | None = None
 
 
 class MonthTable:
@@ -173,7 +175,7 @@ class Writer:
             before = self.spark.read.schema(target_schema()).parquet(*change.files) if change.files else None
             rows = self._staged(change).select(*TARGET_COLUMNS)
             rows = rows if before is None else before.unionByName(rows)
-            change = Change(change.months, self._aside(rows), note=change.note)
+            change = Change(change.months, self.aside(rows), note=change.note)
             self._note(change)
         self.apply(change)
         finished(change)
@@ -182,18 +184,34 @@ class Writer:
         if not self.table._mark(self.number, "lock", owner):
             raise TableLocked(f"{self.table.path} was taken by another writer")
 
-    def _aside(self, rows: DataFrame) -> str:
+    def aside(self, rows: DataFrame, in_order: bool = False) -> str:
+        """Write rows to a new folder by month and key; return its path.
+
+        ``in_order`` says that they are filtered from what the table's ``read`` gives. Its files span few
+        keys each, so such rows are not shuffled again.
+        """
         path = fresh_dir(self.spark, "months")
-        self.table._ordered(with_month(rows)).write.partitionBy(PARTITION).parquet(path)
+        if in_order:
+            ordered = rows.select(*TARGET_COLUMNS, PARTITION).sortWithinPartitions(PARTITION, KEY_COLUMN)
+        else:
+            ordered = self.table._ordered(with_month(rows))
+        ordered.write.partitionBy(PARTITION).parquet(path)
         return path
 
     def _staged(self, change: Change) -> DataFrame:
-        return self.spark.read.schema(target_schema().add(PARTITION, "string")).parquet(change.staged)
+        schema = target_schema().add(PARTITION, "string")
+        staged = self.spark.read.schema(schema).parquet(change.staged)
+        return staged.unionByName(self.spark.read.schema(schema).parquet(change.shared)) if change.shared else staged
 
     def plan(self, months: Iterable[str | None], rows: DataFrame, note: dict | None = None, adds: bool = False) -> Change:
         """Write ``rows`` aside and note the change; from here on it will be finished."""
+        return self.plan_staged(months, self.aside(rows), note, adds)
+
+    def plan_staged(self, months: Iterable[str | None], staged: str, note: dict | None = None, adds: bool = False,
+                    shared: str | None = None) -> Change:
+        """Note a change whose rows ``aside`` has written; from here on it will be finished."""
         months = sorted(months, key=lambda month: (month is None, month))
-        change = Change(months, self._aside(rows), adds, self.table.files_of(months) if adds else [], note or {})
+        change = Change(months, staged, adds, self.table.files_of(months) if adds else [], note or {}, shared)
         self._note(change)
         return change
 

@@ -60,6 +60,25 @@ def test_untouched_partitions_keep_their_files(spark, sf001, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_loads_shuffle_their_batch_once_and_no_rows_that_stay(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from tests.compare import rows_of_spark
+
+    home = loads.Home(MonthTable(spark, str(tmp_path / "target")), str(tmp_path / "ledger"))
+    inputs = loads.LoadInputs.from_tables(spark, sf0001, runs={})
+    home.table.create(inputs.target)
+    shuffled, ordered = [], MonthTable._ordered
+    monkeypatch.setattr(MonthTable, "_ordered", staticmethod(lambda rows: shuffled.append(rows.count()) or ordered(rows)))
+    want = inputs.target
+    for run_id, (lo, hi) in enumerate([(100000000000100, 100000000000600), (100000000000300, 100000000000900)]):
+        decision = loads.Decision(2, True, loads.KEY_RANGE, key_lo=lo, key_hi=hi)
+        deleted, _ = loads.load_into(home, decision, inputs, loads.job_row(run_id, 2, loads.as_time("2026-08-01 00:00:00")))
+        assert deleted
+        want = want.where(~F.col("ID_NF3E").between(lo + 1, hi)).unionByName(inputs.batch)
+    assert rows_of_spark(home.table.rows()) == rows_of_spark(want)
+    assert shuffled == [inputs.stats.rows]
+
+
 def test_emptied_partition_is_removed(spark, tmp_path):
     path = str(tmp_path / "target")
     rows = spark.createDataFrame(
